@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import catalog, legacy
+from .plans import catalog, legacy, marts
+from .plans import storefront as sf
 from .settings import DEFAULT, Settings
 from .sources import Sources
 
@@ -105,6 +106,144 @@ class Model:
         )
 
 
+    # storefront
+    @property
+    def store_totals(self) -> DataFrame:
+        return self._get(
+            "store_totals",
+            lambda: sf.order_totals(
+                self.src.store_orders,
+                self.src.store_order_lines,
+                self.src.store_transactions,
+                self.settings,
+            ),
+        )
+
+    @property
+    def references(self) -> DataFrame:
+        return self._get("references", lambda: sf.legacy_references(self.src.store_orders))
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._get("customers", lambda: sf.customers(self.src.store_customers))
+
+    @property
+    def bundle_variants(self) -> DataFrame:
+        return self._get(
+            "bundle_variants",
+            lambda: marts.bundle_variants(self.src.store_products, self.items, self.settings),
+        )
+
+    @property
+    def product_variants(self) -> DataFrame:
+        return self._get(
+            "product_variants",
+            lambda: marts.product_variants(
+                self.src.store_products, self.items, self.bundle_variants, self.settings
+            ),
+        )
+
+    @property
+    def store_priced_lines(self) -> DataFrame:
+        def build() -> DataFrame:
+            priced = sf.priced_lines(
+                self.src.store_order_lines, self.src.store_orders, self.src.store_products, self.settings
+            )
+            # Catalog ids of the variant sold; both models are one catalog in size.
+            b = self.bundle_variants.groupBy(
+                "sku", F.col("storefront_bundle_variant_id").alias("variant_id")
+            ).agg(F.max("catalog_id").alias("b_catalog_id"))
+            p = self.product_variants.groupBy(
+                "sku", F.col("storefront_variant_id").alias("variant_id")
+            ).agg(F.max("catalog_id").alias("p_catalog_id"))
+            j = priced.join(b, ["sku", "variant_id"], "left").join(p, ["sku", "variant_id"], "left")
+            return j.withColumn("catalog_id", F.coalesce("p_catalog_id", "b_catalog_id")).withColumn(
+                "catalog_type",
+                F.when(F.col("p_catalog_id").isNotNull(), F.lit("Product")).when(
+                    F.col("b_catalog_id").isNotNull(), F.lit("Bundle")
+                ),
+            ).drop("p_catalog_id", "b_catalog_id")
+
+        return self._get("store_priced_lines", build)
+
+    @property
+    def store_line_refunds(self) -> DataFrame:
+        return self._get(
+            "store_line_refunds",
+            lambda: sf.line_refunds(self.src.store_orders, self.src.store_order_lines),
+        )
+
+    @property
+    def store_refunds(self) -> DataFrame:
+        return self._get(
+            "store_refunds",
+            lambda: sf.refund_events(self.src.store_transactions, self.src.store_orders, self.settings),
+        )
+
+    # marts
+    @property
+    def orders(self) -> DataFrame:
+        return self._get(
+            "orders", lambda: marts.orders(self.store_totals, self.netted, self.references)
+        )
+
+    @property
+    def retired_orders(self) -> DataFrame:
+        return self._get(
+            "retired_orders",
+            lambda: marts.orders(self.store_totals, self.netted, self.references, retired=True),
+        )
+
+    @property
+    def processed(self) -> DataFrame:
+        return self._get("processed", lambda: marts.processed(self.orders))
+
+    def order_lines(self, retired: bool = False) -> DataFrame:
+        def build() -> DataFrame:
+            s = marts.storefront_line_facts(self.store_priced_lines)
+            lg = marts.legacy_line_facts(self.priced_sale_lines, self.kit_allocation)
+            o = self.retired_orders if retired else self.orders
+            return marts.order_lines(s, lg, o, retired=retired)
+
+        return self._get(f"order_lines_{retired}", build)
+
+    def order_discounts(self, retired: bool = False) -> DataFrame:
+        o = self.retired_orders if retired else self.orders
+        return self._get(
+            f"order_discounts_{retired}",
+            lambda: marts.order_discounts(self.src.store_orders, self.raw_lines, o, self.settings),
+        )
+
+    @property
+    def legacy_host_credits(self) -> DataFrame:
+        return self._get(
+            "legacy_host_credits",
+            lambda: marts.legacy_host_credits(self.raw_lines, self.processed, self.settings),
+        )
+
+    @property
+    def gift_cards(self) -> DataFrame:
+        return self._get(
+            "gift_cards",
+            lambda: marts.gift_card_payments(
+                sf.gift_card_sales(self.src.store_transactions, self.settings), self.processed
+            ),
+        )
+
+    def distributors(self, retired: bool = False) -> DataFrame:
+        return self._get(
+            f"distributors_{retired}",
+            lambda: marts.distributors(self.customers, self.src.distributors, retired=retired),
+        )
+
+    def bundle_purchases(self, retired: bool = False) -> DataFrame:
+        o = self.retired_orders if retired else self.orders
+        return self._get(
+            f"bundle_purchases_{retired}",
+            lambda: marts.bundle_purchases(self.order_lines(retired), self.kit_allocation, o),
+        )
+
+
 # ---------------------------------------------------------------------------- legacy jobs
 
 
@@ -243,3 +382,258 @@ def legacy_order_lines_priced(spark: SparkSession, root: str) -> DataFrame:
 def legacy_line_refunds(spark: SparkSession, root: str) -> DataFrame:
     """Legacy refund lines priced under the original order."""
     return Model(spark, root).priced_refund_lines
+
+
+# ---------------------------------------------------------------------------- storefront jobs
+
+
+def storefront_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Storefront order money totals rebuilt from transactions and child records, in cents."""
+    return Model(spark, root).store_totals.select(
+        "order_id",
+        "order_invoice_amount_cents",
+        "order_refund_amount_cents",
+        "total_order_amount_cents",
+        "subtotal_amount_cents",
+        "sales_tax_amount_cents",
+        "total_discount_amount_cents",
+        "shipping_amount_cents",
+        "shipping_tax_amount_cents",
+        "subtotal_refund_cents",
+        "sales_tax_refund_cents",
+        "shipping_refund_cents",
+        "shipping_tax_refund_cents",
+        "order_adjustment_amount_cents",
+        "order_adjustment_tax_amount_cents",
+    )
+
+
+def storefront_order_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Per storefront order: mapped tags, reward flag, buyer status, volume and attribution."""
+    m = Model(spark, root)
+    return sf.order_attributes(m.src.store_orders, m.settings).select(
+        "order_id",
+        "order_tag_type",
+        "redeemed_pop_up_reward",
+        "distributor_status",
+        "pv_qualifying_amount_cents",
+        "sponsor_id",
+        "party_id",
+        "host_id",
+        "portal_reference",
+        "legacy_reference",
+    )
+
+
+def storefront_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Live storefront customers with legacy ids, site handles, default address and consent."""
+    return Model(spark, root).customers.select(
+        "customer_id",
+        "email",
+        "brand_ambassador_id",
+        "sponsor_id",
+        "distributor_status",
+        "site",
+        "partner_site",
+        "city",
+        "state",
+        "email_marketing_consent_state",
+    )
+
+
+def storefront_products(spark: SparkSession, root: str) -> DataFrame:
+    """Live storefront products with their legacy catalog id and sub-category."""
+    return sf.products(Sources(spark, root).store_products).select(
+        "product_id",
+        "product_title",
+        "product_type",
+        "status",
+        "created_at",
+        "catalog_product_id",
+        "sub_category_name",
+    )
+
+
+def storefront_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Storefront lines with the price waterfall, subscription-box members priced from their box."""
+    return Model(spark, root).store_priced_lines.select(
+        "order_line_id",
+        "order_id",
+        "sku",
+        "quantity",
+        "price_cents",
+        "bundle_discount_cents",
+        "subtotal_cents",
+        "pre_tax_cents",
+        "order_discount_cents",
+    )
+
+
+def storefront_line_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Storefront refunded line items in cents, linked to the refunded line's order."""
+    return Model(spark, root).store_line_refunds
+
+
+def storefront_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Successful storefront refund transactions with note, restock and local business month."""
+    return Model(spark, root).store_refunds
+
+
+def gift_card_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Gift-card sale transactions on processed storefront orders, in cents."""
+    return Model(spark, root).gift_cards
+
+
+def storefront_pop_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Pop-up discount codes redeemed on processed storefront orders."""
+    m = Model(spark, root)
+    return marts.storefront_pop_credits(m.order_discounts(), m.processed, m.settings)
+
+
+def legacy_host_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy host-credit lines on processed legacy orders, as positive amounts."""
+    return Model(spark, root).legacy_host_credits
+
+
+# ---------------------------------------------------------------------------- marts
+
+
+def orders_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of both systems; mirrored legacy orders and storefront test orders removed."""
+    return Model(spark, root).orders.select(
+        "order_id",
+        "order_source",
+        "financial_status",
+        "order_invoice_amount_cents",
+        "order_refund_amount_cents",
+        "total_order_amount_cents",
+    )
+
+
+def processed_orders_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that are neither cancelled nor unfulfilled."""
+    return Model(spark, root).processed.select(
+        "order_id", "order_source", "fulfillment_status", "total_order_amount_cents"
+    )
+
+
+def order_lines_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines of both systems with the price waterfall, for orders of the orders mart."""
+    return Model(spark, root).order_lines().drop("bundle_line_kind")
+
+
+def order_line_refunds_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Refunded line items of both systems, keyed to the original order."""
+    m = Model(spark, root)
+    return marts.order_line_refunds(m.store_line_refunds, m.priced_refund_lines)
+
+
+def refunds_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Refund events of both systems under the original order id."""
+    m = Model(spark, root)
+    return marts.refunds(m.store_refunds, legacy.refund_events(m.headers, m.settings))
+
+
+def order_discounts_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct discount codes and legacy discount lines per surviving order."""
+    return Model(spark, root).order_discounts()
+
+
+def bundle_variants_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Bundle variants matched between the storefront and the legacy catalog by SKU."""
+    return Model(spark, root).bundle_variants.drop("bundle_category_type")
+
+
+def product_variants_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy catalog products with their non-bundle storefront variants."""
+    return Model(spark, root).product_variants
+
+
+def distributors_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Storefront customers linked to legacy accounts; storefront sponsor and status win."""
+    return Model(spark, root).distributors()
+
+
+def promotions_mart(spark: SparkSession, root: str) -> DataFrame:
+    """One row per discount code with its price rule terms."""
+    m = Model(spark, root)
+    return marts.promotions(m.src.price_rules, m.settings)
+
+
+def host_credits_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Host-credit redemptions of both systems, distinct."""
+    m = Model(spark, root)
+    return marts.host_credits(m.order_discounts(), m.legacy_host_credits, m.settings)
+
+
+def bundle_purchases_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Bundle purchases rebuilt from order lines in four branches."""
+    return Model(spark, root).bundle_purchases()
+
+
+# ---------------------------------------------------------------------------- retired marts
+
+
+def retired_orders_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The orders mart keeping storefront test orders, with the test flag."""
+    return Model(spark, root).retired_orders.select(
+        "order_id", "order_source", "financial_status", "total_order_amount_cents", "test"
+    )
+
+
+def retired_paid_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of the retired orders mart whose financial status is paid."""
+    return marts.paid(Model(spark, root).retired_orders).select(
+        "order_id", "order_source", "total_order_amount_cents"
+    )
+
+
+def retired_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines restricted to the retired orders mart, without buyer status."""
+    return Model(spark, root).order_lines(retired=True).drop("bundle_line_kind")
+
+
+def retired_order_discounts(spark: SparkSession, root: str) -> DataFrame:
+    """Discounts per order of the retired orders mart, test orders included."""
+    return Model(spark, root).order_discounts(retired=True)
+
+
+def retired_distributors(spark: SparkSession, root: str) -> DataFrame:
+    """The distributors mart without phone."""
+    return Model(spark, root).distributors(retired=True)
+
+
+def retired_bundle_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Bundle purchases over the retired order lines and orders."""
+    return Model(spark, root).bundle_purchases(retired=True)
+
+
+def retired_bundle_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The retired bundle variants table: as the current one, without a category type."""
+    return Model(spark, root).bundle_variants.drop("bundle_category_type")
+
+
+def retired_product_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The retired product variants table (same rows as the current one)."""
+    return Model(spark, root).product_variants
+
+
+def retired_order_line_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """The retired line refunds table (same rows as the current one)."""
+    return order_line_refunds_mart(spark, root)
+
+
+def retired_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """The retired refunds table (same rows as the current one)."""
+    return refunds_mart(spark, root)
+
+
+def retired_promotions(spark: SparkSession, root: str) -> DataFrame:
+    """The retired promotions table (same rows as the current one)."""
+    return promotions_mart(spark, root)
+
+
+def stored_value_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Gift-card payments and legacy host credits, duplicates kept, origin exposed."""
+    m = Model(spark, root)
+    return marts.stored_value_credits(m.gift_cards, m.legacy_host_credits)

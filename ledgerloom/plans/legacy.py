@@ -253,6 +253,7 @@ def raw_lines(
         F.coalesce(F.col("promo_id"), F.lit(settings.default_promo)).alias("promo_key"),
         "promo_id",
         F.col("catalog_price"),
+        F.col("catalog_type"),
         F.col("catalog_type").isNotNull().alias("known_sku"),
     )
 
