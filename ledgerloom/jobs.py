@@ -637,3 +637,13 @@ def stored_value_credits(spark: SparkSession, root: str) -> DataFrame:
     """Gift-card payments and legacy host credits, duplicates kept, origin exposed."""
     m = Model(spark, root)
     return marts.stored_value_credits(m.gift_cards, m.legacy_host_credits)
+
+
+def bundle_allocation_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Whether legacy kit allocations add back up to the kit price, per order, kit SKU and promo."""
+    return legacy.allocation_balance(Model(spark, root).kit_allocation)
+
+
+def bundle_component_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Which products legacy kits are built from, with their allocated revenue."""
+    return legacy.component_popularity(Model(spark, root).kit_allocation)

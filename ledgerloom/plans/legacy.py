@@ -311,8 +311,8 @@ def allocate_kits(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     comp_rows = matched.join(denoms, group, "inner")
     share = F.when(
         F.col("weight_cents").isNotNull() & (F.col("denominator_cents") != 0),
-        F.col("weight_cents") / F.col("denominator_cents"),
-    ).otherwise(F.lit(0))
+        round_ratio(F.col("weight_cents"), F.col("denominator_cents")),
+    ).otherwise(F.lit(0).cast(CENTS))
     alloc = F.when(
         F.col("weight_cents").isNotNull() & (F.col("denominator_cents") != 0),
         round_ratio(F.col("header_total_cents") * F.col("weight_cents"), F.col("denominator_cents")),
@@ -320,7 +320,7 @@ def allocate_kits(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     comp_out = comp_rows.select(
         *_kit_out_columns(),
         F.lit(False).alias("is_header"),
-        F.round(share, 2).cast(CENTS).alias("share"),
+        share.alias("share"),
         alloc.alias("allocated_revenue_cents"),
         "header_line_id",
         "header_total_cents",
@@ -459,3 +459,59 @@ def pseudo_line_credits(lines: DataFrame, item_code: str) -> DataFrame:
         F.col("id").alias("order_line_id"),
         (-F.col("sales_price_cents")).cast(CENTS).alias("amount_cents"),
     )
+
+
+# ---------------------------------------------------------------------------- kit checks
+
+
+def allocation_balance(allocation: DataFrame) -> DataFrame:
+    """Per (order, header SKU, promo) with components: header value against allocated revenue.
+
+    ``balanced`` holds when the group has exactly one header and the allocations add back up to
+    the header within half a hundredth of a cent per component (the rounding of each share).
+    """
+    group = ["order_number", "header_sku", "promo_id"]
+    comps = (
+        allocation.where(~F.col("is_header"))
+        .groupBy(*group)
+        .agg(
+            F.count(F.lit(1)).alias("components"),
+            sum_cents("allocated_revenue_cents").alias("allocated_cents"),
+        )
+    )
+    hdrs = (
+        allocation.where(F.col("is_header"))
+        .groupBy(*group)
+        .agg(
+            F.count(F.lit(1)).alias("headers"),
+            F.min_by("header_total_cents", F.struct("order_line", "order_line_id")).alias(
+                "header_total_cents"
+            ),
+        )
+    )
+    j = comps.join(hdrs, group, "inner")
+    tolerance = F.lit(0.005).cast("decimal(10,3)") * F.col("components")
+    balanced = (F.col("headers") == 1) & (
+        F.abs(F.col("header_total_cents") - F.col("allocated_cents")) <= tolerance
+    )
+    return j.select(
+        *group,
+        F.col("header_total_cents").cast(CENTS).alias("header_total_cents"),
+        "allocated_cents",
+        "components",
+        "headers",
+        F.coalesce(balanced, F.lit(False)).alias("balanced"),
+    )
+
+
+def component_popularity(allocation: DataFrame) -> DataFrame:
+    """Component rows, orders and allocated revenue per kit SKU and component SKU."""
+    return (
+        allocation.where(~F.col("is_header"))
+        .groupBy("header_sku", "sku")
+        .agg(
+            F.count(F.lit(1)).alias("components"),
+            F.count_distinct("order_number").alias("orders"),
+            sum_cents("allocated_revenue_cents").alias("allocated_cents"),
+        )
+    )
