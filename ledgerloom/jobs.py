@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import catalog, legacy, marts
+from .plans import analytics, audits, catalog, legacy, marts
 from .plans import storefront as sf
 from .settings import DEFAULT, Settings
 from .sources import Sources
@@ -647,3 +647,169 @@ def bundle_allocation_balance(spark: SparkSession, root: str) -> DataFrame:
 def bundle_component_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Which products legacy kits are built from, with their allocated revenue."""
     return legacy.component_popularity(Model(spark, root).kit_allocation)
+
+
+# ---------------------------------------------------------------------------- reports
+# ---------------------------------------------------------------------------- reports
+
+
+def monthly_revenue_by_system(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice, refunds and net revenue per month for each order system."""
+    return analytics.revenue_by_system(Model(spark, root).orders)
+
+
+def distributor_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Qualifying volume per legacy account and month, from both systems."""
+    m = Model(spark, root)
+    return analytics.distributor_volume(m.netted, m.orders, m.distributors(), m.settings)
+
+
+def _product_sales(m: Model) -> DataFrame:
+    return m._get(
+        "product_sales",
+        lambda: analytics.product_sales(
+            analytics.published_lines(m.store_priced_lines, m.priced_sale_lines, m.orders)
+        ),
+    )
+
+
+def product_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Units and line revenue per SKU and month across both systems."""
+    return _product_sales(Model(spark, root))
+
+
+def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty SKUs with the highest line revenue over the whole history."""
+    return analytics.top_products(_product_sales(Model(spark, root)), 20)
+
+
+def category_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Line revenue per catalog category and sub-category per month."""
+    m = Model(spark, root)
+    return analytics.category_sales(_product_sales(m), m.items)
+
+
+def refund_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Share of sold storefront units that were refunded, per SKU."""
+    src = Sources(spark, root)
+    return analytics.refund_rate(src.store_orders, src.store_order_lines)
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, first and last order time and net spend per storefront customer."""
+    return analytics.lifetime_value(Model(spark, root).orders)
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Active customers per first-order cohort month and months since."""
+    return analytics.cohort_retention(Model(spark, root).orders)
+
+
+def subscription_retention(spark: SparkSession, root: str) -> DataFrame:
+    """First-time subscribers and how many renew, per month of their first subscription order."""
+    return analytics.subscription_retention(Model(spark, root).orders)
+
+
+def discount_code_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Observed uses of each discount code against the usage recorded on its price rule."""
+    m = Model(spark, root)
+    return analytics.discount_code_usage(m.src.store_orders, m.orders, m.src.price_rules)
+
+
+def host_credit_totals_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Host-credit redemptions per month and system with their total value."""
+    m = Model(spark, root)
+    credits = marts.host_credits(m.order_discounts(), m.legacy_host_credits, m.settings)
+    return analytics.host_credit_totals(credits, m.orders)
+
+
+def pop_up_reward_redemptions(spark: SparkSession, root: str) -> DataFrame:
+    """Pop-up reward orders per month in both systems, with their net value."""
+    return analytics.pop_up_redemptions(Model(spark, root).orders)
+
+
+def sales_tax_by_state_month(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and shipping tax per ship-to state and month, both systems."""
+    return analytics.sales_tax_by_state(Model(spark, root).orders)
+
+
+def buyer_status_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and net revenue per buyer status at purchase and month."""
+    return analytics.buyer_status_mix(Model(spark, root).orders)
+
+
+def shipping_net_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Storefront shipping charged, refunded and net per month."""
+    m = Model(spark, root)
+    return analytics.shipping_net(m.orders, m.store_totals)
+
+
+def sku_copurchase_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of SKUs bought together in at least 0.1% of multi-SKU storefront baskets."""
+    src = Sources(spark, root)
+    return analytics.copurchase_pairs(src.store_orders, src.store_order_lines)
+
+
+def mirrored_order_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Storefront orders naming a legacy order, and whether that legacy sale exists."""
+    src = Sources(spark, root)
+    return audits.mirrored_order_audit(src.store_orders, src.ordermaster)
+
+
+def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Storefront orders whose captured payments differ from the total rebuilt from children."""
+    return audits.order_total_reconciliation(Model(spark, root).store_totals)
+
+
+def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Surviving orders without any order line."""
+    m = Model(spark, root)
+    return audits.orders_without_lines(m.orders, m.src.store_order_lines, m.src.orderlines)
+
+
+def unmatched_sku_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines whose SKU no catalog knows, per system and SKU."""
+    src = Sources(spark, root)
+    return audits.unmatched_sku_lines(
+        src.orderlines, src.store_order_lines, src.catalog_skus, src.store_products
+    )
+
+
+def duplicate_transaction_report(spark: SparkSession, root: str) -> DataFrame:
+    """Payment transactions delivered more than once."""
+    return audits.duplicate_transactions(Sources(spark, root).store_transactions)
+
+
+def cross_system_customer_match(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy accounts matched to storefront customers by normalized email."""
+    src = Sources(spark, root)
+    return audits.cross_system_customer_match(src.distributors, src.store_customers)
+
+
+def bonus_period_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds landing in a later business month than their sale."""
+    m = Model(spark, root)
+    r = marts.refunds(m.store_refunds, legacy.refund_events(m.headers, m.settings))
+    return audits.bonus_period_restatement(r, m.headers, m.src.store_orders, m.settings)
+
+
+def over_refunded_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Surviving orders whose refunds exceed their invoice."""
+    return audits.over_refunded(Model(spark, root).orders)
+
+
+def party_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per home party named in storefront note attributes."""
+    m = Model(spark, root)
+    return audits.party_sales(m.orders, m.settings)
+
+
+def sponsor_attribution_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Sponsor named at checkout against the buyer's recorded sponsor."""
+    m = Model(spark, root)
+    return audits.sponsor_attribution_mismatch(m.orders, m.distributors(), m.settings)
+
+
+def marketing_audience_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Consenting live storefront customers per state, and how many have an email."""
+    return audits.marketing_audience(Model(spark, root).customers)

@@ -170,35 +170,33 @@ def netted_orders(headers: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     tag = F.lit(None).cast("string")
     for code, name in settings.legacy_tag_map:
         tag = F.when(F.col("order_source_final") == code, F.lit(name)).otherwise(tag)
-    return (
-        s.withColumn("refund_invoice_cents", refund_invoice)
-        .withColumn("total_order_amount_cents", total)
-        .withColumn("order_source_final", source)
-        .withColumn(
-            "financial_status",
-            F.when(refunded & (F.col("total_order_amount_cents") == 0), "refunded")
+    final_source = F.col("order_source_final")
+    s = s.withColumns(
+        {
+            "refund_invoice_cents": refund_invoice,
+            "total_order_amount_cents": total,
+            "order_source_final": source,
+            "refund_pv_cents": zero("refund_pv_cents"),
+        }
+    )
+    return s.withColumns(
+        {
+            "financial_status": F.when(refunded & (F.col("total_order_amount_cents") == 0), "refunded")
             .when(refunded & (F.col("total_order_amount_cents") > 0), "partially_refunded")
             .otherwise("paid"),
-        )
-        .withColumn(
-            "fulfillment_status",
-            F.when(F.col("order_status") == settings.unfulfilled_status, "unfulfilled").when(
-                F.col("order_status") == settings.cancelled_status, "cancelled"
+            "fulfillment_status": F.when(
+                F.col("order_status") == settings.unfulfilled_status, "unfulfilled"
+            ).when(F.col("order_status") == settings.cancelled_status, "cancelled"),
+            "order_tags": F.when(tag.isNotNull(), F.array(tag)).otherwise(
+                F.array().cast("array<string>")
             ),
-        )
-        .withColumn(
-            "order_tags",
-            F.when(tag.isNotNull(), F.array(tag)).otherwise(F.array().cast("array<string>")),
-        )
-        .withColumn(
-            "redeemed_pop_up_reward",
-            F.coalesce(F.col("order_source_final") == settings.pop_up_source, F.lit(False)),
-        )
-        .withColumn("refund_pv_cents", zero("refund_pv_cents"))
-        .withColumn("sale_order_source", F.col("order_source"))
-        .withColumn("order_source", F.col("order_source_final"))
-        .drop("order_source_final")
-    )
+            "redeemed_pop_up_reward": F.coalesce(
+                final_source == settings.pop_up_source, F.lit(False)
+            ),
+            "sale_order_source": F.col("order_source"),
+            "order_source": final_source,
+        }
+    ).drop("order_source_final")
 
 
 def net_revenue_by_month(netted: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def orders(
     ``legacy_netted``: netted legacy sales with header fields; ``references``: legacy order numbers named by live storefront notes. Mirrored legacy
     sales are removed first, then storefront test orders (kept when ``retired``).
     """
-    s = store_totals
+    s = store_totals.withColumn("order_source_code", F.lit(None).cast("int"))
     if not retired:
         s = s.where(not_true("test"))
     store = s.select(
@@ -94,6 +94,11 @@ def orders(
         F.col("shipping_address_province_code").alias("ship_to_state"),
         F.col("redeemed_pop_up_reward"),
         "pv_qualifying_amount_cents",
+        "order_tag_type",
+        "sponsor_id",
+        "party_id",
+        "host_id",
+        "order_source_code",
     )
     legacy = drop_mirrored(
         legacy_netted, "order_number", references, "legacy_reference", null_aware=null_aware
@@ -114,6 +119,11 @@ def orders(
         "ship_to_state",
         "redeemed_pop_up_reward",
         F.lit(None).cast(CENTS).alias("pv_qualifying_amount_cents"),
+        F.col("order_tags").alias("order_tag_type"),
+        F.lit(None).cast("string").alias("sponsor_id"),
+        F.lit(None).cast("string").alias("party_id"),
+        F.lit(None).cast("string").alias("host_id"),
+        F.col("order_source").alias("order_source_code"),
     )
     return union_sources({STOREFRONT: store, LEGACY: legacy})
 

@@ -9,6 +9,8 @@ shuffled once and every child contributes exactly once.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -175,6 +177,11 @@ def attribute(parsed: Column, name: str) -> Column:
 def attribute_columns(settings: Settings = DEFAULT) -> list[Column]:
     """Per-order attribute expressions over a ``store_orders`` row: mapped tags, reward flag,
     buyer status, qualifying volume, attribution values and note references."""
+    return list(_attribute_columns(settings))
+
+
+@lru_cache(maxsize=8)
+def _attribute_columns(settings: Settings) -> tuple[Column, ...]:
     tag_map = F.create_map(*[F.lit(x) for pair in settings.order_tag_map for x in pair])
     status_map = F.create_map(*[F.lit(x) for pair in settings.buyer_status_map for x in pair])
     tags = F.filter(F.coalesce(F.col("tags"), F.array().cast("array<string>")), lambda t: t.isNotNull())
@@ -200,7 +207,7 @@ def attribute_columns(settings: Settings = DEFAULT) -> list[Column]:
         F.coalesce(attribute(parsed, name), F.lit(settings.missing_attribute)).alias(col)
         for col, name in settings.attribution_names
     ]
-    return [
+    return (
         mapped.alias("order_tag_type"),
         F.array_contains(tags, settings.pop_up_tag).alias("redeemed_pop_up_reward"),
         F.array_max(statuses).alias("distributor_status"),
@@ -208,7 +215,7 @@ def attribute_columns(settings: Settings = DEFAULT) -> list[Column]:
         *attrs,
         note_reference("note", 2).alias("portal_reference"),
         note_reference("note", 3).alias("legacy_reference"),
-    ]
+    )
 
 
 ATTRIBUTE_NAMES = [

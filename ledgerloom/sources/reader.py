@@ -60,9 +60,13 @@ class Sources:
         self.spark = spark
         self.root = root
         self.validate = validate
+        self._scans: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.root, name, validate=self.validate)
+        # A DataFrame is an immutable plan, so one scan per table serves every use in a run.
+        if name not in self._scans:
+            self._scans[name] = read_source(self.spark, self.root, name, validate=self.validate)
+        return self._scans[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
