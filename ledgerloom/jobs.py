@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import analytics, audits, catalog, legacy, marts
+from .plans import analytics, audits, catalog, legacy, marts, sponsors
 from .plans import storefront as sf
 from .settings import DEFAULT, Settings
 from .sources import Sources
@@ -813,3 +813,15 @@ def sponsor_attribution_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def marketing_audience_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Consenting live storefront customers per state, and how many have an email."""
     return audits.marketing_audience(Model(spark, root).customers)
+
+
+def sponsor_tree_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Depth and root of each legacy account in the sponsor tree, flagging sponsor cycles."""
+    return sponsors.tree_depth(spark, Sources(spark, root).distributors)
+
+
+def sponsor_downline_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Group volume of each legacy account over its whole sponsor downline."""
+    m = Model(spark, root)
+    volume = analytics.distributor_volume(m.netted, m.orders, m.distributors(), m.settings)
+    return sponsors.downline_volume(spark, m.src.distributors, volume)
