@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import analytics, audits, catalog, legacy, marts, sponsors
+from .operators import sketches
+from .plans import analytics, audits, catalog, legacy, marts, models, sponsors
 from .plans import storefront as sf
 from .settings import DEFAULT, Settings
 from .sources import Sources
@@ -825,3 +826,40 @@ def sponsor_downline_volume(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
     volume = analytics.distributor_volume(m.netted, m.orders, m.distributors(), m.settings)
     return sponsors.downline_volume(spark, m.src.distributors, volume)
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct storefront buyers per month, cheap enough for dashboards."""
+    return analytics.approx_buyers_by_month(Sources(spark, root).store_orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of net order value per order system."""
+    return analytics.approx_value_quantiles(Model(spark, root).orders)
+
+
+def heavy_hitter_skus(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs on at least 1% of storefront order lines, found in one pass with bounded memory."""
+    lines = Sources(spark, root).store_order_lines.select("sku")
+    return sketches.heavy_hitters(lines, "sku", share=0.01, k=2000)
+
+
+# ---------------------------------------------------------------------------- learned reports
+
+
+def refund_likelihood_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each published storefront order is refunded, learned from past refunds."""
+    m = Model(spark, root)
+    feats = models.refund_features(m.orders, m.store_totals, m.store_priced_lines)
+    return models.refund_likelihood(feats)
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Storefront customers scored by recency, frequency and spend, with a segment name."""
+    m = Model(spark, root)
+    return models.customer_segments(m.orders, m.customers)
+
+
+def monthly_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Net revenue forecast for the next three months per order system."""
+    return models.sales_forecast(Model(spark, root).orders, 3)

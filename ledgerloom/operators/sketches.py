@@ -1,0 +1,64 @@
+"""Approximate summaries that keep a fixed amount of state per task.
+
+``heavy_hitters`` is a mergeable Misra-Gries summary: each task keeps at most ``k`` counters
+for the values it reads (batch counts are merged and the (k+1)-th largest count subtracted
+whenever more than ``k`` remain), task summaries are merged the same way, and every estimate
+undercounts its value by at most N / (k + 1), where N is the number of rows read. Memory per
+task is bounded by ``k`` whatever the number of distinct values or the skew.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _trim(counts: pd.Series, k: int) -> pd.Series:
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count, drop the rest."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def _summaries(column: str, k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        rows = 0
+        for b in batches:
+            rows += len(b)
+            counts = b[column].dropna().value_counts()
+            summary = _trim(summary.add(counts, fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"value": summary.index.astype(str), "count": summary.values.astype("int64")})
+        # One extra row per task carries the number of rows it read (NULL value).
+        total = pd.DataFrame({"value": [None], "count": [rows]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    return summarise
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float, k: int) -> DataFrame:
+    """Values on at least ``share`` of all rows, with estimated row counts.
+
+    ``k`` must exceed 1 / (share - tolerance); values are reported when their estimate is at
+    least ``share`` × N − N / (k + 1), so every value at or above ``share`` is reported and no
+    value below ``share`` − 2N/(k+1) is.
+    """
+    parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _summaries(column, k), "value string, count long"
+    )
+    n = parts.where(F.col("value").isNull()).select(F.sum("count")).scalar()
+    merged = parts.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("count").alias("c"))
+    # Merging summaries: subtract the (k+1)-th largest merged count (0 if there are fewer).
+    cut = merged.orderBy(F.col("c").desc()).limit(k + 1).select(
+        F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0))
+    ).scalar()
+    est = merged.select("value", (F.col("c") - cut).alias("estimate")).where(F.col("estimate") > 0)
+    floor = n * F.lit(share) - n / F.lit(k + 1)
+    return est.where(F.col("estimate") >= floor).select(
+        F.col("value").alias(column), F.col("estimate").cast("long").alias("estimated_lines")
+    )

@@ -334,3 +334,26 @@ def copurchase_pairs(
     return pairs.where(F.col("orders") >= threshold).select(
         "sku_a", "sku_b", "orders", (F.col("orders") / nb).cast("double").alias("support")
     )
+
+
+# ---------------------------------------------------------------------------- approximate
+
+
+def approx_buyers_by_month(store_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Orders (exact) and distinct buyers (HyperLogLog++, relative error about ``rsd``) per month."""
+    o = live_rows(store_orders).where(not_true("test") & F.col("customer_id").isNotNull())
+    return o.groupBy(utc_month("created_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.approx_count_distinct("customer_id", rsd).alias("buyers_estimate"),
+    )
+
+
+def approx_value_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Median, 90th and 99th percentile of net order value per system (rank error 1/accuracy)."""
+    q = F.percentile_approx("total_order_amount_cents", [0.5, 0.9, 0.99], accuracy)
+    g = orders.groupBy("order_source").agg(F.count(F.lit(1)).alias("orders"), q.alias("q"))
+    return g.select(
+        "order_source",
+        "orders",
+        *[F.col("q")[i].cast(CENTS).alias(n) for i, n in enumerate(["p50_cents", "p90_cents", "p99_cents"])],
+    )
