@@ -7,14 +7,18 @@ the caller decides whether to write, show or count the result.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import sketches
-from .plans import analytics, audits, catalog, legacy, marts, models, sponsors
+from .plans import analytics, audits, catalog, legacy, marts, models, refresh, sponsors
 from .plans import storefront as sf
+from .session import checkpoint_dir
 from .settings import DEFAULT, Settings
-from .sources import Sources
+from .sources import Sources, validation
+from .streaming import queries as stream_queries
 
 
 # ---------------------------------------------------------------------------- shared inputs
@@ -499,9 +503,9 @@ def legacy_host_credits(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------- marts
 
 
-def orders_mart(spark: SparkSession, root: str) -> DataFrame:
+def orders_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Orders of both systems; mirrored legacy orders and storefront test orders removed."""
-    return Model(spark, root).orders.select(
+    return (model or Model(spark, root)).orders.select(
         "order_id",
         "order_source",
         "financial_status",
@@ -511,65 +515,65 @@ def orders_mart(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def processed_orders_mart(spark: SparkSession, root: str) -> DataFrame:
+def processed_orders_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Orders that are neither cancelled nor unfulfilled."""
-    return Model(spark, root).processed.select(
+    return (model or Model(spark, root)).processed.select(
         "order_id", "order_source", "fulfillment_status", "total_order_amount_cents"
     )
 
 
-def order_lines_mart(spark: SparkSession, root: str) -> DataFrame:
+def order_lines_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Order lines of both systems with the price waterfall, for orders of the orders mart."""
-    return Model(spark, root).order_lines().drop("bundle_line_kind")
+    return (model or Model(spark, root)).order_lines().drop("bundle_line_kind")
 
 
-def order_line_refunds_mart(spark: SparkSession, root: str) -> DataFrame:
+def order_line_refunds_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Refunded line items of both systems, keyed to the original order."""
-    m = Model(spark, root)
+    m = (model or Model(spark, root))
     return marts.order_line_refunds(m.store_line_refunds, m.priced_refund_lines)
 
 
-def refunds_mart(spark: SparkSession, root: str) -> DataFrame:
+def refunds_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Refund events of both systems under the original order id."""
-    m = Model(spark, root)
+    m = (model or Model(spark, root))
     return marts.refunds(m.store_refunds, legacy.refund_events(m.headers, m.settings))
 
 
-def order_discounts_mart(spark: SparkSession, root: str) -> DataFrame:
+def order_discounts_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Distinct discount codes and legacy discount lines per surviving order."""
-    return Model(spark, root).order_discounts()
+    return (model or Model(spark, root)).order_discounts()
 
 
-def bundle_variants_mart(spark: SparkSession, root: str) -> DataFrame:
+def bundle_variants_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Bundle variants matched between the storefront and the legacy catalog by SKU."""
-    return Model(spark, root).bundle_variants.drop("bundle_category_type")
+    return (model or Model(spark, root)).bundle_variants.drop("bundle_category_type")
 
 
-def product_variants_mart(spark: SparkSession, root: str) -> DataFrame:
+def product_variants_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Legacy catalog products with their non-bundle storefront variants."""
-    return Model(spark, root).product_variants
+    return (model or Model(spark, root)).product_variants
 
 
-def distributors_mart(spark: SparkSession, root: str) -> DataFrame:
+def distributors_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Storefront customers linked to legacy accounts; storefront sponsor and status win."""
-    return Model(spark, root).distributors()
+    return (model or Model(spark, root)).distributors()
 
 
-def promotions_mart(spark: SparkSession, root: str) -> DataFrame:
+def promotions_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """One row per discount code with its price rule terms."""
-    m = Model(spark, root)
+    m = (model or Model(spark, root))
     return marts.promotions(m.src.price_rules, m.settings)
 
 
-def host_credits_mart(spark: SparkSession, root: str) -> DataFrame:
+def host_credits_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Host-credit redemptions of both systems, distinct."""
-    m = Model(spark, root)
+    m = (model or Model(spark, root))
     return marts.host_credits(m.order_discounts(), m.legacy_host_credits, m.settings)
 
 
-def bundle_purchases_mart(spark: SparkSession, root: str) -> DataFrame:
+def bundle_purchases_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Bundle purchases rebuilt from order lines in four branches."""
-    return Model(spark, root).bundle_purchases()
+    return (model or Model(spark, root)).bundle_purchases()
 
 
 # ---------------------------------------------------------------------------- retired marts
@@ -863,3 +867,71 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 def monthly_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Net revenue forecast for the next three months per order system."""
     return models.sales_forecast(Model(spark, root).orders, 3)
+
+
+# ---------------------------------------------------------------------------- whole refresh
+
+
+def _warehouse(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerloom"
+
+
+def full_refresh_all_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every current mart in dependency order and report each mart's row count.
+
+    Marts are written under ``<spark.sql.warehouse.dir>/ledgerloom/marts`` by full overwrite.
+    """
+    builders = {name: globals()[name] for name in refresh.CURRENT_MARTS}
+    return refresh.refresh_marts(
+        spark,
+        root,
+        _warehouse(spark),
+        builders={k: (lambda f: lambda s, r, m: f(s, r, model=m))(f) for k, f in builders.items()},
+        model_factory=Model,
+    )
+
+
+def raw_source_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Check raw tables against their schemas, count orphans and quarantine orphaned rows."""
+    report, _ = validation.validate_sources(spark, root, _warehouse(spark) + "/quarantine")
+    return report
+
+
+# ---------------------------------------------------------------------------- streams
+
+
+def _stream_locations(spark: SparkSession, root: str, name: str) -> stream_queries.Locations:
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    tables = f"{_warehouse(spark)}/streams/{digest}"
+    checkpoints = f"{checkpoint_dir(spark)}/ledgerloom-streams/{digest}"
+    return stream_queries.Locations(tables, checkpoints, name)
+
+
+def transactions_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Land payment transactions from a stream exactly once per transaction id."""
+    where = _stream_locations(spark, root, "transactions_landing")
+    return stream_queries.land_transactions(spark, root, where)
+
+
+def refund_stream_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per-order refund totals maintained from the payment stream, late refunds counted."""
+    where = _stream_locations(spark, root, "refund_totals")
+    return stream_queries.refund_totals(spark, root, where)
+
+
+def order_stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Storefront orders and buyers per UTC hour from the order stream, late rows counted."""
+    where = _stream_locations(spark, root, "hourly_order_counts")
+    return stream_queries.hourly_order_counts(spark, root, where)
+
+
+def orders_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Storefront order totals kept current by merging order, line and payment streams."""
+    where = _stream_locations(spark, root, "order_totals")
+    return stream_queries.upsert_order_totals(spark, root, where)
+
+
+def legacy_orders_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Netted legacy orders kept current as header versions and late refunds arrive."""
+    where = _stream_locations(spark, root, "legacy_netted")
+    return stream_queries.merge_legacy_orders(spark, root, where)

@@ -34,18 +34,21 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` as the session names it.
 
-    Jobs that cut lineage (iterative graph walks) or keep streaming state write there, so
-    they survive the loss of an executor. A cluster must name a folder every executor can
-    reach; there is no local fallback.
+    Jobs that cut lineage (iterative graph walks) or keep streaming state write there, so they
+    survive the loss of an executor. When the session names no folder, the checkpoint folder
+    already set on the context is used, else ``_checkpoints`` under the warehouse folder, which
+    a cluster keeps on shared storage.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
-        )
-    spark.sparkContext.setCheckpointDir(d)
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
+
+
+def warehouse_dir(spark: SparkSession) -> str:
+    """Folder for tables the library writes itself: ``spark.sql.warehouse.dir``."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

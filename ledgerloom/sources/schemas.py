@@ -6,6 +6,8 @@ files and lets ``read_source`` reject a file whose footer disagrees.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -164,7 +166,31 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 # Tables whose size is fixed by the business (catalogs, price rules), not by order volume.
-# Only these are ever broadcast without a runtime size check.
+# Joins with them are left to the planner, which broadcasts them by their measured size.
 FIXED_SIZE_TABLES = frozenset(
     {"catalog_skus", "catalog_products", "catalog_bundles", "store_products", "price_rules"}
 )
+
+
+_SIMPLE = {
+    "long": LongType(),
+    "int": IntegerType(),
+    "string": StringType(),
+    "boolean": BooleanType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+    "timestamp_ntz": TimestampNTZType(),
+    "double": DoubleType(),
+}
+
+
+def simple_schema(spec: str) -> StructType:
+    """``"name type, ..."`` with plain and ``decimal(p,s)`` types to a nullable ``StructType``.
+
+    Built in Python, so it can run at import time before any session exists.
+    """
+    fields = []
+    for name, typ, p, sc in re.findall(r"(\w+)\s+(decimal\((\d+),\s*(\d+)\)|\w+)", spec):
+        dt = DecimalType(int(p), int(sc)) if p else _SIMPLE[typ]
+        fields.append(StructField(name, dt, True))
+    return StructType(fields)
