@@ -564,123 +564,125 @@ def bundle_purchases(
     * ``componentless``: legacy kit headers without components and storefront bundle lines
       without properties, valued at the line.
     * ``storefront_bundle``: storefront lines whose properties carry a numeric ``$price``, one
-      row per (order, instance key).
+      row per (order, instance key); properties are read by position (name, ``$price``,
+      instance key, quantity, comma-separated SKUs).
     * ``subscription_box``: one row per box line, valued at the box.
 
-    Component SKUs are sorted; price and pre-tax amounts are whole cents.
+    The lines are read once: every line emits the branch rows it belongs to, and one group-by
+    per (order, branch, purchase key) assembles the purchases. Component SKUs are sorted;
+    price and pre-tax amounts are whole cents.
     """
-    facts = lines.select(
-        "order_source", "order_id", "order_line_id", "sku", F.explode("bundle_properties").alias("f")
-    )
-    kit = (
-        facts.where(F.col("f.kind") == "legacy_kit")
-        .groupBy("order_source", "order_id", F.col("f.bundle_line_id").alias("bundle_line_id"))
-        .agg(
-            F.first("f.set_sku").alias("bundle_sku"),
-            F.first("f.set_name").alias("bundle_name"),
-            F.first("f.quantity").alias("quantity"),
-            F.first("f.price_cents").alias("price_cents"),
-            F.first("f.total_cents").alias("pre_tax_cents"),
-            F.array_sort(F.collect_list("sku")).alias("component_skus"),
-        )
-        .withColumn("bundle_kind", F.lit("legacy_kit"))
-    )
-    box = (
-        facts.where(F.col("f.kind") == "subscription_box")
-        .groupBy("order_source", "order_id", F.col("f.bundle_line_id").alias("bundle_line_id"))
-        .agg(
-            F.first("f.set_sku").alias("bundle_sku"),
-            F.first("f.set_name").alias("bundle_name"),
-            F.first("f.quantity").alias("quantity"),
-            F.first("f.price_cents").alias("price_cents"),
-            F.first("f.total_cents").alias("pre_tax_cents"),
-            F.array_sort(F.collect_list("sku")).alias("component_skus"),
+    facts = F.coalesce(F.col("bundle_properties"), F.array().cast(BUNDLE_FACTS))
+    first = F.get(facts, 0)
+    price = F.trim(F.regexp_replace(F.get(facts, 1)["value"], r"\$", "")).try_cast("decimal(18,2)")
+    qty = F.trim(F.get(facts, 3)["value"]).try_cast("int")
+    candidate = StructType(
+        [
+            StructField("bundle_kind", StringType()),
+            StructField("purchase_key", StringType()),
+            StructField("bundle_line_id", LongType()),
+            StructField("instance_key", StringType()),
+            StructField("bundle_sku", StringType()),
+            StructField("bundle_name", StringType()),
+            StructField("quantity", IntegerType()),
+            StructField("price_cents", DecimalType(38, 2)),
+            StructField("pre_tax_cents", DecimalType(38, 2)),
+            StructField("component_sku", StringType()),
+            StructField("listed_skus", StringType()),
+        ]
+    )
+
+    def cand(**v) -> F.Column:
+        return F.struct(
+            *[(v[f.name] if f.name in v else F.lit(None)).cast(f.dataType).alias(f.name) for f in candidate.fields]
         )
-        .withColumn("bundle_kind", F.lit("subscription_box"))
+
+    grouped_facts = F.transform(
+        F.filter(facts, lambda f: f["kind"].isin("legacy_kit", "subscription_box")),
+        lambda f: cand(
+            bundle_kind=F.when(f["kind"] == "legacy_kit", F.lit("legacy_kit")).otherwise(F.lit("subscription_box")),
+            purchase_key=f["bundle_line_id"].cast("string"),
+            bundle_line_id=f["bundle_line_id"],
+            bundle_sku=f["set_sku"],
+            bundle_name=f["set_name"],
+            quantity=f["quantity"],
+            price_cents=f["price_cents"],
+            pre_tax_cents=f["total_cents"],
+            component_sku=F.col("sku"),
+        ),
     )
-    # Storefront bundles: properties read by position (name, $price, instance key, quantity, SKUs).
-    props = lines.where(
-        (F.col("order_source") == STOREFRONT) & (F.get(F.col("bundle_properties"), 0)["kind"] == "line_property")
-    ).select(
+    store_bundle = F.when(
+        (F.col("order_source") == STOREFRONT) & (first["kind"] == "line_property") & price.isNotNull(),
+        cand(
+            bundle_kind=F.lit("storefront_bundle"),
+            purchase_key=F.get(facts, 2)["value"],
+            instance_key=F.get(facts, 2)["value"],
+            bundle_name=first["value"],
+            quantity=qty,
+            price_cents=price * 100,
+            pre_tax_cents=price * 100 * qty,
+            listed_skus=F.get(facts, 4)["value"],
+        ),
+    )
+    bare = F.when(
+        (F.col("order_source") == STOREFRONT) & (F.col("bundle_line_kind") == "Bundle") & (F.size(facts) == 0),
+        cand(
+            bundle_kind=F.lit("componentless"),
+            purchase_key=F.col("order_line_id").cast("string"),
+            bundle_line_id=F.col("order_line_id"),
+            bundle_sku=F.col("sku"),
+            bundle_name=F.col("product_name"),
+            quantity=F.col("quantity"),
+            price_cents=F.col("price_cents"),
+            pre_tax_cents=F.col("pre_tax_cents"),
+        ),
+    )
+    rows = lines.select(
         "order_source",
         "order_id",
-        F.get("bundle_properties", 0)["value"].alias("bundle_name"),
-        F.regexp_replace(F.get("bundle_properties", 1)["value"], r"\$", "").alias("_price"),
-        F.get("bundle_properties", 2)["value"].alias("instance_key"),
-        F.get("bundle_properties", 3)["value"].alias("_qty"),
-        F.get("bundle_properties", 4)["value"].alias("_skus"),
-    )
-    price = F.trim("_price").try_cast("decimal(18,2)")
-    qty = F.trim("_qty").try_cast("int")
-    store_bundles = (
-        props.where(price.isNotNull())
-        .groupBy("order_source", "order_id", "instance_key")
-        .agg(
-            F.max("bundle_name").alias("bundle_name"),
-            F.max(price).alias("_p"),
-            F.max(qty).alias("quantity"),
-            F.max("_skus").alias("_skus"),
-        )
+        F.explode(
+            F.concat(grouped_facts, F.filter(F.array(store_bundle, bare), lambda c: c.isNotNull()))
+        ).alias("c"),
+    ).select("order_source", "order_id", "c.*")
+    assembled = rows.groupBy("order_source", "order_id", "bundle_kind", "purchase_key").agg(
+        F.first("bundle_line_id", True).alias("bundle_line_id"),
+        F.first("instance_key", True).alias("instance_key"),
+        F.first("bundle_sku", True).alias("bundle_sku"),
+        F.max("bundle_name").alias("bundle_name"),
+        F.max("quantity").alias("quantity"),
+        F.max("price_cents").alias("price_cents"),
+        F.max("pre_tax_cents").alias("pre_tax_cents"),
+        F.collect_list("component_sku").alias("_components"),
+        F.max("listed_skus").alias("_listed"),
+    )
+    component_skus = (
+        F.when(F.col("bundle_kind").isin("legacy_kit", "subscription_box"), F.array_sort("_components"))
+        .when(F.col("bundle_kind") == "storefront_bundle", F.array_sort(F.split("_listed", ",")))
+    )
+    assembled = assembled.withColumn("component_skus", component_skus).drop("_components", "_listed", "purchase_key")
+    # Legacy kit headers without components are not order lines; they come from the allocation.
+    has_components = kit_allocation.where(~F.col("is_header")).select(
+        F.col("header_line_id").alias("order_line_id")
+    ).distinct()
+    bare_headers = (
+        kit_allocation.where(F.col("is_header"))
+        .join(has_components, "order_line_id", "left_anti")
         .select(
-            "order_source",
-            "order_id",
-            F.lit(None).cast("long").alias("bundle_line_id"),
-            F.lit(None).cast("string").alias("bundle_sku"),
-            "bundle_name",
-            "quantity",
-            (F.col("_p") * 100).cast(CENTS).alias("price_cents"),
-            (F.col("_p") * 100 * F.col("quantity")).cast(CENTS).alias("pre_tax_cents"),
-            F.array_sort(F.split("_skus", ",")).alias("component_skus"),
-            F.lit("storefront_bundle").alias("bundle_kind"),
-            "instance_key",
+            F.lit(LEGACY).alias("order_source"),
+            F.col("order_number").alias("order_id"),
+            F.lit("componentless").alias("bundle_kind"),
+            F.col("order_line_id").alias("bundle_line_id"),
+            F.lit(None).cast("string").alias("instance_key"),
+            F.col("sku").alias("bundle_sku"),
+            F.col("product_name").alias("bundle_name"),
+            F.col("quantity_ordered").alias("quantity"),
+            F.col("retail_amount_cents").alias("price_cents"),
+            (F.col("retail_amount_cents") * F.col("quantity_ordered")).cast(CENTS).alias("pre_tax_cents"),
+            F.lit(None).cast("array<string>").alias("component_skus"),
         )
     )
-    # Componentless: legacy kit headers without components, storefront bundle lines without facts.
-    bare_headers = kit_allocation.where(
-        F.col("is_header") & F.col("weight_cents").isNull()
-    ).join(
-        kit_allocation.where(~F.col("is_header")).select(
-            F.col("header_line_id").alias("order_line_id"), F.lit(True).alias("_has")
-        ).distinct(),
-        "order_line_id",
-        "left",
-    ).where(F.col("_has").isNull()).select(
-        F.lit(LEGACY).alias("order_source"),
-        F.col("order_number").alias("order_id"),
-        F.col("order_line_id").alias("bundle_line_id"),
-        F.col("sku").alias("bundle_sku"),
-        F.col("product_name").alias("bundle_name"),
-        F.col("quantity_ordered").alias("quantity"),
-        F.col("retail_amount_cents").alias("price_cents"),
-        (F.col("retail_amount_cents") * F.col("quantity_ordered")).cast(CENTS).alias("pre_tax_cents"),
-        F.lit(None).cast("array<string>").alias("component_skus"),
-        F.lit("componentless").alias("bundle_kind"),
-    )
-    bare_lines = lines.where(
-        (F.col("order_source") == STOREFRONT)
-        & (F.col("bundle_line_kind") == "Bundle")
-        & (F.coalesce(F.size("bundle_properties"), F.lit(0)) == 0)
-    ).select(
-        "order_source",
-        "order_id",
-        F.col("order_line_id").alias("bundle_line_id"),
-        F.col("sku").alias("bundle_sku"),
-        F.col("product_name").alias("bundle_name"),
-        "quantity",
-        "price_cents",
-        "pre_tax_cents",
-        F.lit(None).cast("array<string>").alias("component_skus"),
-        F.lit("componentless").alias("bundle_kind"),
-    )
     keys = orders_df.select("order_source", "order_id", "buyer_status", "created_at", "bonus_period")
-    legacy_bare = bare_headers.join(keys, ["order_source", "order_id"], "inner")
-    parts = [kit, box, store_bundles, bare_lines, legacy_bare]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    out = out.drop("buyer_status", "created_at", "bonus_period").join(
-        keys, ["order_source", "order_id"], "inner"
-    )
+    out = assembled.unionByName(bare_headers).join(keys, ["order_source", "order_id"], "inner")
     return out.select(
         "order_source",
         "order_id",
@@ -694,7 +696,5 @@ def bundle_purchases(
         F.round("pre_tax_cents", 0).cast(CENTS).alias("pre_tax_cents"),
         "component_skus",
         "buyer_status",
-        F.coalesce(F.to_date(wall_clock("created_at", "UTC")), F.col("bonus_period")).alias(
-            "purchased_on"
-        ),
+        F.coalesce(F.to_date(wall_clock("created_at", "UTC")), F.col("bonus_period")).alias("purchased_on"),
     )

@@ -55,9 +55,16 @@ def transactions(txn: DataFrame) -> DataFrame:
 
 
 def payment_totals(txn: DataFrame) -> DataFrame:
-    """Per order: successful sales (invoice) and successful refunds, each transaction once."""
-    t = transactions(txn).where(F.col("status") == "success")
-    return t.groupBy("order_id").agg(
+    """Per order: successful sales (invoice) and successful refunds, each transaction once.
+
+    Copies of a transaction are identical, so the status filter runs before de-duplication
+    (and reaches the scan). The rows are clustered by order once; de-duplicating on
+    (order, transaction) and summing per order then need no further exchange, and the result
+    is already partitioned for the join with the orders.
+    """
+    t = txn.where(F.col("status") == "success").repartition("order_id")
+    once = t.groupBy("order_id", "id").agg(F.first("kind").alias("kind"), F.first("amount").alias("amount"))
+    return once.groupBy("order_id").agg(
         sum_cents(F.when(F.col("kind") == "sale", F.col("amount") * 100)).alias("invoice"),
         sum_cents(F.when(F.col("kind") == "refund", F.col("amount") * 100)).alias("refund"),
         F.max(F.when(F.col("kind") == "refund", F.lit(True))).alias("has_refund"),
@@ -262,8 +269,8 @@ def legacy_references(orders: DataFrame) -> DataFrame:
 
 def refund_events(txn: DataFrame, orders: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Successful non-test refund transactions with the refund's note, restock flag and local month."""
-    t = transactions(txn).where(
-        (F.col("kind") == "refund") & (F.col("status") == "success") & not_true("test")
+    t = transactions(
+        txn.where((F.col("kind") == "refund") & (F.col("status") == "success") & not_true("test"))
     )
     r = orders.select(F.col("id").alias("order_id"), F.explode("refunds").alias("r")).select(
         "order_id",
@@ -526,8 +533,8 @@ def priced_lines(
 
 def gift_card_sales(txn: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Gift-card sale transactions of any status, once per transaction id."""
-    t = transactions(txn).where(
-        (F.col("gateway") == settings.gift_card_gateway) & (F.col("kind") == "sale")
+    t = transactions(
+        txn.where((F.col("gateway") == settings.gift_card_gateway) & (F.col("kind") == "sale"))
     )
     return t.select(
         F.col("id").alias("transaction_id"),
