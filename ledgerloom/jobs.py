@@ -249,12 +249,28 @@ class Model:
         )
 
 
+_MODELS: dict[tuple[str, str], Model] = {}
+
+
+def model_for(spark: SparkSession, root: str) -> Model:
+    """The shared model of ``root`` in this Spark application.
+
+    Plans are immutable, so every job of one application over one root reuses the same
+    intermediate DataFrames instead of rebuilding (and re-analysing) them; the data itself is
+    still read and computed by each job when it runs.
+    """
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    if key not in _MODELS:
+        _MODELS[key] = Model(spark, root)
+    return _MODELS[key]
+
+
 # ---------------------------------------------------------------------------- legacy jobs
 
 
 def legacy_order_headers(spark: SparkSession, root: str) -> DataFrame:
     """Live legacy headers and refunds: money in cents, business month, entry and posting times."""
-    return Model(spark, root).headers.select(
+    return model_for(spark, root).headers.select(
         "order_number",
         "original_order",
         "order_source",
@@ -275,7 +291,7 @@ def legacy_order_headers(spark: SparkSession, root: str) -> DataFrame:
 
 def legacy_order_refund_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Each legacy sale with each of its refunds; unrefunded sales once with zero amounts."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     return legacy.order_refund_pairs(m.headers, m.settings).select(
         "order_number",
         "refund_order_number",
@@ -290,13 +306,13 @@ def legacy_order_refund_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def legacy_refunds(spark: SparkSession, root: str) -> DataFrame:
     """Legacy refund events under the original order id, with time and business month."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     return legacy.refund_events(m.headers, m.settings)
 
 
 def legacy_orders_netted(spark: SparkSession, root: str) -> DataFrame:
     """One row per legacy sale with refunds netted, statuses, tags and reward flag."""
-    return Model(spark, root).netted.select(
+    return model_for(spark, root).netted.select(
         "order_number",
         "order_source",
         "financial_status",
@@ -310,25 +326,25 @@ def legacy_orders_netted(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_net_revenue_by_status(spark: SparkSession, root: str) -> DataFrame:
     """Net legacy revenue per business month and financial status."""
-    return legacy.net_revenue_by_month(Model(spark, root).netted)
+    return legacy.net_revenue_by_month(model_for(spark, root).netted)
 
 
 def catalog_items(spark: SparkSession, root: str) -> DataFrame:
     """The legacy catalog: products and bundles behind every SKU, in one shape."""
-    return Model(spark, root).items.select(
+    return model_for(spark, root).items.select(
         "sku", "skuable_type", "item_id", "name", "price", "pv", "category", "sub_category"
     )
 
 
 def catalog_sku_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """SKU codes listed more than once and how many distinct (and missing) items they name."""
-    src = Sources(spark, root)
+    src = model_for(spark, root).src
     return catalog.sku_conflicts(src.catalog_skus, src.catalog_products, src.catalog_bundles)
 
 
 def legacy_raw_lines(spark: SparkSession, root: str) -> DataFrame:
     """Live legacy lines in cents with catalog names and buyer status from recent headers."""
-    return Model(spark, root).raw_lines.select(
+    return model_for(spark, root).raw_lines.select(
         "id",
         "order_number",
         "order_line",
@@ -358,7 +374,7 @@ _ALLOCATION_COLUMNS = [
 
 def legacy_bundle_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Each legacy kit header's price allocated to its components pro rata to catalog value."""
-    return Model(spark, root).kit_allocation.select(*_ALLOCATION_COLUMNS)
+    return model_for(spark, root).kit_allocation.select(*_ALLOCATION_COLUMNS)
 
 
 def legacy_bundle_refund_allocation(spark: SparkSession, root: str) -> DataFrame:
@@ -366,12 +382,12 @@ def legacy_bundle_refund_allocation(spark: SparkSession, root: str) -> DataFrame
     cols = list(_ALLOCATION_COLUMNS)
     cols.insert(1, "original_order")
     cols.insert(8, "quantity_returned")
-    return Model(spark, root).kit_refund_allocation.select(*cols)
+    return model_for(spark, root).kit_refund_allocation.select(*cols)
 
 
 def legacy_order_lines_priced(spark: SparkSession, root: str) -> DataFrame:
     """Legacy sale lines priced in storefront vocabulary, kit components at their allocation."""
-    return Model(spark, root).priced_sale_lines.select(
+    return model_for(spark, root).priced_sale_lines.select(
         "order_line_id",
         "order_id",
         "sku",
@@ -386,7 +402,7 @@ def legacy_order_lines_priced(spark: SparkSession, root: str) -> DataFrame:
 
 def legacy_line_refunds(spark: SparkSession, root: str) -> DataFrame:
     """Legacy refund lines priced under the original order."""
-    return Model(spark, root).priced_refund_lines
+    return model_for(spark, root).priced_refund_lines
 
 
 # ---------------------------------------------------------------------------- storefront jobs
@@ -394,7 +410,7 @@ def legacy_line_refunds(spark: SparkSession, root: str) -> DataFrame:
 
 def storefront_orders(spark: SparkSession, root: str) -> DataFrame:
     """Storefront order money totals rebuilt from transactions and child records, in cents."""
-    return Model(spark, root).store_totals.select(
+    return model_for(spark, root).store_totals.select(
         "order_id",
         "order_invoice_amount_cents",
         "order_refund_amount_cents",
@@ -415,7 +431,7 @@ def storefront_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def storefront_order_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Per storefront order: mapped tags, reward flag, buyer status, volume and attribution."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     return sf.order_attributes(m.src.store_orders, m.settings).select(
         "order_id",
         "order_tag_type",
@@ -432,7 +448,7 @@ def storefront_order_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 def storefront_customers(spark: SparkSession, root: str) -> DataFrame:
     """Live storefront customers with legacy ids, site handles, default address and consent."""
-    return Model(spark, root).customers.select(
+    return model_for(spark, root).customers.select(
         "customer_id",
         "email",
         "brand_ambassador_id",
@@ -448,7 +464,7 @@ def storefront_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def storefront_products(spark: SparkSession, root: str) -> DataFrame:
     """Live storefront products with their legacy catalog id and sub-category."""
-    return sf.products(Sources(spark, root).store_products).select(
+    return sf.products(model_for(spark, root).src.store_products).select(
         "product_id",
         "product_title",
         "product_type",
@@ -461,7 +477,7 @@ def storefront_products(spark: SparkSession, root: str) -> DataFrame:
 
 def storefront_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Storefront lines with the price waterfall, subscription-box members priced from their box."""
-    return Model(spark, root).store_priced_lines.select(
+    return model_for(spark, root).store_priced_lines.select(
         "order_line_id",
         "order_id",
         "sku",
@@ -476,28 +492,28 @@ def storefront_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def storefront_line_refunds(spark: SparkSession, root: str) -> DataFrame:
     """Storefront refunded line items in cents, linked to the refunded line's order."""
-    return Model(spark, root).store_line_refunds
+    return model_for(spark, root).store_line_refunds
 
 
 def storefront_refunds(spark: SparkSession, root: str) -> DataFrame:
     """Successful storefront refund transactions with note, restock and local business month."""
-    return Model(spark, root).store_refunds
+    return model_for(spark, root).store_refunds
 
 
 def gift_card_payments(spark: SparkSession, root: str) -> DataFrame:
     """Gift-card sale transactions on processed storefront orders, in cents."""
-    return Model(spark, root).gift_cards
+    return model_for(spark, root).gift_cards
 
 
 def storefront_pop_credits(spark: SparkSession, root: str) -> DataFrame:
     """Pop-up discount codes redeemed on processed storefront orders."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     return marts.storefront_pop_credits(m.order_discounts(), m.processed, m.settings)
 
 
 def legacy_host_credits(spark: SparkSession, root: str) -> DataFrame:
     """Legacy host-credit lines on processed legacy orders, as positive amounts."""
-    return Model(spark, root).legacy_host_credits
+    return model_for(spark, root).legacy_host_credits
 
 
 # ---------------------------------------------------------------------------- marts
@@ -505,7 +521,7 @@ def legacy_host_credits(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Orders of both systems; mirrored legacy orders and storefront test orders removed."""
-    return (model or Model(spark, root)).orders.select(
+    return (model or model_for(spark, root)).orders.select(
         "order_id",
         "order_source",
         "financial_status",
@@ -517,63 +533,63 @@ def orders_mart(spark: SparkSession, root: str, model: Model | None = None) -> D
 
 def processed_orders_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Orders that are neither cancelled nor unfulfilled."""
-    return (model or Model(spark, root)).processed.select(
+    return (model or model_for(spark, root)).processed.select(
         "order_id", "order_source", "fulfillment_status", "total_order_amount_cents"
     )
 
 
 def order_lines_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Order lines of both systems with the price waterfall, for orders of the orders mart."""
-    return (model or Model(spark, root)).order_lines().drop("bundle_line_kind")
+    return (model or model_for(spark, root)).order_lines().drop("bundle_line_kind")
 
 
 def order_line_refunds_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Refunded line items of both systems, keyed to the original order."""
-    m = (model or Model(spark, root))
+    m = (model or model_for(spark, root))
     return marts.order_line_refunds(m.store_line_refunds, m.priced_refund_lines)
 
 
 def refunds_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Refund events of both systems under the original order id."""
-    m = (model or Model(spark, root))
+    m = (model or model_for(spark, root))
     return marts.refunds(m.store_refunds, legacy.refund_events(m.headers, m.settings))
 
 
 def order_discounts_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Distinct discount codes and legacy discount lines per surviving order."""
-    return (model or Model(spark, root)).order_discounts()
+    return (model or model_for(spark, root)).order_discounts()
 
 
 def bundle_variants_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Bundle variants matched between the storefront and the legacy catalog by SKU."""
-    return (model or Model(spark, root)).bundle_variants.drop("bundle_category_type")
+    return (model or model_for(spark, root)).bundle_variants.drop("bundle_category_type")
 
 
 def product_variants_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Legacy catalog products with their non-bundle storefront variants."""
-    return (model or Model(spark, root)).product_variants
+    return (model or model_for(spark, root)).product_variants
 
 
 def distributors_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Storefront customers linked to legacy accounts; storefront sponsor and status win."""
-    return (model or Model(spark, root)).distributors()
+    return (model or model_for(spark, root)).distributors()
 
 
 def promotions_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """One row per discount code with its price rule terms."""
-    m = (model or Model(spark, root))
+    m = (model or model_for(spark, root))
     return marts.promotions(m.src.price_rules, m.settings)
 
 
 def host_credits_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Host-credit redemptions of both systems, distinct."""
-    m = (model or Model(spark, root))
+    m = (model or model_for(spark, root))
     return marts.host_credits(m.order_discounts(), m.legacy_host_credits, m.settings)
 
 
 def bundle_purchases_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Bundle purchases rebuilt from order lines in four branches."""
-    return (model or Model(spark, root)).bundle_purchases()
+    return (model or model_for(spark, root)).bundle_purchases()
 
 
 # ---------------------------------------------------------------------------- retired marts
@@ -581,46 +597,46 @@ def bundle_purchases_mart(spark: SparkSession, root: str, model: Model | None =
 
 def retired_orders_mart(spark: SparkSession, root: str) -> DataFrame:
     """The orders mart keeping storefront test orders, with the test flag."""
-    return Model(spark, root).retired_orders.select(
+    return model_for(spark, root).retired_orders.select(
         "order_id", "order_source", "financial_status", "total_order_amount_cents", "test"
     )
 
 
 def retired_paid_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders of the retired orders mart whose financial status is paid."""
-    return marts.paid(Model(spark, root).retired_orders).select(
+    return marts.paid(model_for(spark, root).retired_orders).select(
         "order_id", "order_source", "total_order_amount_cents"
     )
 
 
 def retired_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Order lines restricted to the retired orders mart, without buyer status."""
-    return Model(spark, root).order_lines(retired=True).drop("bundle_line_kind")
+    return model_for(spark, root).order_lines(retired=True).drop("bundle_line_kind")
 
 
 def retired_order_discounts(spark: SparkSession, root: str) -> DataFrame:
     """Discounts per order of the retired orders mart, test orders included."""
-    return Model(spark, root).order_discounts(retired=True)
+    return model_for(spark, root).order_discounts(retired=True)
 
 
 def retired_distributors(spark: SparkSession, root: str) -> DataFrame:
     """The distributors mart without phone."""
-    return Model(spark, root).distributors(retired=True)
+    return model_for(spark, root).distributors(retired=True)
 
 
 def retired_bundle_purchases(spark: SparkSession, root: str) -> DataFrame:
     """Bundle purchases over the retired order lines and orders."""
-    return Model(spark, root).bundle_purchases(retired=True)
+    return model_for(spark, root).bundle_purchases(retired=True)
 
 
 def retired_bundle_variants(spark: SparkSession, root: str) -> DataFrame:
     """The retired bundle variants table: as the current one, without a category type."""
-    return Model(spark, root).bundle_variants.drop("bundle_category_type")
+    return model_for(spark, root).bundle_variants.drop("bundle_category_type")
 
 
 def retired_product_variants(spark: SparkSession, root: str) -> DataFrame:
     """The retired product variants table (same rows as the current one)."""
-    return Model(spark, root).product_variants
+    return model_for(spark, root).product_variants
 
 
 def retired_order_line_refunds(spark: SparkSession, root: str) -> DataFrame:
@@ -640,18 +656,18 @@ def retired_promotions(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_value_credits(spark: SparkSession, root: str) -> DataFrame:
     """Gift-card payments and legacy host credits, duplicates kept, origin exposed."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     return marts.stored_value_credits(m.gift_cards, m.legacy_host_credits)
 
 
 def bundle_allocation_balance(spark: SparkSession, root: str) -> DataFrame:
     """Whether legacy kit allocations add back up to the kit price, per order, kit SKU and promo."""
-    return legacy.allocation_balance(Model(spark, root).kit_allocation)
+    return legacy.allocation_balance(model_for(spark, root).kit_allocation)
 
 
 def bundle_component_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Which products legacy kits are built from, with their allocated revenue."""
-    return legacy.component_popularity(Model(spark, root).kit_allocation)
+    return legacy.component_popularity(model_for(spark, root).kit_allocation)
 
 
 # ---------------------------------------------------------------------------- reports
@@ -660,12 +676,12 @@ def bundle_component_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_revenue_by_system(spark: SparkSession, root: str) -> DataFrame:
     """Invoice, refunds and net revenue per month for each order system."""
-    return analytics.revenue_by_system(Model(spark, root).orders)
+    return analytics.revenue_by_system(model_for(spark, root).orders)
 
 
 def distributor_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Qualifying volume per legacy account and month, from both systems."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     return analytics.distributor_volume(m.netted, m.orders, m.distributors(), m.settings)
 
 
@@ -680,101 +696,101 @@ def _product_sales(m: Model) -> DataFrame:
 
 def product_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Units and line revenue per SKU and month across both systems."""
-    return _product_sales(Model(spark, root))
+    return _product_sales(model_for(spark, root))
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The twenty SKUs with the highest line revenue over the whole history."""
-    return analytics.top_products(_product_sales(Model(spark, root)), 20)
+    return analytics.top_products(_product_sales(model_for(spark, root)), 20)
 
 
 def category_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Line revenue per catalog category and sub-category per month."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     return analytics.category_sales(_product_sales(m), m.items)
 
 
 def refund_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Share of sold storefront units that were refunded, per SKU."""
-    src = Sources(spark, root)
+    src = model_for(spark, root).src
     return analytics.refund_rate(src.store_orders, src.store_order_lines)
 
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     """Orders, first and last order time and net spend per storefront customer."""
-    return analytics.lifetime_value(Model(spark, root).orders)
+    return analytics.lifetime_value(model_for(spark, root).orders)
 
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Active customers per first-order cohort month and months since."""
-    return analytics.cohort_retention(Model(spark, root).orders)
+    return analytics.cohort_retention(model_for(spark, root).orders)
 
 
 def subscription_retention(spark: SparkSession, root: str) -> DataFrame:
     """First-time subscribers and how many renew, per month of their first subscription order."""
-    return analytics.subscription_retention(Model(spark, root).orders)
+    return analytics.subscription_retention(model_for(spark, root).orders)
 
 
 def discount_code_usage(spark: SparkSession, root: str) -> DataFrame:
     """Observed uses of each discount code against the usage recorded on its price rule."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     return analytics.discount_code_usage(m.src.store_orders, m.orders, m.src.price_rules)
 
 
 def host_credit_totals_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Host-credit redemptions per month and system with their total value."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     credits = marts.host_credits(m.order_discounts(), m.legacy_host_credits, m.settings)
     return analytics.host_credit_totals(credits, m.orders)
 
 
 def pop_up_reward_redemptions(spark: SparkSession, root: str) -> DataFrame:
     """Pop-up reward orders per month in both systems, with their net value."""
-    return analytics.pop_up_redemptions(Model(spark, root).orders)
+    return analytics.pop_up_redemptions(model_for(spark, root).orders)
 
 
 def sales_tax_by_state_month(spark: SparkSession, root: str) -> DataFrame:
     """Sales and shipping tax per ship-to state and month, both systems."""
-    return analytics.sales_tax_by_state(Model(spark, root).orders)
+    return analytics.sales_tax_by_state(model_for(spark, root).orders)
 
 
 def buyer_status_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Orders and net revenue per buyer status at purchase and month."""
-    return analytics.buyer_status_mix(Model(spark, root).orders)
+    return analytics.buyer_status_mix(model_for(spark, root).orders)
 
 
 def shipping_net_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Storefront shipping charged, refunded and net per month."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     return analytics.shipping_net(m.orders, m.store_totals)
 
 
 def sku_copurchase_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of SKUs bought together in at least 0.1% of multi-SKU storefront baskets."""
-    src = Sources(spark, root)
+    src = model_for(spark, root).src
     return analytics.copurchase_pairs(src.store_orders, src.store_order_lines)
 
 
 def mirrored_order_audit(spark: SparkSession, root: str) -> DataFrame:
     """Storefront orders naming a legacy order, and whether that legacy sale exists."""
-    src = Sources(spark, root)
+    src = model_for(spark, root).src
     return audits.mirrored_order_audit(src.store_orders, src.ordermaster)
 
 
 def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Storefront orders whose captured payments differ from the total rebuilt from children."""
-    return audits.order_total_reconciliation(Model(spark, root).store_totals)
+    return audits.order_total_reconciliation(model_for(spark, root).store_totals)
 
 
 def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
     """Surviving orders without any order line."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     return audits.orders_without_lines(m.orders, m.src.store_order_lines, m.src.orderlines)
 
 
 def unmatched_sku_lines(spark: SparkSession, root: str) -> DataFrame:
     """Order lines whose SKU no catalog knows, per system and SKU."""
-    src = Sources(spark, root)
+    src = model_for(spark, root).src
     return audits.unmatched_sku_lines(
         src.orderlines, src.store_order_lines, src.catalog_skus, src.store_products
     )
@@ -782,69 +798,69 @@ def unmatched_sku_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_transaction_report(spark: SparkSession, root: str) -> DataFrame:
     """Payment transactions delivered more than once."""
-    return audits.duplicate_transactions(Sources(spark, root).store_transactions)
+    return audits.duplicate_transactions(model_for(spark, root).src.store_transactions)
 
 
 def cross_system_customer_match(spark: SparkSession, root: str) -> DataFrame:
     """Legacy accounts matched to storefront customers by normalized email."""
-    src = Sources(spark, root)
+    src = model_for(spark, root).src
     return audits.cross_system_customer_match(src.distributors, src.store_customers)
 
 
 def bonus_period_restatement(spark: SparkSession, root: str) -> DataFrame:
     """Refunds landing in a later business month than their sale."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     r = marts.refunds(m.store_refunds, legacy.refund_events(m.headers, m.settings))
     return audits.bonus_period_restatement(r, m.headers, m.src.store_orders, m.settings)
 
 
 def over_refunded_orders(spark: SparkSession, root: str) -> DataFrame:
     """Surviving orders whose refunds exceed their invoice."""
-    return audits.over_refunded(Model(spark, root).orders)
+    return audits.over_refunded(model_for(spark, root).orders)
 
 
 def party_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     """Sales per home party named in storefront note attributes."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     return audits.party_sales(m.orders, m.settings)
 
 
 def sponsor_attribution_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Sponsor named at checkout against the buyer's recorded sponsor."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     return audits.sponsor_attribution_mismatch(m.orders, m.distributors(), m.settings)
 
 
 def marketing_audience_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Consenting live storefront customers per state, and how many have an email."""
-    return audits.marketing_audience(Model(spark, root).customers)
+    return audits.marketing_audience(model_for(spark, root).customers)
 
 
 def sponsor_tree_depth(spark: SparkSession, root: str) -> DataFrame:
     """Depth and root of each legacy account in the sponsor tree, flagging sponsor cycles."""
-    return sponsors.tree_depth(spark, Sources(spark, root).distributors)
+    return sponsors.tree_depth(spark, model_for(spark, root).src.distributors)
 
 
 def sponsor_downline_volume(spark: SparkSession, root: str) -> DataFrame:
     """Group volume of each legacy account over its whole sponsor downline."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     volume = analytics.distributor_volume(m.netted, m.orders, m.distributors(), m.settings)
     return sponsors.downline_volume(spark, m.src.distributors, volume)
 
 
 def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct storefront buyers per month, cheap enough for dashboards."""
-    return analytics.approx_buyers_by_month(Sources(spark, root).store_orders)
+    return analytics.approx_buyers_by_month(model_for(spark, root).src.store_orders)
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of net order value per order system."""
-    return analytics.approx_value_quantiles(Model(spark, root).orders)
+    return analytics.approx_value_quantiles(model_for(spark, root).orders)
 
 
 def heavy_hitter_skus(spark: SparkSession, root: str) -> DataFrame:
     """SKUs on at least 1% of storefront order lines, found in one pass with bounded memory."""
-    lines = Sources(spark, root).store_order_lines.select("sku")
+    lines = model_for(spark, root).src.store_order_lines.select("sku")
     return sketches.heavy_hitters(lines, "sku", share=0.01, k=2000)
 
 
@@ -853,20 +869,20 @@ def heavy_hitter_skus(spark: SparkSession, root: str) -> DataFrame:
 
 def refund_likelihood_model(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each published storefront order is refunded, learned from past refunds."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     feats = models.refund_features(m.orders, m.store_totals, m.store_priced_lines)
     return models.refund_likelihood(feats)
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Storefront customers scored by recency, frequency and spend, with a segment name."""
-    m = Model(spark, root)
+    m = model_for(spark, root)
     return models.customer_segments(m.orders, m.customers)
 
 
 def monthly_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Net revenue forecast for the next three months per order system."""
-    return models.sales_forecast(Model(spark, root).orders, 3)
+    return models.sales_forecast(model_for(spark, root).orders, 3)
 
 
 # ---------------------------------------------------------------------------- whole refresh
@@ -901,8 +917,14 @@ def raw_source_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_locations(spark: SparkSession, root: str, name: str) -> stream_queries.Locations:
-    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    tables = f"{_warehouse(spark)}/streams/{digest}"
+    """Folders of one streaming job: tables under the warehouse, offsets under the checkpoints.
+
+    The checkpoint folder is named after both the input root and the target folder, so a
+    target and the offsets that produced it always belong together: rerunning against the
+    same target continues from its checkpoint, and a new target starts from the beginning.
+    """
+    tables = f"{_warehouse(spark)}/streams/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
+    digest = hashlib.sha1(f"{root.rstrip('/')}|{tables}".encode()).hexdigest()[:16]
     checkpoints = f"{checkpoint_dir(spark)}/ledgerloom-streams/{digest}"
     return stream_queries.Locations(tables, checkpoints, name)
 

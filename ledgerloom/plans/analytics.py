@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import CENTS, cents, sum_cents, trimmed_long, utc_month
+from ..functions.columns import CENTS, sum_cents, utc_month
 from ..operators.rows import live_rows, not_true
 from ..settings import DEFAULT, Settings
 from .marts import LEGACY, STOREFRONT
@@ -272,7 +272,7 @@ def sales_tax_by_state(orders: DataFrame) -> DataFrame:
     ).otherwise(F.col("sales_tax_amount_cents"))
     return o.groupBy(
         "order_source", F.when(st != "", st).alias("state"), F.col("order_month").alias("month")
-    ).agg(F.count(F.lit(1)).alias("orders"), sum_cents(tax).alias("tax_cents"))
+    ).agg(F.count(F.lit(1)).alias("orders"), F.sum(tax).cast(CENTS).alias("tax_cents"))
 
 
 def buyer_status_mix(orders: DataFrame) -> DataFrame:

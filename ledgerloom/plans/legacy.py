@@ -11,16 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import (
-    CENTS,
-    cents,
-    date_at_hhmmsscc,
-    round_ratio,
-    sum_cents,
-    yyyymm_to_date,
-    zero,
-)
+from ..functions.columns import CENTS, cents, round_ratio, sum_cents, zero
 from ..operators.rows import live_rows
+from ..operators.transforms import assemble_times, classify_orders, normalize_money
 from ..settings import DEFAULT, Settings
 from .catalog import sku_index
 
@@ -33,9 +26,22 @@ def order_headers(ordermaster: DataFrame) -> DataFrame:
     ``bonus_period`` is the first day of the ``YYYYMM`` month; ``entered_at`` and ``posted_at``
     join a date with an ``HHMMSScc`` time. Invalid parts give NULL rather than failing the job.
     """
-    h = live_rows(ordermaster)
-    period = F.col("bonus_period")
-    valid_period = (period % 100).between(1, 12)
+    h = normalize_money(
+        live_rows(ordermaster),
+        {
+            "price_1": "retail_amount_cents",
+            "price_2": "pv_qualifying_amount_cents",
+            "discount_amount": "discount_amount_cents",
+            "sales_tax": "sales_tax_cents",
+            "freight_amount": "freight_amount_cents",
+            "total_invoice": "total_invoice_cents",
+        },
+    )
+    h = assemble_times(
+        h,
+        {"entered_at": ("entry_date", "entry_time"), "posted_at": ("post_date", "post_time")},
+        period=("bonus_period", "bonus_period"),
+    )
     return h.select(
         "order_number",
         "original_order",
@@ -43,15 +49,15 @@ def order_headers(ordermaster: DataFrame) -> DataFrame:
         "order_status",
         "distributor_id",
         "distributor_status",
-        F.when(valid_period, yyyymm_to_date(period)).alias("bonus_period"),
-        _timestamp(F.col("entry_date"), F.col("entry_time")).alias("entered_at"),
-        _timestamp(F.col("post_date"), F.col("post_time")).alias("posted_at"),
-        cents("price_1").alias("retail_amount_cents"),
-        cents("price_2").alias("pv_qualifying_amount_cents"),
-        cents("discount_amount").alias("discount_amount_cents"),
-        cents("sales_tax").alias("sales_tax_cents"),
-        cents("freight_amount").alias("freight_amount_cents"),
-        cents("total_invoice").alias("total_invoice_cents"),
+        "bonus_period",
+        "entered_at",
+        "posted_at",
+        "retail_amount_cents",
+        "pv_qualifying_amount_cents",
+        "discount_amount_cents",
+        "sales_tax_cents",
+        "freight_amount_cents",
+        "total_invoice_cents",
         "currency_code",
         "country_code",
         "email_address",
@@ -60,13 +66,6 @@ def order_headers(ordermaster: DataFrame) -> DataFrame:
     )
 
 
-def _timestamp(date: F.Column, hhmmsscc: F.Column) -> F.Column:
-    t = F.lpad(hhmmsscc.cast("string"), 8, "0")
-    hh, mi, ss = (F.substring(t, i, 2).cast("int") for i in (1, 3, 5))
-    valid = (hh < 24) & (mi < 60) & (ss < 60) & (F.length(t) == 8)
-    return F.when(valid, date_at_hhmmsscc(date, hhmmsscc))
-
-
 def sales(headers: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return headers.where(F.col("order_source") != settings.refund_source)
 
@@ -165,38 +164,26 @@ def netted_orders(headers: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     s = sales(headers, settings).join(totals, "order_number", "left")
     refunded = F.col("refund_count").isNotNull()
     refund_invoice = zero("refund_invoice_cents")
-    total = (F.col("total_invoice_cents") - refund_invoice).cast(CENTS)
-    source = F.when(refunded, F.lit(settings.refund_source)).otherwise(F.col("order_source"))
-    tag = F.lit(None).cast("string")
-    for code, name in settings.legacy_tag_map:
-        tag = F.when(F.col("order_source_final") == code, F.lit(name)).otherwise(tag)
-    final_source = F.col("order_source_final")
     s = s.withColumns(
         {
             "refund_invoice_cents": refund_invoice,
-            "total_order_amount_cents": total,
-            "order_source_final": source,
+            "total_order_amount_cents": (F.col("total_invoice_cents") - refund_invoice).cast(CENTS),
+            "sale_order_source": F.col("order_source"),
+            "order_source": F.when(refunded, F.lit(settings.refund_source)).otherwise(F.col("order_source")),
             "refund_pv_cents": zero("refund_pv_cents"),
         }
     )
-    return s.withColumns(
-        {
-            "financial_status": F.when(refunded & (F.col("total_order_amount_cents") == 0), "refunded")
-            .when(refunded & (F.col("total_order_amount_cents") > 0), "partially_refunded")
-            .otherwise("paid"),
-            "fulfillment_status": F.when(
-                F.col("order_status") == settings.unfulfilled_status, "unfulfilled"
-            ).when(F.col("order_status") == settings.cancelled_status, "cancelled"),
-            "order_tags": F.when(tag.isNotNull(), F.array(tag)).otherwise(
-                F.array().cast("array<string>")
-            ),
-            "redeemed_pop_up_reward": F.coalesce(
-                final_source == settings.pop_up_source, F.lit(False)
-            ),
-            "sale_order_source": F.col("order_source"),
-            "order_source": final_source,
-        }
-    ).drop("order_source_final")
+    return classify_orders(
+        s,
+        source="order_source",
+        status="order_status",
+        refunded=refunded,
+        total="total_order_amount_cents",
+        tag_map=settings.legacy_tag_map,
+        unfulfilled=settings.unfulfilled_status,
+        cancelled=settings.cancelled_status,
+        pop_up=settings.pop_up_source,
+    )
 
 
 def net_revenue_by_month(netted: DataFrame) -> DataFrame:

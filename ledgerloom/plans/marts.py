@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from ..functions.columns import CENTS, cents, trimmed_long, wall_clock
-from ..operators.rows import drop_mirrored, live_rows, not_true, union_sources
+from ..operators.rows import drop_mirrored, not_true, union_sources
 from ..operators.precedence import merge_by_precedence
 from ..settings import DEFAULT, Settings
 from . import storefront as sf

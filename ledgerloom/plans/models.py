@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import CENTS, utc_month
+from ..functions.columns import CENTS
 from .marts import STOREFRONT
 
 REFUND_FEATURES = [
@@ -95,7 +95,7 @@ def refund_likelihood(features: DataFrame) -> DataFrame:
     assembler = VectorAssembler(inputCols=REFUND_FEATURES, outputCol="features", handleInvalid="keep")
     data = assembler.transform(features)
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=0.0, maxIter=100, tol=1e-9,
+        featuresCol="features", labelCol="label", regParam=0.0, maxIter=40, tol=1e-7,
         standardization=True,
     )
     model = lr.fit(data)

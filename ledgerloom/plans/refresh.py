@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.sinks import path_exists, write_mart
+from ..sources.sinks import path_exists, remove_own_folder, write_mart
 
 SUBJECT = "marts"
 
@@ -79,4 +79,6 @@ def refresh_marts(
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
+    # The staged intermediates were written by this run and no mart reads them any more.
+    remove_own_folder(spark, stage)
     return out

@@ -21,15 +21,20 @@ from ..functions.columns import (
     cents,
     kv_lookup,
     note_reference,
-    round_ratio,
     split_tokens,
     sum_cents,
     trimmed_long,
-    wall_clock,
-    local_month,
     zero,
 )
 from ..operators.rows import live_rows, not_true
+from ..operators.transforms import (
+    allocate_pro_rata,
+    extract_prefixed_tags,
+    localize_times,
+    map_tags,
+    pivot_nested_attributes,
+    rollup_children,
+)
 from ..settings import DEFAULT, Settings
 
 NAME_VALUE = ArrayType(
@@ -82,12 +87,6 @@ def order_totals(
     Test orders are kept; the marts remove them.
     """
     o = live_rows(orders)
-    line_sums = lines.groupBy("order_id").agg(
-        sum_cents((F.col("price") * F.col("quantity") - F.col("total_discount")) * 100).alias(
-            "subtotal"
-        ),
-        sum_cents(_array_sum(F.col("tax_lines"), lambda x: x) * 100).alias("sales_tax"),
-    )
     pay = payment_totals(txn)
     refund_items = F.flatten(
         F.transform(F.coalesce(F.col("refunds"), F.array()), lambda r: r["refund_line_items"])
@@ -138,7 +137,15 @@ def order_totals(
         "shipping_address_province_code",
         *attribute_columns(settings),
     )
-    j = nested.join(pay, "order_id", "left").join(line_sums, "order_id", "left")
+    j = rollup_children(
+        nested.join(pay, "order_id", "left"),
+        lines,
+        "order_id",
+        {
+            "subtotal": (F.col("price") * F.col("quantity") - F.col("total_discount")) * 100,
+            "sales_tax": _array_sum(F.col("tax_lines"), lambda x: x) * 100,
+        },
+    )
     return j.select(
         "order_id",
         zero("invoice").alias("order_invoice_amount_cents"),
@@ -189,14 +196,9 @@ def attribute_columns(settings: Settings = DEFAULT) -> list[Column]:
 
 @lru_cache(maxsize=8)
 def _attribute_columns(settings: Settings) -> tuple[Column, ...]:
-    tag_map = F.create_map(*[F.lit(x) for pair in settings.order_tag_map for x in pair])
     status_map = F.create_map(*[F.lit(x) for pair in settings.buyer_status_map for x in pair])
     tags = F.filter(F.coalesce(F.col("tags"), F.array().cast("array<string>")), lambda t: t.isNotNull())
-    mapped = F.array_sort(
-        F.array_distinct(
-            F.filter(F.transform(tags, lambda t: F.try_element_at(tag_map, t)), lambda t: t.isNotNull())
-        )
-    )
+    mapped = map_tags(tags, settings.order_tag_map)
     statuses = F.filter(
         F.transform(
             F.filter(F.col("metafields"), lambda m: m["value"].isNotNull()),
@@ -282,14 +284,19 @@ def refund_events(txn: DataFrame, orders: DataFrame, settings: Settings = DEFAUL
     r = r.groupBy("order_id", "refund_id").agg(
         F.max("note").alias("note"), F.max("restock").alias("restock")
     )
-    j = t.join(r, ["order_id", "refund_id"], "left")
+    j = localize_times(
+        t.join(r, ["order_id", "refund_id"], "left"),
+        {"created_at": "refunded_at"},
+        settings.business_zone,
+        month="bonus_period",
+    )
     return j.select(
         F.col("id").alias("transaction_id"),
         "order_id",
         "refund_id",
         cents("amount").alias("refund_amount_cents"),
-        wall_clock("created_at", settings.business_zone).alias("refunded_at"),
-        local_month("created_at", settings.business_zone).alias("bonus_period"),
+        "refunded_at",
+        "bonus_period",
         "note",
         "restock",
     )
@@ -328,24 +335,21 @@ def line_refunds(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def customers(cust: DataFrame) -> DataFrame:
     """Live storefront customers with legacy ids, site handles, default address and consent."""
-    c = live_rows(cust)
-    tags = F.coalesce(F.col("tags"), F.array().cast("array<string>"))
-
-    def handle(prefix: str) -> Column:
-        caps = F.transform(
-            tags, lambda t: F.nullif(F.regexp_extract(t, rf'(?i){prefix}:\s*([^"]*)', 1), F.lit(""))
-        )
-        return F.array_max(caps)
-
+    c = pivot_nested_attributes(
+        live_rows(cust),
+        "metafields",
+        {"brand_ambassador_id": "LegacyID", "sponsor_id": "MentorID", "distributor_status": "distributor_status"},
+    )
+    c = extract_prefixed_tags(c, "tags", {"site": "site", "partner_site": "partner_site"})
     default = F.get(F.filter(F.col("addresses"), lambda a: a["is_default"] == F.lit(True)), 0)
     return c.select(
         F.col("id").alias("customer_id"),
         "email",
-        kv_lookup("metafields", "LegacyID").alias("brand_ambassador_id"),
-        kv_lookup("metafields", "MentorID").alias("sponsor_id"),
-        kv_lookup("metafields", "distributor_status").alias("distributor_status"),
-        handle("site").alias("site"),
-        handle("partner_site").alias("partner_site"),
+        "brand_ambassador_id",
+        "sponsor_id",
+        "distributor_status",
+        "site",
+        "partner_site",
         default["city"].alias("city"),
         default["province_code"].alias("state"),
         F.lower("email_marketing_consent_state").alias("email_marketing_consent_state"),
@@ -357,15 +361,19 @@ def customers(cust: DataFrame) -> DataFrame:
 
 def products(prod: DataFrame) -> DataFrame:
     """Live storefront products with their legacy catalog id and sub-category."""
-    p = live_rows(prod)
+    p = pivot_nested_attributes(
+        live_rows(prod),
+        "metafields",
+        {"catalog_product_id": "catalog_id", "sub_category_name": "product_sub_category"},
+    )
     return p.select(
         F.col("id").alias("product_id"),
         F.col("title").alias("product_title"),
         "product_type",
         "status",
         "created_at",
-        kv_lookup("metafields", "catalog_id").alias("catalog_product_id"),
-        kv_lookup("metafields", "product_sub_category").alias("sub_category_name"),
+        "catalog_product_id",
+        "sub_category_name",
         "tags",
         "variants",
     )
@@ -476,23 +484,16 @@ def priced_lines(
         )
         .withColumn("price_cents", cents("price"))
     )
-    members = m.where("is_member")
-    totals = members.groupBy("order_id", "box_key").agg(
-        F.sum("price_cents").cast(CENTS).alias("member_price_total")
-    )
-    members = members.join(totals, ["order_id", "box_key"], "inner")
-    # price_cents holds whole cents; box values are whole dollars.
-    sub = round_ratio(
-        F.col("price_cents") * F.col("box_subtotal") * 100, F.col("member_price_total")
-    )
-    pre = round_ratio(
-        F.col("price_cents") * F.col("box_pre_tax") * 100, F.col("member_price_total")
-    )
-    members = (
-        members.withColumn("subtotal_cents", F.coalesce(sub, F.lit(0).cast(CENTS)))
-        .withColumn("pre_tax_cents", F.coalesce(pre, F.lit(0).cast(CENTS)))
-        .withColumn("bundle_discount_cents", (F.col("price_cents") - F.col("subtotal_cents")).cast(CENTS))
-    )
+    # A member's share of its boxes is its price over the prices of the members of the same
+    # boxes; box values are whole dollars and shares exact to the hundredth of a cent.
+    members = allocate_pro_rata(
+        m.where("is_member").withColumns(
+            {"_sub_total": F.col("box_subtotal") * 100, "_pre_total": F.col("box_pre_tax") * 100}
+        ),
+        ["order_id", "box_key"],
+        "price_cents",
+        {"subtotal_cents": "_sub_total", "pre_tax_cents": "_pre_total"},
+    ).withColumn("bundle_discount_cents", (F.col("price_cents") - F.col("subtotal_cents")).cast(CENTS))
     ordinary = m.where(~F.col("is_member"))
     disc = _array_sum(F.array_distinct("discount_allocations"), lambda a: a["amount"]) * 100
     ordinary = (

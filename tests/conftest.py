@@ -43,9 +43,8 @@ def spark():
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    # Tests set their own checkpoint folder only when the session names none.
+    # Tests name their own checkpoint folder only when the environment names none.
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
         s.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield s
     s.stop()
