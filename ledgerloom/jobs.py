@@ -57,24 +57,30 @@ class Model:
         return self._get("netted", lambda: legacy.netted_orders(self.headers, self.settings))
 
     @property
-    def raw_lines(self) -> DataFrame:
+    def catalog_lines(self) -> DataFrame:
         return self._get(
-            "raw_lines",
-            lambda: legacy.raw_lines(
-                self.src.orderlines, self.headers, self.src.catalog_skus, self.items, self.settings
+            "catalog_lines",
+            lambda: legacy.catalog_lines(
+                self.src.orderlines, self.src.catalog_skus, self.items, self.settings
             ),
         )
 
+    @property
+    def raw_lines(self) -> DataFrame:
+        return self._get(
+            "raw_lines", lambda: legacy.raw_lines(self.catalog_lines, self.headers, self.settings)
+        )
+
     @property
     def sale_lines(self) -> DataFrame:
         return self._get(
-            "sale_lines", lambda: legacy.sale_lines(self.raw_lines, self.headers, self.settings)
+            "sale_lines", lambda: legacy.sale_lines(self.catalog_lines, self.headers, self.settings)
         )
 
     @property
     def refund_lines(self) -> DataFrame:
         return self._get(
-            "refund_lines", lambda: legacy.refund_lines(self.raw_lines, self.headers, self.settings)
+            "refund_lines", lambda: legacy.refund_lines(self.catalog_lines, self.headers, self.settings)
         )
 
     @property
@@ -216,14 +222,14 @@ class Model:
         o = self.retired_orders if retired else self.orders
         return self._get(
             f"order_discounts_{retired}",
-            lambda: marts.order_discounts(self.src.store_orders, self.raw_lines, o, self.settings),
+            lambda: marts.order_discounts(self.src.store_orders, self.catalog_lines, o, self.settings),
         )
 
     @property
     def legacy_host_credits(self) -> DataFrame:
         return self._get(
             "legacy_host_credits",
-            lambda: marts.legacy_host_credits(self.raw_lines, self.processed, self.settings),
+            lambda: marts.legacy_host_credits(self.catalog_lines, self.processed, self.settings),
         )
 
     @property

@@ -199,28 +199,17 @@ def net_revenue_by_month(netted: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------- lines
 
 
-def raw_lines(
-    orderlines: DataFrame,
-    headers: DataFrame,
-    skus: DataFrame,
-    items: DataFrame,
-    settings: Settings = DEFAULT,
+def catalog_lines(
+    orderlines: DataFrame, skus: DataFrame, items: DataFrame, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Live legacy lines in cents with the catalog name and, from recent headers, buyer status.
+    """Live legacy lines in cents with the catalog name, price and type of their SKU.
 
-    The catalog lookup is one row per SKU, so lines never fan out. Currency and buyer status
-    come from the header only when its bonus period is on or after the cutoff; the cutoff never
-    removes a line.
+    The catalog lookup is one row per SKU (a broadcast of a fixed-size table), so lines never
+    fan out and keep whatever partitioning they have.
     """
     idx = sku_index(skus, items)
-    recent = headers.where(F.col("bonus_period") >= F.lit(settings.line_status_cutoff)).select(
-        "order_number",
-        F.col("distributor_status").alias("_status"),
-        F.col("currency_code").alias("_currency"),
-    )
     ln = live_rows(orderlines)
     j = ln.join(idx, ln["item_code"] == idx["sku"], "left").drop("sku")
-    j = j.join(recent, "order_number", "left")
     return j.select(
         "id",
         "order_number",
@@ -232,8 +221,6 @@ def raw_lines(
         "quantity_returned",
         cents("price_1").alias("retail_amount_cents"),
         cents("sales_price").alias("sales_price_cents"),
-        F.col("_status").alias("distributor_status"),
-        F.col("_currency").alias("currency_code"),
         "flag_2",
         F.coalesce(F.col("promo_id"), F.lit(settings.default_promo)).alias("promo_key"),
         "promo_id",
@@ -243,6 +230,21 @@ def raw_lines(
     )
 
 
+def raw_lines(lines: DataFrame, headers: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Catalog lines with buyer status and currency from headers of the cutoff month onward.
+
+    Currency and buyer status come from the header only when its bonus period is on or after
+    the cutoff; the cutoff never removes a line. Only the published raw-lines table needs this
+    join, so the kit and pricing plans start from ``catalog_lines`` instead.
+    """
+    recent = headers.where(F.col("bonus_period") >= F.lit(settings.line_status_cutoff)).select(
+        "order_number",
+        F.col("distributor_status").alias("distributor_status"),
+        F.col("currency_code").alias("currency_code"),
+    )
+    return lines.join(recent, "order_number", "left")
+
+
 def _kit_lines(lines: DataFrame, settings: Settings) -> DataFrame:
     """Header and component flags of kit-related lines."""
     return lines.withColumn(

@@ -79,6 +79,7 @@ def orders(
         s = s.where(not_true("test"))
     store = s.select(
         "order_id",
+        "order_number",
         "financial_status",
         "fulfillment_status",
         "order_invoice_amount_cents",
@@ -104,6 +105,7 @@ def orders(
         legacy_netted, "order_number", references, "legacy_reference", null_aware=null_aware
     ).select(
         F.col("order_number").alias("order_id"),
+        "order_number",
         "financial_status",
         "fulfillment_status",
         F.col("total_invoice_cents").alias("order_invoice_amount_cents"),
@@ -261,6 +263,7 @@ def order_lines(
     o = orders_df.select(
         "order_source",
         "order_id",
+        "order_number",
         "created_at",
         "bonus_period",
         F.col("buyer_status"),

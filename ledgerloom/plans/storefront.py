@@ -135,6 +135,7 @@ def order_totals(
         "financial_status",
         "fulfillment_status",
         "shipping_address_province_code",
+        "order_number",
         *attribute_columns(settings),
     )
     j = rollup_children(
@@ -169,6 +170,7 @@ def order_totals(
         "financial_status",
         "fulfillment_status",
         "shipping_address_province_code",
+        "order_number",
         *ATTRIBUTE_NAMES,
     )
 

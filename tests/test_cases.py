@@ -38,7 +38,7 @@ def _kit_model(spark, headers, lines, products, bundles):
     ol = table(spark, "orderlines", lines)
     skus, items = _catalog(spark, products, bundles)
     h = legacy.order_headers(om)
-    raw = legacy.raw_lines(ol, h, skus, items)
+    raw = legacy.catalog_lines(ol, skus, items)
     sale = legacy.sale_lines(raw, h)
     alloc = legacy.allocate_kits(sale)
     priced = legacy.priced_sale_lines(sale, alloc)
