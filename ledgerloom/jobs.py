@@ -167,7 +167,9 @@ class Model:
             p = self.product_variants.groupBy(
                 "sku", F.col("storefront_variant_id").alias("variant_id")
             ).agg(F.max("catalog_id").alias("p_catalog_id"))
-            j = priced.join(b, ["sku", "variant_id"], "left").join(p, ["sku", "variant_id"], "left")
+            j = priced.join(catalog.dimension(b), ["sku", "variant_id"], "left").join(
+                catalog.dimension(p), ["sku", "variant_id"], "left"
+            )
             return j.withColumn("catalog_id", F.coalesce("p_catalog_id", "b_catalog_id")).withColumn(
                 "catalog_type",
                 F.when(F.col("p_catalog_id").isNotNull(), F.lit("Product")).when(

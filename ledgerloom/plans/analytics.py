@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import CENTS, sum_cents, utc_month
 from ..operators.rows import live_rows, not_true
 from ..settings import DEFAULT, Settings
+from .catalog import dimension
 from .marts import LEGACY, STOREFRONT
 
 
@@ -114,7 +115,7 @@ def category_sales(sales: DataFrame, items: DataFrame) -> DataFrame:
         .select("sku", F.col("c.category").alias("category"), F.col("c.sub_category").alias("sub_category"))
     )
     return (
-        sales.join(cats, "sku", "left")
+        sales.join(dimension(cats), "sku", "left")
         .groupBy("month", "category", "sub_category")
         .agg(
             F.sum("units").cast("long").alias("units"),
@@ -322,7 +323,9 @@ def copurchase_pairs(
     nb = sizes.where(F.col("n") >= 2).select(F.count(F.lit(1))).scalar()
     threshold = F.greatest(F.lit(float(min_orders)), nb * F.lit(min_support))
     frequent = multi.groupBy("sku").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= threshold)
-    fb = multi.join(frequent.select("sku"), "sku", "left_semi")
+    # At most (average basket size / min_support) SKUs can reach the threshold, so the set is
+    # bounded by the threshold itself and is broadcast to the baskets.
+    fb = multi.join(F.broadcast(frequent.select("sku")), "sku", "left_semi")
     a = fb.select("order_id", F.col("sku").alias("sku_a"))
     b = fb.select("order_id", F.col("sku").alias("sku_b"))
     pairs = (

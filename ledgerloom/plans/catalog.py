@@ -89,3 +89,13 @@ def sku_conflicts(skus: DataFrame, products: DataFrame, bundles: DataFrame) -> D
         )
         .where(F.col("rows") > 1)
     )
+
+
+def dimension(df: DataFrame) -> DataFrame:
+    """Mark a lookup derived only from the fixed-size catalog tables for broadcast.
+
+    The legacy catalog, the storefront products and the price rules do not grow with order
+    volume, so their lookups have a proven size bound. Broadcasting them keeps line tables
+    from being shuffled by SKU, where the best-selling SKU alone would fill one partition.
+    """
+    return F.broadcast(df)

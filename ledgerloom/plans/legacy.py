@@ -15,7 +15,7 @@ from ..functions.columns import CENTS, cents, round_ratio, sum_cents, zero
 from ..operators.rows import live_rows
 from ..operators.transforms import assemble_times, classify_orders, normalize_money
 from ..settings import DEFAULT, Settings
-from .catalog import sku_index
+from .catalog import dimension, sku_index
 
 # ---------------------------------------------------------------------------- headers
 
@@ -209,7 +209,7 @@ def catalog_lines(
     """
     idx = sku_index(skus, items)
     ln = live_rows(orderlines)
-    j = ln.join(idx, ln["item_code"] == idx["sku"], "left").drop("sku")
+    j = ln.join(dimension(idx), ln["item_code"] == idx["sku"], "left").drop("sku")
     return j.select(
         "id",
         "order_number",

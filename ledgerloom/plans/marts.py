@@ -24,6 +24,7 @@ from ..functions.columns import CENTS, cents, trimmed_long, wall_clock
 from ..operators.rows import drop_mirrored, not_true, union_sources
 from ..operators.precedence import merge_by_precedence
 from ..settings import DEFAULT, Settings
+from .catalog import dimension
 from . import storefront as sf
 
 STOREFRONT = "storefront"
@@ -483,7 +484,7 @@ def product_variants(
     """
     v = sf.variants(store_products)
     bskus = bundle_skus.where(F.col("sku").isNotNull()).select("sku").distinct()
-    plain = v.join(bskus, "sku", "left_anti").select(
+    plain = v.join(dimension(bskus), "sku", "left_anti").select(
         F.col("sku").alias("v_sku"),
         F.col("variant_id").alias("storefront_variant_id"),
         F.col("product_id").alias("storefront_product_id"),

@@ -36,6 +36,7 @@ from ..operators.transforms import (
     rollup_children,
 )
 from ..settings import DEFAULT, Settings
+from .catalog import dimension
 
 NAME_VALUE = ArrayType(
     StructType([StructField("name", StringType()), StructField("value", StringType())])
@@ -423,7 +424,7 @@ def priced_lines(
     lowest line ids) are split by that share, exactly to the hundredth of a cent.
     """
     boxes = box_skus(prod, settings).withColumn("_box", F.lit(True))
-    ln = lines.join(boxes, "sku", "left").withColumn("is_box", F.col("_box").isNotNull()).drop("_box")
+    ln = lines.join(dimension(boxes), "sku", "left").withColumn("is_box", F.col("_box").isNotNull()).drop("_box")
 
     apps = orders.select(F.col("id").alias("order_id"), F.explode("discount_applications").alias("a"))
     apps = apps.select(
@@ -469,8 +470,14 @@ def priced_lines(
             )
         ).alias("boxes")
     )
-    m = ln.where(~F.col("is_box")).join(
-        member_boxes.withColumnRenamed("line_id", "id"), "id", "left"
+    # Only lines with discount allocations can belong to a box; the others skip the lookup
+    # (and its shuffle by line id) and simply have no boxes.
+    items = ln.where(~F.col("is_box"))
+    allocated = F.coalesce(F.size("discount_allocations"), F.lit(0)) > 0
+    m = (
+        items.where(allocated)
+        .join(member_boxes.withColumnRenamed("line_id", "id"), "id", "left")
+        .unionByName(items.where(~allocated), allowMissingColumns=True)
     )
     first_two = F.slice(F.col("boxes"), 1, 2)
     m = (
