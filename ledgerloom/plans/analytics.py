@@ -53,20 +53,24 @@ def distributor_volume(
         F.col("storefront_customer_id").alias("customer_id"),
         F.col("brand_ambassador_id").alias("distributor_id"),
     ).where(F.col("distributor_id").isNotNull())
+    # Orders are reduced to one row per (customer, month) before meeting the customer links,
+    # so a customer with a very large share of the orders is a handful of rows in the join.
     st = (
         orders.where(F.col("order_source") == STOREFRONT)
-        .join(links, "customer_id", "inner")
-        .select(
-            "distributor_id",
-            utc_month("created_at").alias("month"),
-            F.col("pv_qualifying_amount_cents").alias("v"),
+        .groupBy("customer_id", utc_month("created_at").alias("month"))
+        .agg(
+            F.sum("pv_qualifying_amount_cents").alias("v"),
+            F.count(F.lit(1)).alias("n"),
         )
+        .join(links, "customer_id", "inner")
+        .select("distributor_id", "month", "v", "n")
     )
+    lg = lg.withColumn("n", F.lit(1).cast("long"))
     return (
         lg.unionByName(st)
         .where(F.col("distributor_id").isNotNull())
         .groupBy("distributor_id", "month")
-        .agg(sum_cents("v").alias("volume_cents"), F.count(F.lit(1)).alias("orders"))
+        .agg(sum_cents("v").alias("volume_cents"), F.sum("n").cast("long").alias("orders"))
     )
 
 
@@ -197,21 +201,24 @@ def subscription_retention(orders: DataFrame) -> DataFrame:
         .agg(F.min("created_at").alias("start"))
         .withColumn("start_month", utc_month("start"))
     )
-    rec = s.where(F.array_contains("order_tag_type", "Subscription_Recurring_Order")).select(
-        "customer_id", F.col("created_at").alias("at"), utc_month("created_at").alias("m")
+    # The latest recurring order per customer decides both flags: it is later than the start
+    # if any is, and its month is the furthest from the start month.
+    rec = (
+        s.where(F.array_contains("order_tag_type", "Subscription_Recurring_Order"))
+        .groupBy("customer_id")
+        .agg(F.max("created_at").alias("latest"))
     )
-    j = rec.join(first, "customer_id", "inner").where(F.col("at") > F.col("start"))
-    per_cust = j.groupBy("customer_id").agg(
-        F.lit(True).alias("any_"),
-        F.max(
-            ((F.year("m") - F.year("start_month")) * 12 + F.month("m") - F.month("start_month")) >= 3
-        ).alias("after3"),
+    j = first.join(rec, "customer_id", "left")
+    later = F.coalesce(F.col("latest") > F.col("start"), F.lit(False))
+    months = (
+        (F.year(utc_month("latest")) - F.year("start_month")) * 12
+        + F.month(utc_month("latest"))
+        - F.month("start_month")
     )
-    f = first.join(per_cust, "customer_id", "left")
-    return f.groupBy("start_month").agg(
+    return j.groupBy("start_month").agg(
         F.count(F.lit(1)).alias("subscribers"),
-        F.count(F.when(F.col("any_"), 1)).alias("renewed_any"),
-        F.count(F.when(F.col("after3"), 1)).alias("renewed_3"),
+        F.count(F.when(later, 1)).alias("renewed_any"),
+        F.count(F.when(later & (months >= 3), 1)).alias("renewed_3"),
     )
 
 
