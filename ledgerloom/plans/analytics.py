@@ -29,6 +29,7 @@ def with_order_month(orders: DataFrame) -> DataFrame:
 
 
 def revenue_by_system(orders: DataFrame) -> DataFrame:
+    """Orders, invoice, refunds and net revenue per order system and order month."""
     o = with_order_month(orders)
     return o.groupBy("order_source", "order_month").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -89,6 +90,7 @@ def published_lines(
 
 
 def product_sales(lines: DataFrame) -> DataFrame:
+    """Units, line count and line revenue per system, month and SKU (NULL SKU its own group)."""
     return lines.groupBy("order_source", "month", "sku").agg(
         F.sum("quantity").cast("long").alias("units"),
         F.count(F.lit(1)).alias("lines"),
@@ -112,6 +114,7 @@ def top_products(sales: DataFrame, n: int = 20) -> DataFrame:
 
 
 def category_sales(sales: DataFrame, items: DataFrame) -> DataFrame:
+    """Product sales per month and catalog category; the greatest (category, sub-category) of a SKU wins."""
     cats = (
         items.where(F.col("skuable_type") == "Product")
         .groupBy("sku")
@@ -130,6 +133,7 @@ def category_sales(sales: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def refund_rate(store_orders: DataFrame, store_lines: DataFrame) -> DataFrame:
+    """Units sold and refunded per SKU over live non-test storefront orders, and their ratio."""
     o = live_rows(store_orders).where(not_true("test"))
     keys = o.select(F.col("id").alias("order_id"))
     lines = store_lines.join(keys, "order_id", "left_semi").select(
@@ -154,10 +158,12 @@ def refund_rate(store_orders: DataFrame, store_lines: DataFrame) -> DataFrame:
 
 
 def storefront_orders_of(orders: DataFrame) -> DataFrame:
+    """The storefront rows of an orders table."""
     return orders.where(F.col("order_source") == STOREFRONT)
 
 
 def lifetime_value(orders: DataFrame) -> DataFrame:
+    """Orders, first and last order time and net spend per storefront customer."""
     s = storefront_orders_of(orders).where(F.col("customer_id").isNotNull())
     return s.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -194,6 +200,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 
 
 def subscription_retention(orders: DataFrame) -> DataFrame:
+    """First-time subscribers per start month and how many renew, at all and after three months."""
     s = storefront_orders_of(orders).where(F.col("customer_id").isNotNull())
     first = (
         s.where(F.array_contains("order_tag_type", "Subscription_First_Order"))
@@ -223,6 +230,7 @@ def subscription_retention(orders: DataFrame) -> DataFrame:
 
 
 def discount_code_usage(store_orders: DataFrame, orders: DataFrame, price_rules: DataFrame) -> DataFrame:
+    """Observed uses and amounts per discount code against the usage recorded on price rules."""
     keys = storefront_orders_of(orders).select("order_id")
     codes = (
         store_orders.select(F.col("id").alias("order_id"), F.explode("discount_codes").alias("d"))
@@ -252,6 +260,7 @@ def discount_code_usage(store_orders: DataFrame, orders: DataFrame, price_rules:
 
 
 def host_credit_totals(credits: DataFrame, orders: DataFrame) -> DataFrame:
+    """Host-credit rows, orders and value per system and order month."""
     o = with_order_month(orders).select("order_source", "order_id", F.col("order_month").alias("month"))
     return (
         credits.join(o, ["order_source", "order_id"], "inner")
@@ -265,6 +274,7 @@ def host_credit_totals(credits: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def pop_up_redemptions(orders: DataFrame) -> DataFrame:
+    """Pop-up reward orders and their net value per system and order month."""
     o = with_order_month(orders).where(F.col("redeemed_pop_up_reward") == F.lit(True))
     return o.groupBy("order_source", F.col("order_month").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"), sum_cents("total_order_amount_cents").alias("net_cents")
@@ -272,6 +282,7 @@ def pop_up_redemptions(orders: DataFrame) -> DataFrame:
 
 
 def sales_tax_by_state(orders: DataFrame) -> DataFrame:
+    """Orders and tax (sales plus storefront shipping tax) per system, ship-to state and month."""
     o = with_order_month(orders)
     st = F.upper(F.trim("ship_to_state"))
     tax = F.when(
@@ -284,6 +295,7 @@ def sales_tax_by_state(orders: DataFrame) -> DataFrame:
 
 
 def buyer_status_mix(orders: DataFrame) -> DataFrame:
+    """Orders and net revenue per order month and buyer status at purchase."""
     o = with_order_month(orders)
     return o.groupBy(F.col("order_month").alias("month"), F.col("buyer_status").alias("status")).agg(
         F.count(F.lit(1)).alias("orders"), sum_cents("total_order_amount_cents").alias("net_cents")
@@ -291,6 +303,7 @@ def buyer_status_mix(orders: DataFrame) -> DataFrame:
 
 
 def shipping_net(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Storefront shipping charged, refunded and net per UTC month."""
     s = storefront_orders_of(orders).select("order_id", utc_month("created_at").alias("month"))
     t = totals.select("order_id", "shipping_amount_cents", "shipping_refund_cents")
     return (

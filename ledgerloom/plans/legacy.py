@@ -67,10 +67,12 @@ def order_headers(ordermaster: DataFrame) -> DataFrame:
 
 
 def sales(headers: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Headers that are sales (every order source but the refund code)."""
     return headers.where(F.col("order_source") != settings.refund_source)
 
 
 def refunds(headers: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Headers that are refunds."""
     return headers.where(F.col("order_source") == settings.refund_source)
 
 
