@@ -8,6 +8,7 @@ the caller decides whether to write, show or count the result.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from .plans import storefront as sf
 from .session import checkpoint_dir
 from .settings import DEFAULT, Settings
 from .sources import Sources, validation
+from .sources.sinks import read_or_create_marker
 from .streaming import queries as stream_queries
 
 
@@ -927,13 +929,13 @@ def raw_source_validation(spark: SparkSession, root: str) -> DataFrame:
 def _stream_locations(spark: SparkSession, root: str, name: str) -> stream_queries.Locations:
     """Folders of one streaming job: tables under the warehouse, offsets under the checkpoints.
 
-    The checkpoint folder is named after both the input root and the target folder, so a
-    target and the offsets that produced it always belong together: rerunning against the
-    same target continues from its checkpoint, and a new target starts from the beginning.
+    Each target carries a generation marker beside its log and table; the checkpoint folder is
+    named after it. Rerunning against the same target continues from its checkpoint, and a
+    target that was removed starts again from the beginning with a new checkpoint.
     """
     tables = f"{_warehouse(spark)}/streams/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
-    digest = hashlib.sha1(f"{root.rstrip('/')}|{tables}".encode()).hexdigest()[:16]
-    checkpoints = f"{checkpoint_dir(spark)}/ledgerloom-streams/{digest}"
+    generation = read_or_create_marker(spark, f"{tables}/{name}/_generation", uuid.uuid4().hex)
+    checkpoints = f"{checkpoint_dir(spark)}/ledgerloom-streams/{generation}"
     return stream_queries.Locations(tables, checkpoints, name)
 
 

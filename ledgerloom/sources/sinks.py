@@ -52,3 +52,19 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def read_or_create_marker(spark: SparkSession, path: str, value: str) -> str:
+    """Text of the marker file at ``path``, writing ``value`` there first if it is absent."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        out = fs.create(p, False)
+        out.write(bytearray(value.encode()))
+        out.close()
+    stream = fs.open(p)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
+    text = reader.readLine()
+    reader.close()
+    return text.strip()
