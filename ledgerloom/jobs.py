@@ -248,7 +248,9 @@ class Model:
     def distributors(self, retired: bool = False) -> DataFrame:
         return self._get(
             f"distributors_{retired}",
-            lambda: marts.distributors(self.customers, self.src.distributors, retired=retired),
+            lambda: marts.distributors(
+                self.customers, legacy.distributor_accounts(self.src.distributors), retired=retired
+            ),
         )
 
     def bundle_purchases(self, retired: bool = False) -> DataFrame:

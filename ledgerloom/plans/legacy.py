@@ -504,3 +504,10 @@ def component_popularity(allocation: DataFrame) -> DataFrame:
             sum_cents("allocated_revenue_cents").alias("allocated_cents"),
         )
     )
+
+
+def distributor_accounts(distributors: DataFrame) -> DataFrame:
+    """Legacy distributor accounts as the system holds them (it keeps no delete flag)."""
+    return distributors.select(
+        "distributor_id", "sponsor_id", "distributor_name", "email_address", "distributor_status", "enroll_date"
+    )
