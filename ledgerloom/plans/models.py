@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import CENTS
+from ..functions.columns import CENTS, wall_clock
 from .marts import STOREFRONT
 
 REFUND_FEATURES = [
@@ -82,7 +82,7 @@ def refund_features(orders: DataFrame, totals: DataFrame, store_lines: DataFrame
         flag(F.col("buyer_status") == "A").alias("buyer_affiliate"),
         flag(F.col("buyer_status") == "D").alias("buyer_distributor"),
         F.coalesce("has_box", F.lit(0)).cast("double").alias("has_box"),
-        F.month("created_at").cast("double").alias("month_of_year"),
+        F.month(wall_clock("created_at", "UTC")).cast("double").alias("month_of_year"),
     )
 
 
@@ -120,7 +120,8 @@ def customer_segments(orders: DataFrame, customers: DataFrame, bins: int = 5) ->
     )
     latest = s.select(F.max("created_at")).scalar()
     per = per.withColumn(
-        "recency_days", F.datediff(F.to_date(latest), F.to_date("last_order_at")).cast("int")
+        "recency_days",
+        F.datediff(F.to_date(wall_clock(latest, "UTC")), F.to_date(wall_clock("last_order_at", "UTC"))).cast("int"),
     )
     known = customers.select("customer_id", "email", "distributor_status")
     per = per.join(known, "customer_id", "left")
