@@ -108,3 +108,16 @@ def test_plan_has_no_cartesian_product_or_python(spark, root, name):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("name", ["storefront_refunds", "customer_cohort_retention", "promotions_mart", "legacy_refunds"])
+def test_results_do_not_depend_on_session_time_zone(spark, root, name):
+    from oracle import compare, reference_sql
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = getattr(jobs, name)(spark, root)
+        assert compare(df, root, reference_sql(name)) == []
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
