@@ -103,11 +103,13 @@ BATCH_JOBS = [
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_plan_has_no_cartesian_product_or_python(spark, root, name):
+def test_plan_has_no_cartesian_product_python_or_global_window(spark, root, name):
     plan = getattr(jobs, name)(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "EvalPython" not in plan
+    # No window function runs over a single partition holding all rows.
+    assert not ("Window [" in plan and "Exchange SinglePartition" in plan)
 
 
 @pytest.mark.parametrize("name", ["storefront_refunds", "customer_cohort_retention", "promotions_mart", "legacy_refunds"])
