@@ -261,7 +261,7 @@ class Model:
         )
 
 
-_MODELS: dict[tuple[str, str], Model] = {}
+_MODELS: dict[tuple[str, ...], Model] = {}
 
 
 def model_for(spark: SparkSession, root: str) -> Model:
@@ -269,9 +269,15 @@ def model_for(spark: SparkSession, root: str) -> Model:
 
     Plans are immutable, so every job of one application over one root reuses the same
     intermediate DataFrames instead of rebuilding (and re-analysing) them; the data itself is
-    still read and computed by each job when it runs.
+    still read and computed by each job when it runs. Analysis fixes the session time zone
+    and ANSI mode inside a plan, so they are part of the key.
     """
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    key = (
+        spark.sparkContext.applicationId,
+        root.rstrip("/"),
+        spark.conf.get("spark.sql.session.timeZone"),
+        spark.conf.get("spark.sql.ansi.enabled"),
+    )
     if key not in _MODELS:
         _MODELS[key] = Model(spark, root)
     return _MODELS[key]
