@@ -123,3 +123,46 @@ def test_results_do_not_depend_on_session_time_zone(spark, root, name):
         assert compare(df, root, reference_sql(name)) == []
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _sku_shuffles_of_lines(node) -> list[str]:
+    """Hash exchanges keyed on a SKU column whose input scans a line table."""
+    found = []
+    if node.nodeName() == "Exchange":
+        text = node.simpleString(400)
+        below = node.toString()
+        keyed_by_sku = "hashpartitioning(item_code#" in text or "hashpartitioning(sku#" in text
+        if keyed_by_sku and ("orderlines.parquet" in below or "store_order_lines.parquet" in below):
+            found.append(text)
+    children = node.children().iterator()
+    while children.hasNext():
+        found += _sku_shuffles_of_lines(children.next())
+    return found
+
+
+def test_filters_and_column_pruning_reach_the_scans(spark, root):
+    plan = _plan(jobs.storefront_orders(spark, root))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    txn = next(s for s in scans if "store_transactions" in s)
+    assert "EqualTo(status,success)" in txn
+    assert "gateway" not in txn.split("ReadSchema:")[1] and "currency" not in txn.split("ReadSchema:")[1]
+    orders = next(s for s in scans if "store_orders" in s)
+    assert "deleted" in orders.split("PushedFilters:")[1]
+
+
+@pytest.mark.parametrize("name", ["legacy_bundle_allocation", "storefront_order_lines", "unmatched_sku_lines"])
+def test_lines_are_never_shuffled_by_sku(spark, root, name):
+    """Catalog lookups are broadcast by their fixed size, even with automatic broadcast off."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan_root = getattr(jobs, name)(spark, root)._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert not _sku_shuffles_of_lines(plan_root)
