@@ -888,7 +888,7 @@ def heavy_hitter_skus(spark: SparkSession, root: str) -> DataFrame:
 def refund_likelihood_model(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each published storefront order is refunded, learned from past refunds."""
     m = model_for(spark, root)
-    feats = models.refund_features(m.orders, m.store_totals, m.store_priced_lines)
+    feats = models.refund_features(m.orders, m.store_totals, m.src.store_order_lines)
     return models.refund_likelihood(feats)
 
 

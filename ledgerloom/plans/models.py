@@ -31,7 +31,7 @@ REFUND_FEATURES = [
     "buyer_consumer",
     "buyer_affiliate",
     "buyer_distributor",
-    "has_box",
+    "has_line_discount",
     "month_of_year",
 ]
 
@@ -39,8 +39,9 @@ REFUND_FEATURES = [
 def refund_features(orders: DataFrame, totals: DataFrame, store_lines: DataFrame) -> DataFrame:
     """Features of each storefront order known when it is placed, and its refund label.
 
-    Only values fixed at creation are used: line counts and amounts, discount codes, shipping
-    charged, buyer type, order tags and the calendar month. The label is whether the order has
+    Only values fixed at creation are used: line counts, units and line discounts (from the
+    raw lines), amounts, discount codes, shipping charged, buyer type, order tags and the
+    calendar month. The label is whether the order has
     a successful refund transaction.
     """
     s = orders.where(F.col("order_source") == STOREFRONT).select(
@@ -53,7 +54,9 @@ def refund_features(orders: DataFrame, totals: DataFrame, store_lines: DataFrame
     ln = store_lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
-        F.max(F.when(F.col("is_member"), 1).otherwise(0)).alias("has_box"),
+        F.max(
+            F.when(F.coalesce(F.size("discount_allocations"), F.lit(0)) > 0, 1).otherwise(0)
+        ).alias("has_line_discount"),
     )
     j = s.join(t, "order_id", "inner").join(ln, "order_id", "left")
 
@@ -81,7 +84,7 @@ def refund_features(orders: DataFrame, totals: DataFrame, store_lines: DataFrame
         flag(F.col("buyer_status") == "C").alias("buyer_consumer"),
         flag(F.col("buyer_status") == "A").alias("buyer_affiliate"),
         flag(F.col("buyer_status") == "D").alias("buyer_distributor"),
-        F.coalesce("has_box", F.lit(0)).cast("double").alias("has_box"),
+        F.coalesce("has_line_discount", F.lit(0)).cast("double").alias("has_line_discount"),
         F.month(wall_clock("created_at", "UTC")).cast("double").alias("month_of_year"),
     )
 
