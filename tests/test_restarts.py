@@ -114,3 +114,33 @@ def test_order_upsert_takes_latest_version_and_removes_deleted(spark, scratch_di
     r = second[1]
     assert r["updated_at"] == dt.datetime(2024, 3, 1)
     assert (r["subtotal_amount_cents"], r["order_invoice_amount_cents"]) == (money(2400), money(1900))
+
+
+def test_validation_rejects_a_file_with_another_schema(spark, small_root, scratch_dir):
+    from ledgerloom.sources import SchemaMismatch
+    from ledgerloom.sources.validation import validate_sources
+
+    import os
+    import shutil
+
+    root = f"{scratch_dir}/raw_bad"
+    os.makedirs(root)
+    for name in SCHEMAS:
+        if name != "distributors":
+            shutil.copy(f"{small_root}/{name}.parquet", f"{root}/{name}.parquet")
+    # A distributors table whose id column arrives as text.
+    spark.createDataFrame([("1", 2)], "distributor_id string, sponsor_id long").coalesce(1).write.parquet(
+        f"{root}/distributors.parquet"
+    )
+    with pytest.raises(SchemaMismatch):
+        validate_sources(spark, root, f"{scratch_dir}/quarantine")
+
+
+def test_validation_quarantines_orphans(spark, small_root, scratch_dir):
+    from ledgerloom.sources.validation import validate_sources
+
+    report, clean = validate_sources(spark, small_root, f"{scratch_dir}/quarantine")
+    rows = {(r["table_name"], r["check_name"]): (r["rows_read"], r["rows_failed"]) for r in report.collect()}
+    read, failed = rows[("orderlines", "orphan_line")]
+    assert spark.read.parquet(f"{scratch_dir}/quarantine/orderlines").count() == failed
+    assert clean["orderlines"].count() == read - failed
