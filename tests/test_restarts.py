@@ -6,7 +6,6 @@ import datetime as dt
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import money, table, utc
 from ledgerloom import jobs
