@@ -9,12 +9,18 @@ task is bounded by ``k`` whatever the number of distinct values or the skew.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The per-task summary runs in Python workers; shipping this module's functions by value
+# means executors need not have the package installed to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _trim(counts: pd.Series, k: int) -> pd.Series:
     """Keep at most ``k`` counters: subtract the (k+1)-th largest count, drop the rest."""
