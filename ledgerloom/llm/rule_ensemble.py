@@ -111,7 +111,8 @@ def score_quality(
         text_statistics(documents).select("doc_id", *[f().alias(n) for n, f in FEATURES.items()]).checkpoint()
     )
     sample = labelled_sample(labels, "quality", sample_rows)
-    examples = stats.join(F.broadcast(sample), "doc_id").checkpoint()
+    # The sample is bounded: few partitions keep the many small training jobs short.
+    examples = stats.join(F.broadcast(sample), "doc_id").coalesce(4).checkpoint()
     score = fit_rules(examples)
     return stats.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= cutoff).cast("int")
