@@ -162,7 +162,7 @@ def _name_windows(length: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, places, names, checks = [], [], [], []
-            for key, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for key, _, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 for run in runs:
                     for at in range(run["at"], run["at"] + run["n"]):
                         name = xxhash.xxh3_128_intdigest(text[at : at + length])
@@ -227,12 +227,12 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, *, length: int = 4
         .agg(F.collect_list("run").alias("runs"))
         .checkpoint()
     )
-    # Both joins below read the same shuffled texts.
+    # Both joins below need the same columns, so that they read the same shuffled texts.
     dealt = texts.repartition("key")
     open_runs = F.filter("runs", lambda r: r["open"])
     named = (
         dealt.join(runs.where(F.exists("runs", lambda r: r["open"])), "key")
-        .select("key", "text", open_runs.alias("runs"))
+        .select("key", "doc_id", "text", open_runs.alias("runs"))
         .mapInArrow(_name_windows(length), "key long, at long, name long, check long")
     )
     same = Window.partitionBy("name", "check").orderBy("key", "at")
