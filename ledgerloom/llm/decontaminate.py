@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from .rows import SLICE
+from .rows import slices
 from .shingles import word_runs
 
 #: Letters are compared in lower case; ASCII punctuation and control characters part words.
@@ -106,12 +106,10 @@ def benchmark_leaks(
         sketches = Sketches([(r[0], bytes(r[1] or b"")) for r in rows], shingle, threshold)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for part in slices(batches):
                 found: list[tuple] = []
-                for at in range(0, batch.num_rows, SLICE):
-                    part = batch.slice(at, SLICE)
-                    for doc_id, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
-                        found += [(doc_id, *hit) for hit in sketches.contained(text)]
+                for doc_id, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                    found += [(doc_id, *hit) for hit in sketches.contained(text)]
                 columns = zip(*found, strict=True) if found else [()] * 4
                 arrays = [pa.array(c, t) for c, t in zip(columns, arrow.types, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow)

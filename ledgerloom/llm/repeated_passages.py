@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from .rows import slices
 
 #: Bytes that are ranked at a time; positions among them fit in ``_PLACE``.
 CHUNK = 1 << 16
@@ -160,7 +161,7 @@ def _name_windows(length: int):
     """Arrow function: the full names of all windows in the marked runs."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys, places, names, checks = [], [], [], []
             for key, _, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 for run in runs:
@@ -252,7 +253,7 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, *, length: int = 4
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
+        for batch in slices(batches):
             made = []
             for text, at, n, single in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
                 windows = [*zip(at or (), n or (), strict=True), *((i, 1) for i in single or ())]

@@ -13,6 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 SLICE = 256
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``SLICE``."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE):
+            yield batch.slice(at, SLICE)
+
+
 def replace_column(df: DataFrame, column: str, function: Callable, fields: str) -> DataFrame:
     """``df`` with ``column`` replaced by the columns ``fields`` that ``function`` computes.
 
@@ -25,13 +32,11 @@ def replace_column(df: DataFrame, column: str, function: Callable, fields: str)
     arrow = to_arrow_schema(schema)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, SLICE):
-                part = batch.slice(at, SLICE)
-                made = zip(*map(function, part.column(column).to_pylist()), strict=True)
-                types = arrow.types[len(kept) :]
-                arrays = [pa.array(v, t) for v, t in zip(made, types, strict=True)]
-                old = [part.column(c).cast(t) for c, t in zip(kept, arrow.types, strict=False)]
-                yield pa.RecordBatch.from_arrays(old + arrays, schema=arrow)
+        for part in slices(batches):
+            made = zip(*map(function, part.column(column).to_pylist()), strict=True)
+            types = arrow.types[len(kept) :]
+            arrays = [pa.array(v, t) for v, t in zip(made, types, strict=True)]
+            old = [part.column(c).cast(t) for c, t in zip(kept, arrow.types, strict=False)]
+            yield pa.RecordBatch.from_arrays(old + arrays, schema=arrow)
 
     return df.mapInArrow(work, schema)
