@@ -65,7 +65,9 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         ).otherwise(0.0)
 
     ratio = 2 * (part("a", toxic) + part("b", clean))
-    picked = counts.where((share < 1) & (F.col("a") / toxic > F.col("b") / clean)).withColumn("g", ratio)
+    # A telling term's documents are nearer to all toxic than to the usual share.
+    apart = F.col("a") / (F.col("a") + F.col("b")) >= (1 + toxic / (toxic + clean)) / 2
+    picked = counts.where((share < 1) & apart).withColumn("g", ratio)
     rows = picked.where(F.col("g") > 2 * math.log(max(n, 2)) + 3).orderBy(F.desc("g"), "term").limit(max_terms)
     return [r["term"] for r in rows.collect()]
 
