@@ -133,9 +133,9 @@ def kv_lookup(arr: str | Column, key: str, *, ignore_case: bool = False) -> Colu
 
 
 def trimmed_long(c: str | Column) -> Column:
-    """Text holding a whole number (outer blanks allowed) to ``long``; anything else is NULL."""
+    """Text holding a whole number (outer blanks allowed) that fits a ``long``; else NULL."""
     t = F.trim(col_(c))
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.cast("long"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
 
 
 def after_first_colon(text: Column) -> Column:

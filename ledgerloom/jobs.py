@@ -7,19 +7,19 @@ the caller decides whether to write, show or count the result.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import sketches
 from .plans import analytics, audits, catalog, legacy, marts, models, refresh, sponsors
 from .plans import storefront as sf
 from .session import checkpoint_dir
 from .settings import DEFAULT, Settings
 from .sources import Sources, validation
-from .sources.sinks import read_or_create_marker
+from .sources.sinks import read_or_create_marker, write_mart
 from .streaming import queries as stream_queries
 
 
@@ -261,26 +261,25 @@ class Model:
         )
 
 
-_MODELS: dict[tuple[str, ...], Model] = {}
+def model_for(spark: SparkSession, root: str) -> Model:
+    """A new model of ``root``, so that every job lists the files that are there when it starts."""
+    return Model(spark, root)
 
 
-def model_for(spark: SparkSession, root: str) -> Model:
-    """The shared model of ``root`` in this Spark application.
+def written(job):
+    """Make a job publish its table: write it by full overwrite and return it read back.
 
-    Plans are immutable, so every job of one application over one root reuses the same
-    intermediate DataFrames instead of rebuilding (and re-analysing) them; the data itself is
-    still read and computed by each job when it runs. Analysis fixes the session time zone
-    and ANSI mode inside a plan, so they are part of the key.
+    A caller that passes its own ``model`` gets the plan and writes it itself.
     """
-    key = (
-        spark.sparkContext.applicationId,
-        root.rstrip("/"),
-        spark.conf.get("spark.sql.session.timeZone"),
-        spark.conf.get("spark.sql.ansi.enabled"),
-    )
-    if key not in _MODELS:
-        _MODELS[key] = Model(spark, root)
-    return _MODELS[key]
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
+        table = job(spark, root, model)
+        if model is not None:
+            return table
+        return spark.read.parquet(write_mart(table, _warehouse(spark), refresh.SUBJECT, job.__name__))
+
+    return run
 
 
 # ---------------------------------------------------------------------------- legacy jobs
@@ -537,6 +536,7 @@ def legacy_host_credits(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------- marts
 
 
+@written
 def orders_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Orders of both systems; mirrored legacy orders and storefront test orders removed."""
     return (model or model_for(spark, root)).orders.select(
@@ -549,6 +549,7 @@ def orders_mart(spark: SparkSession, root: str, model: Model | None = None) -> D
     )
 
 
+@written
 def processed_orders_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Orders that are neither cancelled nor unfulfilled."""
     return (model or model_for(spark, root)).processed.select(
@@ -561,44 +562,52 @@ def order_lines_mart(spark: SparkSession, root: str, model: Model | None = None)
     return (model or model_for(spark, root)).order_lines().drop("bundle_line_kind")
 
 
+@written
 def order_line_refunds_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Refunded line items of both systems, keyed to the original order."""
     m = (model or model_for(spark, root))
     return marts.order_line_refunds(m.store_line_refunds, m.priced_refund_lines)
 
 
+@written
 def refunds_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Refund events of both systems under the original order id."""
     m = (model or model_for(spark, root))
     return marts.refunds(m.store_refunds, legacy.refund_events(m.headers, m.settings))
 
 
+@written
 def order_discounts_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Distinct discount codes and legacy discount lines per surviving order."""
     return (model or model_for(spark, root)).order_discounts()
 
 
+@written
 def bundle_variants_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Bundle variants matched between the storefront and the legacy catalog by SKU."""
     return (model or model_for(spark, root)).bundle_variants.drop("bundle_category_type")
 
 
+@written
 def product_variants_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Legacy catalog products with their non-bundle storefront variants."""
     return (model or model_for(spark, root)).product_variants
 
 
+@written
 def distributors_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Storefront customers linked to legacy accounts; storefront sponsor and status win."""
     return (model or model_for(spark, root)).distributors()
 
 
+@written
 def promotions_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """One row per discount code with its price rule terms."""
     m = (model or model_for(spark, root))
     return marts.promotions(m.src.price_rules, m.settings)
 
 
+@written
 def host_credits_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Host-credit redemptions of both systems, distinct."""
     m = (model or model_for(spark, root))
@@ -613,16 +622,18 @@ def bundle_purchases_mart(spark: SparkSession, root: str, model: Model | None =
 # ---------------------------------------------------------------------------- retired marts
 
 
-def retired_orders_mart(spark: SparkSession, root: str) -> DataFrame:
+@written
+def retired_orders_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """The orders mart keeping storefront test orders, with the test flag."""
-    return model_for(spark, root).retired_orders.select(
+    return (model or model_for(spark, root)).retired_orders.select(
         "order_id", "order_source", "financial_status", "total_order_amount_cents", "test"
     )
 
 
-def retired_paid_orders(spark: SparkSession, root: str) -> DataFrame:
+@written
+def retired_paid_orders(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Orders of the retired orders mart whose financial status is paid."""
-    return marts.paid(model_for(spark, root).retired_orders).select(
+    return marts.paid((model or model_for(spark, root)).retired_orders).select(
         "order_id", "order_source", "total_order_amount_cents"
     )
 
@@ -632,14 +643,16 @@ def retired_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return model_for(spark, root).order_lines(retired=True).drop("bundle_line_kind")
 
 
-def retired_order_discounts(spark: SparkSession, root: str) -> DataFrame:
+@written
+def retired_order_discounts(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Discounts per order of the retired orders mart, test orders included."""
-    return model_for(spark, root).order_discounts(retired=True)
+    return (model or model_for(spark, root)).order_discounts(retired=True)
 
 
-def retired_distributors(spark: SparkSession, root: str) -> DataFrame:
+@written
+def retired_distributors(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """The distributors mart without phone."""
-    return model_for(spark, root).distributors(retired=True)
+    return (model or model_for(spark, root)).distributors(retired=True)
 
 
 def retired_bundle_purchases(spark: SparkSession, root: str) -> DataFrame:
@@ -659,17 +672,17 @@ def retired_product_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def retired_order_line_refunds(spark: SparkSession, root: str) -> DataFrame:
     """The retired line refunds table (same rows as the current one)."""
-    return order_line_refunds_mart(spark, root)
+    return order_line_refunds_mart(spark, root, model_for(spark, root))
 
 
 def retired_refunds(spark: SparkSession, root: str) -> DataFrame:
     """The retired refunds table (same rows as the current one)."""
-    return refunds_mart(spark, root)
+    return refunds_mart(spark, root, model_for(spark, root))
 
 
 def retired_promotions(spark: SparkSession, root: str) -> DataFrame:
     """The retired promotions table (same rows as the current one)."""
-    return promotions_mart(spark, root)
+    return promotions_mart(spark, root, model_for(spark, root))
 
 
 def stored_value_credits(spark: SparkSession, root: str) -> DataFrame:
@@ -879,7 +892,7 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def heavy_hitter_skus(spark: SparkSession, root: str) -> DataFrame:
     """SKUs on at least 1% of storefront order lines, found in one pass with bounded memory."""
     lines = model_for(spark, root).src.store_order_lines.select("sku")
-    return sketches.heavy_hitters(lines, "sku", share=0.01, k=2000)
+    return analytics.frequent_values(lines, "sku", 0.01)
 
 
 # ---------------------------------------------------------------------------- learned reports
@@ -926,8 +939,10 @@ def full_refresh_all_marts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_source_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Check raw tables against their schemas, count orphans and quarantine orphaned rows."""
-    report, _ = validation.validate_sources(spark, root, _warehouse(spark) + "/quarantine")
+    """Check raw tables against their schemas, count orphans, and write sound and orphaned rows apart."""
+    report, clean = validation.validate_sources(spark, root, _warehouse(spark) + "/quarantine")
+    for name, table in clean.items():
+        write_mart(table, _warehouse(spark), "validated", name)
     return report
 
 

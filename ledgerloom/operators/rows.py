@@ -1,8 +1,8 @@
-"""Row-level table operators: live-row filters, labelled unions, mirror removal, copy removal."""
+"""Row-level table operators: live-row filters, labelled unions, mirror removal."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +37,14 @@ def drop_mirrored(
 ) -> DataFrame:
     """Remove rows of ``df`` whose ``key`` (as text) is named by ``references.ref_col``.
 
-    A plain anti join: a NULL reference mirrors nothing. With ``null_aware`` the SQL
+    A plain anti join: a NULL or empty reference mirrors nothing. References are made distinct
+    first, so that a value named by very many rows is one row of the join. With ``null_aware`` the SQL
     ``NOT IN`` rule applies instead, where a single NULL reference removes every row.
     """
     refs = references.select(F.col(ref_col).alias("_ref"))
     keyed = df.withColumn("_key_text", F.col(key).cast("string"))
     kept = keyed.join(
-        refs.where(F.col("_ref").isNotNull()), keyed["_key_text"] == refs["_ref"], "left_anti"
+        refs.where(F.col("_ref") != "").distinct(), keyed["_key_text"] == refs["_ref"], "left_anti"
     ).drop("_key_text")
     if not null_aware:
         return kept
@@ -51,8 +52,3 @@ def drop_mirrored(
     any_null = refs.where(F.col("_ref").isNull()).select((F.count(F.lit(1)) > 0)).scalar()
     return kept.where(~any_null)
 
-
-def drop_copies(df: DataFrame, key: Sequence[str] | str) -> DataFrame:
-    """One row per key where rows sharing the key are known to be identical copies."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)

@@ -380,3 +380,20 @@ def approx_value_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFram
         "orders",
         *[F.col("q")[i].cast(CENTS).alias(n) for i, n in enumerate(["p50_cents", "p90_cents", "p99_cents"])],
     )
+
+
+def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
+    """Values on at least ``share`` of all rows with their approximate row counts, in one pass.
+
+    The mergeable summary tracks a fixed number of values per task, whatever the skew.
+    """
+    most = int(1 / share) + 1  # no more values can reach the share
+    counts = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.expr(f"approx_top_k(`{column}`, {most}, {100 * most})").alias("top"),
+    )
+    return counts.select("rows", F.explode("top").alias("v")).where(
+        F.col("v.item").isNotNull() & (F.col("v.count") >= F.col("rows") * share)
+    ).select(
+        F.col("v.item").alias(column), F.col("v.count").alias("estimated_lines")
+    )

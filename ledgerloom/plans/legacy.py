@@ -423,7 +423,7 @@ def priced_refund_lines(
     """
     pseudo = [settings.discount_code_item, settings.host_credit_item]
     kl = _kit_lines(lines, settings)
-    kept = kl.where(~F.col("sku").isin(pseudo) & ~((F.col("kit_line") == 0) & F.col("is_header")))
+    kept = kl.where(~F.col("sku").isin(pseudo) & ~F.coalesce((F.col("kit_line") == 0) & F.col("is_header"), F.lit(False)))
     comps = allocation.where(~F.col("is_header")).select(
         F.col("order_line_id").alias("id"), "allocated_revenue_cents", F.lit(True).alias("_comp")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import jobs
 from ledgerloom.functions.columns import utc_month
-from ledgerloom.operators.sketches import heavy_hitters
+from ledgerloom.plans.analytics import frequent_values
 from ledgerloom.sources import Sources
 
 
@@ -65,9 +65,9 @@ def test_heavy_hitters_with_a_small_summary(spark):
     # Made-up skewed values: one value on a third of the rows, many rare ones.
     rows = [("hot",)] * 3000 + [(f"v{i % 700}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "sku string").repartition(4)
-    got = {r["sku"]: r["estimated_lines"] for r in heavy_hitters(df, "sku", share=0.05, k=100).collect()}
+    got = {r["sku"]: r["estimated_lines"] for r in frequent_values(df, "sku", 0.05).collect()}
     assert set(got) == {"hot"}
-    assert abs(got["hot"] - 3000) <= 9000 / 101
+    assert abs(got["hot"] - 3000) <= 9000 / 2100
 
 
 def test_refund_model_is_calibrated(spark, root):
