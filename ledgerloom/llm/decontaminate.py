@@ -74,6 +74,15 @@ class Sketches:
                     yield item_id, len(whole), share
 
 
+def sketch_blocks(benchmark: DataFrame, shingle: int, threshold: float, block_rows: int) -> Iterator[Sketches]:
+    """Sketches of all items, about ``block_rows`` items at a time; at least one block."""
+    items = benchmark.select("item_id", F.col("text").cast("binary").alias("text"))
+    blocks = max(1, math.ceil(items.count() / block_rows))
+    for k in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
+        yield Sketches([(r[0], bytes(r[1] or b"")) for r in rows], shingle, threshold)
+
+
 def benchmark_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -89,7 +98,6 @@ def benchmark_leaks(
     table on either side gives an empty result.
     """
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    items = benchmark.select("item_id", F.col("text").cast("binary").alias("text"))
     out = T.StructType(
         [
             documents.schema["doc_id"],
@@ -99,12 +107,8 @@ def benchmark_leaks(
         ]
     )
     arrow = to_arrow_schema(out)
-    blocks = max(1, math.ceil(items.count() / block_rows))
-
-    def one_block(k: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
-        sketches = Sketches([(r[0], bytes(r[1] or b"")) for r in rows], shingle, threshold)
 
+    def one_block(sketches: Sketches) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(batches):
                 found: list[tuple] = []
@@ -116,10 +120,28 @@ def benchmark_leaks(
 
         return texts.mapInArrow(search, out)
 
-    return reduce(DataFrame.union, [one_block(k) for k in range(blocks)])
+    return reduce(DataFrame.union, map(one_block, sketch_blocks(benchmark, shingle, threshold, block_rows)))
+
+
+def drop_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    *,
+    shingle: int = 5,
+    threshold: float = 0.8,
+    block_rows: int = 50_000,
+) -> DataFrame:
+    """``documents`` without the rows whose text contains a benchmark item.
+
+    Every row is judged by its own text where it lies, whatever its ``doc_id``; nothing is shuffled.
+    """
+
+    def without(docs: DataFrame, sketches: Sketches) -> DataFrame:
+        def keep_clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in slices(batches):
+                texts = part.column("text").cast(pa.binary()).to_pylist()
+                yield part.filter(pa.array([next(sketches.contained(t), None) is None for t in texts], pa.bool_()))
 
+        return docs.mapInArrow(keep_clean, docs.schema)
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """``documents`` without those that contain a benchmark item; NULL ids stay."""
-    leaked = benchmark_leaks(documents, benchmark, **options).select("doc_id").distinct()
-    return documents.join(leaked, "doc_id", "left_anti").select(*documents.columns)
+    return reduce(without, sketch_blocks(benchmark, shingle, threshold, block_rows), documents)

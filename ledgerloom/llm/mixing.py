@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
@@ -23,6 +23,14 @@ from ..session import checkpoint_dir
 BLOCKS = 4096
 
 
+def source_name(source: Column) -> Column:
+    return F.coalesce(source.cast("string"), F.lit(""))
+
+
+def token_count(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
 def tempered(tokens: list[int], exponent: float) -> list[float]:
     """Normalised weights ``share ** exponent``; sources without tokens weigh nothing."""
     total = sum(tokens) or 1
@@ -103,8 +111,8 @@ def mixing_plan(
     checkpoint_dir(spark)
     sized = documents.select(
         "doc_id",
-        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
-        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("n_tokens"),
+        source_name(F.col("source")).alias("source"),
+        token_count(F.col("text")).alias("n_tokens"),
     ).checkpoint()
     sizes = sized.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
     targets = source_weights(sizes, budget=budget, entropy=entropy, max_repeats=max_repeats)
@@ -149,7 +157,17 @@ def mixing_plan(
 
 
 def mix_documents(spark: SparkSession, documents: DataFrame, **options: float) -> DataFrame:
-    """``documents`` as often as the plan reads them, with ``pass`` and ``position`` appended."""
-    plan = mixing_plan(spark, documents, **options).select("doc_id", "pass", "position")
-    own = [c for c in documents.columns if c not in ("pass", "position")]
-    return documents.select(*own).join(plan, "doc_id")
+    """``documents`` as often as the plan reads them, with ``pass`` and ``position`` appended.
+
+    Columns of these names that the documents already have are replaced. Repeated rows are read
+    equally often, each at the same positions.
+    """
+    plan = mixing_plan(spark, documents, **options).distinct()
+    plan = plan.withColumnsRenamed({"doc_id": "read_id", "source": "read_source", "n_tokens": "read_tokens"})
+    own = documents.drop("pass", "position")
+    same = (
+        F.col("read_id").eqNullSafe(own["doc_id"])
+        & (F.col("read_source") == source_name(own["source"]))
+        & (F.col("read_tokens") == token_count(own["text"]))
+    )
+    return own.join(plan, same).drop("read_id", "read_source", "read_tokens")

@@ -107,7 +107,7 @@ def robust_estimates(
     )
 
 
-def quality_verdicts(
+def _judged(
     spark: SparkSession,
     documents: DataFrame,
     *,
@@ -116,19 +116,13 @@ def quality_verdicts(
     tail: float = 1e-9,
     min_group: int = 200,
 ) -> DataFrame:
-    """``doc_id``, the counts of the fixed rules, ``base_failed``, ``kept`` and ``distance``.
-
-    ``kept`` is false if a fixed limit is broken or if the squared distance lies in the upper
-    ``tail`` of the chi-square distribution. NULL languages and sources are values of their own;
-    groups under ``min_group`` different vectors are estimated together. NULL and blank texts have no words
-    and fail the fixed limit, with a NULL ``distance``. Repeated rows each get the same verdict.
-    """
+    """One row per document with its verdict and ``row_hash``, a hash of all that it depends on."""
     checkpoint_dir(spark)
     names = list(VECTOR)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     own = F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in ("lang", "source")])
     stats = (
-        text_statistics(documents, "lang", "source")
+        text_statistics(documents, "lang", "source", _row_hash(documents).alias("row_hash"))
         .select("*", own.alias("own"), failed.alias("base_failed"), *[f().alias(n) for n, (f, _) in VECTOR.items()])
         .checkpoint()
     )
@@ -143,13 +137,34 @@ def quality_verdicts(
     )
     limit = chi_square(1 - tail, len(names))
     return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "doc_id", "row_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)).alias("kept"),
         "distance",
     )
 
 
+def quality_verdicts(spark: SparkSession, documents: DataFrame, **options: float) -> DataFrame:
+    """``doc_id``, the counts of the fixed rules, ``base_failed``, ``kept`` and ``distance``.
+
+    ``kept`` is false if a fixed limit is broken (fewer than ``min_words`` words, or more than
+    ``max_repeat_percent`` of them in repeated windows) or if the squared distance lies in the upper
+    ``tail`` of the chi-square distribution. NULL languages and sources are values of their own;
+    groups under ``min_group`` different vectors are estimated together. NULL and blank texts have
+    no words and fail the fixed limit, with a NULL ``distance``. Repeated rows each get the same
+    verdict. An empty table gives an empty result.
+    """
+    return _judged(spark, documents, **options).drop("row_hash")
+
+
 def keep_good_documents(spark: SparkSession, documents: DataFrame, **options: float) -> DataFrame:
-    """``documents`` without the rejected ones; rows with a NULL ``doc_id`` stay."""
-    bad = quality_verdicts(spark, documents, **options).where("not kept").select("doc_id").distinct()
-    return documents.join(bad, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` without the rejected rows; rows that share a ``doc_id`` are judged one by one."""
+    bad = _judged(spark, documents, **options).where("not kept")
+    bad = bad.select(F.col("doc_id").alias("bad_id"), F.col("row_hash").alias("bad_hash")).distinct()
+    same = F.col("bad_id").eqNullSafe(documents["doc_id"]) & (F.col("bad_hash") == _row_hash(documents))
+    return documents.join(bad, same, "left_anti")
+
+
+def _row_hash(documents: DataFrame) -> Column:
+    # A NULL leaves a hash as it was, so which of the columns are NULL is hashed too.
+    used = [documents[c] for c in ("lang", "source", "text")]
+    return F.xxhash64(*used, *[c.isNull() for c in used])

@@ -69,7 +69,7 @@ def _among(text: bytes, characters: bytes) -> int:
     return len(text) - len(text.translate(None, characters))
 
 
-def text_statistics(documents: DataFrame, *keep: str) -> DataFrame:
+def text_statistics(documents: DataFrame, *keep: str | Column) -> DataFrame:
     """``doc_id``, the columns ``keep`` and the counts of ``FIELDS`` for every document."""
     texts = documents.select("doc_id", *keep, F.col("text").cast("binary").alias("text"))
     return replace_column(texts, "text", count_text, FIELDS)
