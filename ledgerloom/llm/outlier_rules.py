@@ -34,6 +34,10 @@ VECTOR = {
 }
 
 
+#: Parts into which the rows of a group are dealt when they meet the group's estimate.
+PARTS = 32
+
+
 def chi_square(probability: float, freedom: int) -> float:
     """Quantile of the chi-square distribution (Wilson and Hilferty's approximation)."""
     k = 2 / (9 * freedom)
@@ -59,8 +63,15 @@ def robust_estimates(
     ``inverse`` is the inverse covariance of the most concentrated ``coverage`` of a group's rows,
     scaled so that the median distance is that of a normal distribution; ``floors`` are added to the
     variances, so that a statistic that never varies does not make every other value an outlier.
+    A large group is spread over ``PARTS`` parts and summed up within each before they meet.
     """
     d = len(names)
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(*names), F.lit(PARTS)))
+
+    def measured(values: DataFrame) -> DataFrame:
+        each = values.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+        return rows.join(each, ["grp", "part"]).withColumn("far", distance(names))
+
     floor = np.diag(np.square(floors))
     start = rows.groupBy("grp").agg(*[F.percentile_approx(n, 0.5, 1000).alias(n) for n in names])
     start = start.select(
@@ -84,10 +95,9 @@ def robust_estimates(
     estimates = start
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
     for _ in range(steps):
-        far = rows.join(estimates, "grp").select("grp", *names, distance(names).alias("far"))
-        cut = far.groupBy("grp").agg(F.percentile_approx("far", coverage, 1000).alias("cut"))
+        cut = measured(estimates).groupBy("grp").agg(F.percentile_approx("far", coverage, 1000).alias("cut"))
         moments = (
-            far.join(cut, "grp")
+            measured(estimates.join(cut, "grp"))
             .where("far <= cut")
             .groupBy("grp")
             .agg(
@@ -99,8 +109,7 @@ def robust_estimates(
         estimates = moments.mapInPandas(
             invert, "grp string, centre array<double>, inverse array<double>"
         ).checkpoint()
-    far = rows.join(estimates, "grp").select("grp", distance(names).alias("far"))
-    middle = far.groupBy("grp").agg(F.percentile_approx("far", 0.5, 1000).alias("middle"))
+    middle = measured(estimates).groupBy("grp").agg(F.percentile_approx("far", 0.5, 1000).alias("middle"))
     factor = F.least(F.lit(chi_square(0.5, d)) / F.col("middle"), F.lit(1.0))
     return estimates.join(middle, "grp").select(
         "grp", "centre", F.transform("inverse", lambda x: x * F.coalesce(factor, F.lit(1.0))).alias("inverse")
