@@ -6,9 +6,8 @@ sponsor, except where dirty data closes a cycle. Both walks are distributed Data
 * ``walk_to_roots`` doubles the length of every unresolved pointer per round (pointer
   jumping), so it needs about log2(depth) rounds; an account still unresolved once its pointer
   spans more links than there are accounts can only be caught in, or hanging from, a cycle.
-* ``subtree_totals`` sums values bottom-up one depth level at a time. Every account is read in
-  exactly one round, so the total work is linear in the number of accounts however deep the
-  forest is; levels are read from a table partitioned by depth.
+* ``subtree_totals`` sums values bottom-up with the same doubling: partial sums are added up per
+  receiving account before they move, so an account with very many others below it is no hot key.
 
 Rounds are driven by small scalar counts on the driver; each round's state is checkpointed to
 the shared checkpoint folder so lineage stays short and a lost executor recomputes one round.
@@ -16,10 +15,9 @@ the shared checkpoint folder so lineage stays short and a lost executor recomput
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ..session import checkpoint_dir
 
@@ -113,49 +111,29 @@ def cycle_labels(spark: SparkSession, walked: DataFrame) -> DataFrame:
     return state.select("id", F.col("m").alias("label"))
 
 
-def subtree_totals(
-    spark: SparkSession, forest: DataFrame, values: list[str]
-) -> DataFrame:
+def subtree_totals(spark: SparkSession, forest: DataFrame, values: list[str]) -> DataFrame:
     """Sum ``values`` and count nodes over each node's subtree (the node included).
 
-    ``forest`` holds ``id, parent, depth`` (every node resolved) and the value columns. Levels
-    are processed from the deepest up: each level adds what its children carried up and passes
-    its own totals to its parents.
+    ``forest`` holds ``id, parent, depth`` (every node resolved) and the value columns, whose types
+    the sums keep. Before round k a node holds the sum over its descendants fewer than 2^k links
+    below; it adds this to the node 2^k links above, so about log2(depth) rounds reach the roots.
     """
-    base = checkpoint_dir(spark)
-    folder = f"{base}/subtree-{uuid.uuid4().hex}"
-    forest.select("id", "parent", "depth", *values).write.partitionBy("depth").parquet(
-        f"{folder}/levels"
-    )
-    levels = spark.read.parquet(f"{folder}/levels")
-    top = levels.agg(F.max("depth")).first()[0]
-    carry: DataFrame | None = None
-    done: list[str] = []
-    for d in range(int(top) if top is not None else -1, -1, -1):
-        level = levels.where(F.col("depth") == d)
-        totals = level.select(
-            "id", "parent", *[F.col(v).alias(f"t_{v}") for v in values], F.lit(1).cast("long").alias("t_size")
-        )
-        if carry is not None:
-            totals = totals.join(carry, totals["id"] == carry["c_id"], "left").select(
+    checkpoint_dir(spark)
+    sums = {v: forest.schema[v].dataType for v in values} | {"size": LongType()}
+    first = _cut(forest.withColumn("size", F.lit(1).cast("long")).select("id", "parent", "depth", *sums))
+    deepest = first.agg(F.max("depth")).first()[0] or 0
+    state = first.select("id", F.col("parent").alias("ptr"), *sums)
+    for _ in range(int(deepest).bit_length()):
+        live = state.where(F.col("ptr").isNotNull())
+        carried = live.groupBy(F.col("ptr").alias("to")).agg(*[F.sum(v).alias(f"c_{v}") for v in sums])
+        above = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("next"))
+        moved = live.join(above, "ptr").drop("ptr").withColumnRenamed("next", "ptr")
+        pointed = moved.unionByName(state.where(F.col("ptr").isNull()))
+        state = _cut(
+            pointed.join(carried, F.col("id") == F.col("to"), "left").select(
                 "id",
-                "parent",
-                *[(F.col(f"t_{v}") + F.coalesce(F.col(f"c_{v}"), F.lit(0))).alias(f"t_{v}") for v in values],
-                (F.col("t_size") + F.coalesce(F.col("c_size"), F.lit(0))).alias("t_size"),
+                "ptr",
+                *[(F.col(v) + F.coalesce(f"c_{v}", F.lit(0))).cast(t).alias(v) for v, t in sums.items()],
             )
-        out = f"{folder}/totals/depth={d}"
-        totals.write.parquet(out)
-        done.append(out)
-        written = spark.read.parquet(out)
-        carry = (
-            written.where(F.col("parent").isNotNull())
-            .groupBy(F.col("parent").alias("c_id"))
-            .agg(*[F.sum(f"t_{v}").alias(f"c_{v}") for v in values], F.sum("t_size").alias("c_size"))
         )
-        carry = _cut(carry)
-    if not done:
-        return spark.createDataFrame([], "id long, size long")
-    result = spark.read.parquet(f"{folder}/totals")
-    return result.select(
-        "id", F.col("t_size").alias("size"), *[F.col(f"t_{v}").alias(v) for v in values]
-    )
+    return state.select("id", "size", *values)

@@ -31,7 +31,7 @@ def downline_volume(spark: SparkSession, distributors: DataFrame, monthly_volume
     The downline of an account is itself plus every account whose sponsor chain reaches it.
     Each sponsor cycle is contracted to one node first (every account on a cycle has the same
     downline: the whole cycle and everything hanging from it), which leaves a forest whose
-    subtree totals are summed level by level.
+    subtree totals are summed in about log2(depth) rounds.
     """
     nodes = sponsor_nodes(distributors)
     walked = walk_to_roots(spark, nodes)

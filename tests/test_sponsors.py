@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerloom.operators import graph
 from ledgerloom.plans import sponsors
 
 
@@ -76,6 +77,18 @@ def test_downline_size_and_volume(spark, tables):
     assert got == {i: (size[i], group[i]) for i in EDGES}
 
 
+def test_long_chain_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    cut = graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: rounds.append(1) or cut(df))
+    chain = [(i, i - 1 if i else None, i, i) for i in range(1000)]
+    forest = spark.createDataFrame(chain, "id long, parent long, depth long, v long")
+    got = {r["id"]: (r["size"], r["v"]) for r in graph.subtree_totals(spark, forest, ["v"]).collect()}
+    assert got == {i: (1000 - i, sum(range(i, 1000))) for i in range(1000)}
+    assert len(rounds) <= 11
+    assert graph.subtree_totals(spark, forest.limit(0), ["v"]).collect() == []
+
+
 def test_sample_tree_matches_brute_force(spark, data_dir):
     from ledgerloom.sources import Sources
 
