@@ -559,7 +559,7 @@ def processed_orders_mart(spark: SparkSession, root: str, model: Model | None =
 
 def order_lines_mart(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Order lines of both systems with the price waterfall, for orders of the orders mart."""
-    return (model or model_for(spark, root)).order_lines().drop("bundle_line_kind")
+    return (model or model_for(spark, root)).order_lines().withColumnRenamed("bundle_line_kind", "catalog_type")
 
 
 @written
@@ -640,7 +640,7 @@ def retired_paid_orders(spark: SparkSession, root: str, model: Model | None = No
 
 def retired_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Order lines restricted to the retired orders mart, without buyer status."""
-    return model_for(spark, root).order_lines(retired=True).drop("bundle_line_kind")
+    return model_for(spark, root).order_lines(retired=True).withColumnRenamed("bundle_line_kind", "catalog_type")
 
 
 @written

@@ -215,7 +215,7 @@ def order_lines(
     """Lines of both systems restricted to orders of ``orders_df``, with buyer status and order facts.
 
     ``store_lines`` come from ``storefront_line_facts``, ``legacy_lines`` from
-    ``legacy_line_facts``. The inner join on (order_source, order_id) also drops the lines of
+    ``legacy_line_facts``, which know no storefront product, variant or gift card. The inner join on (order_source, order_id) also drops the lines of
     mirrored and test orders.
     """
     cols = [
@@ -231,6 +231,11 @@ def order_lines(
         "order_discount_cents",
         "bundle_properties",
         "bundle_line_kind",
+        "line_position",
+        "catalog_id",
+        "product_id",
+        "variant_id",
+        "gift_card",
     ]
     s = store_lines.select(
         "order_id",
@@ -245,6 +250,11 @@ def order_lines(
         "order_discount_cents",
         "bundle_properties",
         F.col("catalog_type").alias("bundle_line_kind"),
+        F.col("index").alias("line_position"),
+        "catalog_id",
+        "product_id",
+        "variant_id",
+        "gift_card",
     ).select(*cols)
     lg = legacy_lines.select(
         "order_id",
@@ -259,6 +269,9 @@ def order_lines(
         "order_discount_cents",
         "bundle_properties",
         F.col("catalog_type").alias("bundle_line_kind"),
+        F.col("order_line").alias("line_position"),
+        *[F.lit(None).cast("long").alias(c) for c in ("catalog_id", "product_id", "variant_id")],
+        F.lit(None).cast("boolean").alias("gift_card"),
     ).select(*cols)
     lines = union_sources({STOREFRONT: s, LEGACY: lg})
     o = orders_df.select(

@@ -36,6 +36,16 @@ def test_every_line_has_an_order(spark, root):
     assert lines.join(orders, ["order_source", "order_id"], "left_anti").count() == 0
 
 
+def test_storefront_lines_keep_their_variant_and_position(spark, root):
+    lines = jobs.order_lines_mart(spark, root).where("order_source = 'storefront'")
+    raw = spark.read.parquet(f"{root}/store_order_lines.parquet").select(
+        F.col("id").alias("order_line_id"), "variant_id", "product_id", F.col("index").alias("line_position")
+    )
+    keys = ["order_line_id", "variant_id", "product_id", "line_position"]
+    assert lines.select(keys).exceptAll(raw).count() == 0
+    assert lines.where("catalog_id is not null and catalog_type is not null").count() > 0
+
+
 def test_processed_is_subset_without_cancelled(spark, root):
     p = jobs.processed_orders_mart(spark, root)
     o = jobs.orders_mart(spark, root)
