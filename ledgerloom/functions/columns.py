@@ -138,6 +138,11 @@ def trimmed_long(c: str | Column) -> Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
 
 
+def normal_email(c: str | Column) -> Column:
+    """Email without surrounding white space, in lower case; NULL if nothing is left."""
+    return F.nullif(F.lower(F.regexp_replace(col_(c), r"^\s+|\s+$", "")), F.lit(""))
+
+
 def after_first_colon(text: Column) -> Column:
     """Text after the first ``:`` of ``text``; empty when there is none, NULL for NULL."""
     return F.regexp_extract(text, r"^[^:]*:(.*)$", 1)

@@ -14,12 +14,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import analytics, audits, catalog, legacy, marts, models, refresh, sponsors
+from .plans import analytics, audits, catalog, history, identity, legacy, mart_checks, marts, models, refresh, sponsors
 from .plans import storefront as sf
 from .session import checkpoint_dir
 from .settings import DEFAULT, Settings
 from .sources import Sources, validation
-from .sources.sinks import read_or_create_marker, write_mart
+from .sources.sinks import publish_view, read_or_create_marker, write_mart
 from .streaming import queries as stream_queries
 
 
@@ -702,7 +702,6 @@ def bundle_component_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------- reports
-# ---------------------------------------------------------------------------- reports
 
 
 def monthly_revenue_by_system(spark: SparkSession, root: str) -> DataFrame:
@@ -747,6 +746,14 @@ def refund_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
     return analytics.refund_rate(src.store_orders, src.store_order_lines)
 
 
+def refund_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold and refunded per SKU and sale month in both systems."""
+    m = model_for(spark, root)
+    return analytics.refund_rate_by_month(
+        m.src.store_orders, m.src.store_order_lines, m.priced_sale_lines, m.priced_refund_lines, m.orders
+    )
+
+
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     """Orders, first and last order time and net spend per storefront customer."""
     return analytics.lifetime_value(model_for(spark, root).orders)
@@ -838,6 +845,24 @@ def cross_system_customer_match(spark: SparkSession, root: str) -> DataFrame:
     return audits.cross_system_customer_match(src.distributors, src.store_customers)
 
 
+def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and legacy accounts that are the same person, over shared emails and stored ids."""
+    m = model_for(spark, root)
+    links = m.distributors().select(
+        F.col("storefront_customer_id").alias("customer_id"), F.col("brand_ambassador_id").alias("distributor_id")
+    )
+    return identity.identity_groups(spark, m.customers, m.src.distributors, links)
+
+
+@written
+def order_change_history(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
+    """Every version of each order in both systems with the time span in which it held."""
+    src = (model or model_for(spark, root)).src
+    return history.order_versions(
+        src.store_orders, src.store_order_changes, src.ordermaster, src.ordermaster_changes
+    )
+
+
 def bonus_period_restatement(spark: SparkSession, root: str) -> DataFrame:
     """Refunds landing in a later business month than their sale."""
     m = model_for(spark, root)
@@ -938,6 +963,43 @@ def full_refresh_all_marts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def legacy_distributors(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy accounts as the order system holds them."""
+    return model_for(spark, root).src.distributors
+
+
+INTERMEDIATE_RESULTS = (
+    legacy_order_headers, legacy_raw_lines, legacy_bundle_allocation, legacy_bundle_refund_allocation,
+    legacy_order_refund_pairs, legacy_refunds, storefront_refunds, legacy_orders_netted,
+    legacy_order_lines_priced, legacy_line_refunds, catalog_items, legacy_host_credits, legacy_distributors,
+    storefront_customers, storefront_products, storefront_order_lines, storefront_line_refunds,
+    storefront_orders, storefront_order_attributes, gift_card_payments, storefront_pop_credits,
+)
+
+
+def intermediate_result_views(spark: SparkSession, root: str) -> DataFrame:
+    """Make every staging and intermediate result readable in SQL by name; their row counts.
+
+    The views stay for the life of the session and are computed anew whenever they are read.
+    """
+    counts = []
+    for job in INTERMEDIATE_RESULTS:
+        publish_view(job(spark, root), job.__name__)
+        rows = spark.table(job.__name__).agg(F.count(F.lit(1)).alias("row_count"))
+        counts.append(rows.select(F.lit(job.__name__).alias("view_name"), "row_count"))
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
+def mart_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the marts and test them for repeated keys and references that lead nowhere."""
+    published = (
+        orders_mart, refunds_mart, order_line_refunds_mart, order_discounts_mart, promotions_mart,
+        bundle_variants_mart, distributors_mart, bundle_purchases_mart,
+    )
+    tables = {job.__name__: job(spark, root) for job in published}
+    return mart_checks.check_marts(tables, model_for(spark, root).src.distributors, _warehouse(spark) + "/failed")
+
+
 def raw_source_validation(spark: SparkSession, root: str) -> DataFrame:
     """Check raw tables against their schemas, count orphans, and write sound and orphaned rows apart."""
     report, clean = validation.validate_sources(spark, root, _warehouse(spark) + "/quarantine")
@@ -956,7 +1018,7 @@ def _stream_locations(spark: SparkSession, root: str, name: str) -> stream_queri
     named after it. Rerunning against the same target continues from its checkpoint, and a
     target that was removed starts again from the beginning with a new checkpoint.
     """
-    tables = f"{_warehouse(spark)}/streams/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
+    tables = f"{_warehouse(spark)}/landed/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
     generation = read_or_create_marker(spark, f"{tables}/{name}/_generation", uuid.uuid4().hex)
     checkpoints = f"{checkpoint_dir(spark)}/ledgerloom-streams/{generation}"
     return stream_queries.Locations(tables, checkpoints, name)

@@ -132,29 +132,53 @@ def category_sales(sales: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def storefront_units(store_orders: DataFrame, store_lines: DataFrame) -> DataFrame:
+    """``order_id, sku, sold, refunded``: units of every line of live non-test orders and of its refunds."""
+    o = live_rows(store_orders).where(not_true("test"))
+    lines = store_lines.join(o.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    items = o.select(F.explode("refunds").alias("r")).select(F.inline("r.refund_line_items"))
+    refunded = lines.select("order_id", F.col("id").alias("order_line_id"), "sku").join(
+        items.select("order_line_id", F.col("quantity").alias("refunded")), "order_line_id"
+    )
+    return lines.select("order_id", "sku", F.col("quantity").alias("sold")).unionByName(
+        refunded.drop("order_line_id"), allowMissingColumns=True
+    )
+
+
+def _units() -> list[F.Column]:
+    sold, refunded = (F.coalesce(F.sum(c), F.lit(0)).cast("long") for c in ("sold", "refunded"))
+    share = F.when(sold != 0, refunded / sold).cast("double")
+    return [sold.alias("units_sold"), refunded.alias("units_refunded"), share.alias("refund_rate")]
+
+
 def refund_rate(store_orders: DataFrame, store_lines: DataFrame) -> DataFrame:
     """Units sold and refunded per SKU over live non-test storefront orders, and their ratio."""
-    o = live_rows(store_orders).where(not_true("test"))
-    keys = o.select(F.col("id").alias("order_id"))
-    lines = store_lines.join(keys, "order_id", "left_semi").select(
-        F.col("id").alias("order_line_id"), "sku", "quantity"
-    )
-    items = o.select(F.explode("refunds").alias("r")).select(
-        F.explode("r.refund_line_items").alias("i")
-    ).select(F.col("i.order_line_id").alias("order_line_id"), F.col("i.quantity").alias("rq"))
-    refunded = (
-        items.join(lines.select("order_line_id", "sku"), "order_line_id", "inner")
-        .groupBy("sku")
-        .agg(F.sum("rq").cast("long").alias("units_refunded"))
+    return storefront_units(store_orders, store_lines).groupBy("sku").agg(*_units()).where("units_sold > 0")
+
+
+def refund_rate_by_month(
+    store_orders: DataFrame,
+    store_lines: DataFrame,
+    legacy_lines: DataFrame,
+    legacy_refunds: DataFrame,
+    orders: DataFrame,
+) -> DataFrame:
+    """Units sold and refunded per system, SKU and month of the sale, whenever the refund came.
+
+    Legacy sales count if they are in ``orders``. The rate is NULL where nothing was sold.
+    """
+    store = storefront_units(store_orders, store_lines).join(
+        store_orders.groupBy(F.col("id").alias("order_id")).agg(F.min(utc_month("created_at")).alias("month")),
+        "order_id",
     )
-    sold = lines.groupBy("sku").agg(F.sum("quantity").cast("long").alias("units_sold"))
-    j = sold.where(F.col("units_sold") > 0).join(refunded, sold["sku"].eqNullSafe(refunded["sku"]), "left")
-    return j.select(
-        sold["sku"],
-        "units_sold",
-        F.coalesce("units_refunded", F.lit(0)).cast("long").alias("units_refunded"),
-        (F.coalesce("units_refunded", F.lit(0)) / F.col("units_sold")).cast("double").alias("refund_rate"),
+    legacy = legacy_lines.select("order_id", "sku", F.col("quantity_ordered").alias("sold")).unionByName(
+        legacy_refunds.select("order_id", "sku", F.col("quantity").alias("refunded")), allowMissingColumns=True
+    )
+    sales = orders.where(F.col("order_source") == LEGACY).groupBy("order_id").agg(F.min("bonus_period").alias("month"))
+    both = store.withColumn("order_source", F.lit(STOREFRONT)).unionByName(
+        legacy.join(sales, "order_id").withColumn("order_source", F.lit(LEGACY))
     )
+    return both.groupBy("order_source", "month", "sku").agg(*_units())
 
 
 def storefront_orders_of(orders: DataFrame) -> DataFrame:

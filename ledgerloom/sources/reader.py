@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from .schemas import SCHEMAS
+from .schemas import CHANGE_FEEDS, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -46,7 +46,7 @@ def read_source(
     Reading with an explicit schema skips inference and gives Catalyst exact types, so column
     pruning and filter pushdown reach the Parquet scan. ``validate`` first checks the footer.
     """
-    schema = SCHEMAS[table]
+    schema = SCHEMAS.get(table) or CHANGE_FEEDS[table]
     path = table_path(root, table)
     if validate:
         check_schema(spark, path, schema)
@@ -69,7 +69,7 @@ class Sources:
         return self._scans[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in SCHEMAS or name in CHANGE_FEEDS:
             return self.table(name)
         raise AttributeError(name)
 

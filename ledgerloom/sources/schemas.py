@@ -165,6 +165,9 @@ SCHEMAS: dict[str, StructType] = {
     "store_transactions": STORE_TRANSACTIONS,
 }
 
+# Later versions of rows of a table, delivered apart from it with the same columns.
+CHANGE_FEEDS = {"store_order_changes": STORE_ORDERS, "ordermaster_changes": ORDERMASTER}
+
 # Tables whose size is fixed by the business (catalogs, price rules), not by order volume.
 # Joins with them are left to the planner, which broadcasts them by their measured size.
 FIXED_SIZE_TABLES = frozenset(

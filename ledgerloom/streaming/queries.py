@@ -1,9 +1,9 @@
 """Streaming jobs over the raw tables read as file streams.
 
-Each job reads its tables with ``readStream`` (declared schemas), merges every micro-batch
-into a bucketed Parquet target through ``BucketedMerge`` and, once the available input is
-consumed, returns the target table. Restarting from the same checkpoint neither loses nor
-repeats input; running again with no new files leaves the target unchanged.
+Each job reads its tables with ``readStream`` (declared schemas), lands every micro-batch in a
+folder of its own and, once the available input is consumed, returns the table put together from
+them. Restarting from the same checkpoint neither loses nor repeats input; running again with no
+new files leaves the table unchanged. Late rows count whatever their delay.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from ..plans import legacy
 from ..settings import DEFAULT, Settings
 from ..sources.reader import table_path
 from ..sources.schemas import SCHEMAS, simple_schema
-from .merge import BUCKET, BucketedMerge, run_available
+from .merge import KEY, land_batches, land_by_key, read_batches, read_newest
 
 
 def read_stream(spark: SparkSession, root: str, table: str, files_per_batch: int = 16) -> DataFrame:
@@ -37,10 +37,9 @@ def read_stream(spark: SparkSession, root: str, table: str, files_per_batch: int
 
 
 class Locations:
-    """Log, target and checkpoint folders of one streaming job."""
+    """Table and checkpoint folders of one streaming job."""
 
     def __init__(self, tables: str, checkpoints: str, name: str):
-        self.log = f"{tables}/{name}/log"
         self.target = f"{tables}/{name}/table"
         self.checkpoint = f"{checkpoints}/{name}"
 
@@ -48,62 +47,72 @@ class Locations:
 TRANSACTION_COLUMNS = ["id", "order_id", "refund_id", "amount", "kind", "status", "gateway", "test", "created_at"]
 
 
-def land_transactions(spark: SparkSession, root: str, where: Locations, buckets: int = 64) -> DataFrame:
+def land_transactions(spark: SparkSession, root: str, where: Locations) -> DataFrame:
     """Land payment transactions once per transaction id."""
     stream = read_stream(spark, root, "store_transactions").select(*TRANSACTION_COLUMNS)
-    merge = BucketedMerge(
-        spark, "id", buckets, where.log, where.target,
-        rebuild=lambda h: h.dropDuplicates(["id"]),
-    )
-    run_available(stream, merge, where.checkpoint)
+    land_batches(stream.dropDuplicates(["id"]), where.target, where.checkpoint, lambda batch: batch)
     schema = StructType([f for f in SCHEMAS["store_transactions"].fields if f.name in TRANSACTION_COLUMNS])
-    return merge.read(schema)
+    return read_batches(spark, where.target, schema).select(*TRANSACTION_COLUMNS)
+
 
+def refund_totals(spark: SparkSession, root: str, where: Locations) -> DataFrame:
+    """Per order: successful refund transactions (each id once), their sum and the latest time.
 
-def refund_totals(spark: SparkSession, root: str, where: Locations, buckets: int = 64) -> DataFrame:
-    """Per order: successful refund transactions (each id once), their sum and the latest time."""
-    stream = (
+    Batches keep one subtotal per order, so an order with very many refunds is never gathered.
+    """
+    refunds = (
         read_stream(spark, root, "store_transactions")
         .where((F.col("kind") == "refund") & (F.col("status") == "success"))
         .select("id", "order_id", "amount", "created_at")
+        .dropDuplicates(["id"])
     )
 
-    def rebuild(h: DataFrame) -> DataFrame:
-        return (
-            h.dropDuplicates(["id"])
-            .groupBy(BUCKET, "order_id")
-            .agg(
-                F.count(F.lit(1)).alias("refunds"),
-                sum_cents(F.col("amount") * 100).alias("refund_cents"),
-                F.max("created_at").alias("last_refund_at"),
-            )
+    def subtotals(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("order_id").agg(
+            F.count(F.lit(1)).alias("refunds"),
+            sum_cents(F.col("amount") * 100).alias("refund_cents"),
+            F.max("created_at").alias("last_refund_at"),
         )
 
-    merge = BucketedMerge(spark, "order_id", buckets, where.log, where.target, rebuild)
-    run_available(stream, merge, where.checkpoint)
-    return merge.read(
-        simple_schema(
-            "order_id long, refunds long, refund_cents decimal(38,2), last_refund_at timestamp"
+    land_batches(refunds, where.target, where.checkpoint, subtotals)
+    schema = simple_schema("order_id long, refunds long, refund_cents decimal(38,2), last_refund_at timestamp")
+    return (
+        read_batches(spark, where.target, schema)
+        .groupBy("order_id")
+        .agg(
+            F.sum("refunds").alias("refunds"),
+            sum_cents("refund_cents").alias("refund_cents"),
+            F.max("last_refund_at").alias("last_refund_at"),
         )
     )
 
 
-def hourly_order_counts(spark: SparkSession, root: str, where: Locations, buckets: int = 64) -> DataFrame:
-    """Orders and distinct buyers per UTC hour of order time, late rows included."""
-    stream = (
+def hourly_order_counts(spark: SparkSession, root: str, where: Locations) -> DataFrame:
+    """Orders and distinct buyers per UTC hour of order time, late rows included.
+
+    Batches keep the orders per hour and buyer, from which both counts are exact.
+    """
+    orders = (
         read_stream(spark, root, "store_orders")
         .where((F.col("deleted") == F.lit(False)) & (F.coalesce("test", F.lit(False)) == F.lit(False)))
-        .select(F.window("created_at", "1 hour").start.alias("window_start"), "id", "customer_id")
+        .select(F.window("created_at", "1 hour").start.alias("window_start"), "customer_id")
+    )
+    per_buyer = ["window_start", "customer_id"]
+    land_batches(
+        orders,
+        where.target,
+        where.checkpoint,
+        lambda batch: batch.groupBy(*per_buyer).agg(F.count(F.lit(1)).alias("orders")),
+    )
+    landed = read_batches(
+        spark, where.target, simple_schema("window_start timestamp, customer_id long, orders long")
+    )
+    return (
+        landed.groupBy(*per_buyer)
+        .agg(F.sum("orders").alias("orders"))
+        .groupBy("window_start")
+        .agg(F.sum("orders").alias("orders"), F.count("customer_id").alias("buyers"))
     )
-
-    def rebuild(h: DataFrame) -> DataFrame:
-        return h.groupBy(BUCKET, "window_start").agg(
-            F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("buyers")
-        )
-
-    merge = BucketedMerge(spark, "window_start", buckets, where.log, where.target, rebuild)
-    run_available(stream, merge, where.checkpoint)
-    return merge.read(simple_schema("window_start timestamp, orders long, buyers long"))
 
 
 def _order_events(spark: SparkSession, root: str) -> DataFrame:
@@ -137,11 +146,11 @@ def _order_events(spark: SparkSession, root: str) -> DataFrame:
 
 def _order_totals(h: DataFrame) -> DataFrame:
     versions = h.where(F.col("src") == "order")
-    win = versions.groupBy(BUCKET, "order_id").agg(
+    win = versions.groupBy(KEY, "order_id").agg(
         F.max_by(F.struct("deleted", "updated_at"), F.struct("updated_at", "synced_at")).alias("w")
     )
     live = win.where(F.col("w.deleted") == F.lit(False)).select(
-        BUCKET, "order_id", F.col("w.updated_at").alias("updated_at")
+        KEY, "order_id", F.col("w.updated_at").alias("updated_at")
     )
     lines = (
         h.where(F.col("src") == "line")
@@ -161,7 +170,7 @@ def _order_totals(h: DataFrame) -> DataFrame:
     )
     j = live.join(pays, "order_id", "left").join(lines, "order_id", "left")
     return j.select(
-        BUCKET,
+        KEY,
         "order_id",
         "updated_at",
         zero("inv").alias("order_invoice_amount_cents"),
@@ -178,11 +187,12 @@ ORDER_TOTALS_SCHEMA = simple_schema(
 )
 
 
-def upsert_order_totals(spark: SparkSession, root: str, where: Locations, buckets: int = 64) -> DataFrame:
+def upsert_order_totals(spark: SparkSession, root: str, where: Locations) -> DataFrame:
     """Keep storefront order totals current from order, line and payment streams."""
-    merge = BucketedMerge(spark, "order_id", buckets, where.log, where.target, _order_totals)
-    run_available(_order_events(spark, root), merge, where.checkpoint)
-    return merge.read(ORDER_TOTALS_SCHEMA)
+    land_by_key(
+        _order_events(spark, root), F.col("order_id"), where.target, where.checkpoint, _order_totals
+    )
+    return read_newest(spark, where.target, ORDER_TOTALS_SCHEMA)
 
 
 LEGACY_NETTED_SCHEMA = simple_schema(
@@ -192,32 +202,28 @@ LEGACY_NETTED_SCHEMA = simple_schema(
 
 
 def merge_legacy_orders(
-    spark: SparkSession, root: str, where: Locations, buckets: int = 64, settings: Settings = DEFAULT
+    spark: SparkSession, root: str, where: Locations, settings: Settings = DEFAULT
 ) -> DataFrame:
     """Keep netted legacy orders current as header versions and late refunds arrive.
 
-    Headers are bucketed by the sale they belong to (a refund by its original order), so a
-    sale and all its refunds are always rebuilt together. The latest version of each order
+    Headers are keyed by the sale they belong to (a refund by its original order), so a
+    sale and all its refunds are always netted together. The latest version of each order
     number (greatest ``last_update_time``) wins.
     """
     stream = read_stream(spark, root, "ordermaster")
-    sale_key = F.when(
+    sale = F.when(
         (F.col("order_source") == settings.refund_source) & F.col("original_order").isNotNull(),
         F.col("original_order"),
     ).otherwise(F.col("order_number"))
-    cols = [f.name for f in SCHEMAS["ordermaster"].fields]
+    cols = [c for c in stream.columns if c != "order_number"]
 
-    def rebuild(h: DataFrame) -> DataFrame:
-        latest = h.groupBy(BUCKET, "order_number").agg(
-            F.max_by(F.struct(*[c for c in cols if c != "order_number"]), F.col("last_update_time")).alias("v")
-        )
-        winners = latest.select(BUCKET, "order_number", "v.*")
-        netted = legacy.netted_orders(legacy.order_headers(winners.drop(BUCKET)), settings)
-        buckets_of = winners.select("order_number", BUCKET)
-        return netted.join(buckets_of, "order_number", "inner").select(
-            BUCKET, *LEGACY_NETTED_SCHEMA.fieldNames()
+    def rebuild(headers: DataFrame) -> DataFrame:
+        latest = headers.groupBy(KEY, "order_number").agg(
+            F.max_by(F.struct(*cols), F.col("last_update_time")).alias("v")
         )
+        netted = legacy.netted_orders(legacy.order_headers(latest.select("order_number", "v.*")), settings)
+        keys = latest.select("order_number", KEY)
+        return netted.join(keys, "order_number").select(KEY, *LEGACY_NETTED_SCHEMA.fieldNames())
 
-    merge = BucketedMerge(spark, sale_key, buckets, where.log, where.target, rebuild)
-    run_available(stream, merge, where.checkpoint)
-    return merge.read(LEGACY_NETTED_SCHEMA)
+    land_by_key(stream, sale, where.target, where.checkpoint, rebuild)
+    return read_newest(spark, where.target, LEGACY_NETTED_SCHEMA)

@@ -18,7 +18,8 @@ SQL_DIR = Path(__file__).resolve().parents[1] / "ledgerloom" / "plans" / "sql"
 
 TABLES = (
     "ordermaster orderlines distributors catalog_skus catalog_products catalog_bundles "
-    "store_products price_rules store_customers store_orders store_order_lines store_transactions"
+    "store_products price_rules store_customers store_orders store_order_lines store_transactions "
+    "store_order_changes ordermaster_changes"
 ).split()
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from builders import money, table
 from ledgerloom.functions.columns import trimmed_long
 from ledgerloom.operators.rows import drop_mirrored
 from ledgerloom.plans import audits
-from ledgerloom.streaming.merge import BucketedMerge
+from ledgerloom.streaming import queries as sq
 
 
 def test_long_ids_survive(spark):
@@ -27,11 +28,14 @@ def test_a_later_file_is_read(spark, data_dir, scratch_dir):
 
 
 def test_empty_batches_pass(spark, scratch_dir):
-    merge = BucketedMerge(spark, "k", 4, f"{scratch_dir}/log", f"{scratch_dir}/out", lambda h: h)
-    rows = spark.createDataFrame([(1, "a")], "k long, v string")
-    for number, batch in enumerate([rows.where("false"), rows, rows.where("false")]):
-        merge.batch(batch, number)
-    assert [tuple(r) for r in merge.read(rows.schema).collect()] == [(1, "a")]
+    where = sq.Locations(f"{scratch_dir}/tables", f"{scratch_dir}/ck", "refunds")
+    folder = f"{scratch_dir}/raw/store_transactions.parquet"
+    # Made-up payments: a batch without any refund, then one refund, then none again.
+    for number, kind in enumerate(["sale", "refund", "sale"]):
+        row = {"id": number, "order_id": 1, "amount": money(5), "kind": kind, "status": "success"}
+        table(spark, "store_transactions", [row]).write.mode("append").parquet(folder)
+        totals = sq.refund_totals(spark, f"{scratch_dir}/raw", where)
+        assert [r["refunds"] for r in totals.collect()] == [1] * (number > 0)
 
 
 def test_empty_references_do_not_enter_the_join(spark):

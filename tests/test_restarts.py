@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from builders import money, table, utc
+from builders import header, money, table, utc
 from ledgerloom import jobs
 from ledgerloom.plans import refresh
 from ledgerloom.sources.schemas import SCHEMAS
@@ -72,14 +72,14 @@ def test_transaction_landing_survives_restarts(spark, scratch_dir):
         {"id": 3, "order_id": 11, "amount": money(7), "kind": "sale", "status": "failure", "created_at": utc(2024, 1, 3)},
     ]
     _write_part(spark, root, "store_transactions", first)
-    a = sq.land_transactions(spark, root, where, buckets=4)
+    a = sq.land_transactions(spark, root, where)
     assert sorted(r["id"] for r in a.collect()) == [1, 2]
-    again = sq.land_transactions(spark, root, where, buckets=4)
+    again = sq.land_transactions(spark, root, where)
     assert sorted(r["id"] for r in again.collect()) == [1, 2]
     _write_part(spark, root, "store_transactions", second)
-    b = sq.land_transactions(spark, root, where, buckets=4)
+    b = sq.land_transactions(spark, root, where)
     assert sorted(r["id"] for r in b.collect()) == [1, 2, 3]
-    totals = sq.refund_totals(spark, root, sq.Locations(f"{scratch_dir}/tables", f"{scratch_dir}/ck", "refunds"), buckets=4)
+    totals = sq.refund_totals(spark, root, sq.Locations(f"{scratch_dir}/tables", f"{scratch_dir}/ck", "refunds"))
     assert [(r["order_id"], r["refunds"], r["refund_cents"]) for r in totals.collect()] == [(10, 1, money(200))]
 
 
@@ -98,7 +98,7 @@ def test_order_upsert_takes_latest_version_and_removes_deleted(spark, scratch_di
     _write_part(spark, root, "store_transactions", [
         {"id": 7, "order_id": 1, "amount": money(19), "kind": "sale", "status": "success", "created_at": utc(2024, 1, 1)},
     ])
-    first = {r["order_id"]: r for r in sq.upsert_order_totals(spark, root, where, buckets=4).collect()}
+    first = {r["order_id"]: r for r in sq.upsert_order_totals(spark, root, where).collect()}
     assert set(first) == {1, 2} and first[1]["subtotal_amount_cents"] == money(1900)
     # Later: order 2 is deleted, order 1 gets a newer version and a late line.
     _write_part(spark, root, "store_orders", [order(2, utc(2024, 2, 1), deleted=True), order(1, utc(2024, 3, 1))])
@@ -108,13 +108,46 @@ def test_order_upsert_takes_latest_version_and_removes_deleted(spark, scratch_di
     _write_part(spark, root, "store_transactions", [
         {"id": 7, "order_id": 1, "amount": money(19), "kind": "sale", "status": "success", "created_at": utc(2024, 1, 1)},
     ])
-    second = {r["order_id"]: r for r in sq.upsert_order_totals(spark, root, where, buckets=4).collect()}
+    second = {r["order_id"]: r for r in sq.upsert_order_totals(spark, root, where).collect()}
     assert set(second) == {1}
     r = second[1]
     assert r["updated_at"] == dt.datetime(2024, 3, 1)
     assert (r["subtotal_amount_cents"], r["order_invoice_amount_cents"]) == (money(2400), money(1900))
 
 
+def test_hourly_counts_survive_restarts(spark, scratch_dir):
+    root = f"{scratch_dir}/raw"
+    where = sq.Locations(f"{scratch_dir}/tables", f"{scratch_dir}/ck", "hours")
+
+    def order(i, customer, hour, deleted=False):
+        return {"id": i, "customer_id": customer, "created_at": utc(2024, 1, 1, hour, 30), "deleted": deleted}
+
+    _write_part(spark, root, "store_orders", [order(1, 5, 8), order(2, 5, 8), order(3, None, 9)])
+    first = sq.hourly_order_counts(spark, root, where).collect()
+    assert sorted((r["window_start"].hour, r["orders"], r["buyers"]) for r in first) == [(8, 2, 1), (9, 1, 0)]
+    # Late orders of a known and a new buyer, and a deleted one.
+    _write_part(spark, root, "store_orders", [order(4, 5, 8), order(5, 6, 8), order(6, 7, 9, deleted=True)])
+    for _ in range(2):
+        again = sq.hourly_order_counts(spark, root, where).collect()
+        assert sorted((r["window_start"].hour, r["orders"], r["buyers"]) for r in again) == [(8, 4, 2), (9, 1, 0)]
+
+
+def test_legacy_merge_survives_restarts_and_writes_touched_sales_only(spark, scratch_dir):
+    root = f"{scratch_dir}/raw"
+    where = sq.Locations(f"{scratch_dir}/tables", f"{scratch_dir}/ck", "legacy")
+    _write_part(spark, root, "ordermaster", [header(i, total_invoice=money(10)) for i in (1, 2, 3)])
+    first = sq.merge_legacy_orders(spark, root, where).collect()
+    assert {r["order_number"]: r["financial_status"] for r in first} == {1: "paid", 2: "paid", 3: "paid"}
+    # Later: a refund of sale 1 arrives and sale 2 is deleted.
+    late = dt.datetime(2021, 6, 1)
+    refund = header(9, original_order=1, order_source=904, total_invoice=money(10), last_update_time=late)
+    _write_part(spark, root, "ordermaster", [refund, header(2, deleted=True, last_update_time=late)])
+    second = {r["order_number"]: r for r in sq.merge_legacy_orders(spark, root, where).collect()}
+    assert set(second) == {1, 3} and second[1]["financial_status"] == "refunded"
+    marks = spark.read.parquet(where.target).where("ll_batch = 1 and not ll_live")
+    assert sorted(r["ll_key"] for r in marks.collect()) == [1, 2]
+
+
 def test_validation_rejects_a_file_with_another_schema(spark, small_root, scratch_dir):
     from ledgerloom.sources import SchemaMismatch
     from ledgerloom.sources.validation import validate_sources
