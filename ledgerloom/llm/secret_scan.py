@@ -77,25 +77,44 @@ def randomness(value: str) -> float:
     return min(1.0, entropy / 3.5) * (0.3 if mixed == 1 else 1.0)
 
 
+def literals_of(value: list) -> list[tuple[int, int]]:
+    """Literals that a value is made of, in order and each once, through the names it uses."""
+    found: dict[tuple[int, int], None] = {}
+    seen, open_ = set(), [value]
+    while open_:
+        part = open_.pop()
+        if isinstance(part, tuple):
+            found[part] = None
+        elif id(part) not in seen:
+            seen.add(id(part))
+            open_ += reversed(part)
+    return list(found)
+
+
 def assigned_literals(text: str, threshold: float) -> list[Span]:
-    """Literals whose name and randomness together score at least ``threshold``."""
-    known: dict[str, list[tuple[int, int]]] = {}
+    """Literals whose name and randomness together score at least ``threshold``.
+
+    A value is a list of literals ``(start, end)`` and of the values of other names; it is only
+    followed to its literals if its own name is sensitive.
+    """
+    known: dict[str, list] = {}
     found: dict[tuple[int, int], None] = {}
     for target in _TARGET.finditer(text):
-        at, places = target.end(), []
+        at, value = target.end(), []
         while term := _TERM.match(text, at):
             kind = term.lastindex
             if kind == 3 and term[3] in known:
-                places += known[term[3]]
+                value.append(known[term[3]])
             elif kind is not None:
-                places.append(term.span(kind))
+                value.append(term.span(kind))
             if not (plus := _JOIN.match(text, term.end())):
                 break
             at = plus.end()
-        known[target[1]] = places = places[:16]
-        weight = name_weight(target[1])
-        if weight and weight * randomness("".join(text[a:b] for a, b in places)) >= threshold:
-            found.update(dict.fromkeys(places))
+        known[target[1]] = value
+        if weight := name_weight(target[1]):
+            places = literals_of(value)
+            if weight * randomness("".join(text[a:b] for a, b in places)) >= threshold:
+                found.update(dict.fromkeys(places))
     return [Span("literal", a, b, a) for a, b in found if a < b]
 
 

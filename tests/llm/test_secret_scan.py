@@ -48,3 +48,12 @@ def test_digest_and_redaction(spark, table, odd_rows):
     row = clean.where("doc_id = 1").first()
     assert row["text"] == "a token = '[secret]' b" and row["n_chars"] == len(row["text"])
     assert redact(None) is None and redact("plain") == "plain"
+
+
+def test_a_value_of_many_parts_is_found_whole():
+    # Made-up secret, put together from 40 pieces over two names.
+    pieces = [f'"{chr(97 + i % 26)}{i % 10}{chr(90 - i % 26)}"' for i in range(40)]
+    text = "part = " + " + ".join(pieces[:20]) + "\ncredential = part + " + " + ".join(pieces[20:]) + "\n"
+    assert [kind for kind, _ in _found(text)] == ["literal"] * 40
+    doubled = 'x = "aB3dE6gH9"\n' + "x = x + x\n" * 200 + "credential = x\n"
+    assert _found(doubled) == [("literal", "aB3dE6gH9")]
