@@ -122,7 +122,7 @@ def _judged(
     *,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    tail: float = 1e-9,
+    tail: float = 1e-4,
     min_group: int = 200,
 ) -> DataFrame:
     """One row per document with its verdict and ``row_hash``, a hash of all that it depends on."""

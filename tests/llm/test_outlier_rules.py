@@ -48,6 +48,18 @@ def test_junk_goes_and_prose_stays(spark, table, prose, odd_rows):
     assert kept.count() == 600 + 500 + 3  # with the long text and both repeated rows
 
 
+def test_moderate_junk_goes_as_well(spark, table, prose):
+    good = [(i, prose(i, 60 + i % 200) + ".") for i in range(600)]
+    words = [prose(5000 + i, 100).split() for i in range(20)]
+    # Made-up scraps of tables: a bar after every third word.
+    junk = [(1000 + i, " ".join(w + " |" * (k % 3 == 1) for k, w in enumerate(ws))) for i, ws in enumerate(words)]
+    # Nearly half of the text says the same few words again and again.
+    stuck = [(1100 + i, " ".join(ws[:55] + ws[:5] * 9)) for i, ws in enumerate(words)]
+    got = {r["doc_id"]: r for r in quality_verdicts(spark, table([*good, *junk, *stuck])).collect()}
+    assert all(got[r[0]]["kept"] for r in good)
+    assert not any(got[r[0]]["base_failed"] or got[r[0]]["kept"] for r in junk + stuck)
+
+
 def test_empty_table_and_quantile(spark, table):
     assert quality_verdicts(spark, table([])).collect() == []
     draws = np.sort(np.random.default_rng(1).chisquare(5, 200_000))
