@@ -45,8 +45,11 @@ _JOIN = re.compile(r"[ \t]*\+[ \t]*")
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "credential": 1.0,
     "credentials": 1.0, "apikey": 1.0, "token": 0.9, "privatekey": 1.0, "accesskey": 1.0, "auth": 0.8,
-    "bearer": 0.8, "signature": 0.6, "key": 0.7, "salt": 0.6, "pin": 0.5,
+    "bearer": 0.8, "signature": 0.6, "key": 0.7, "salt": 0.6, "pin": 0.6, "pass": 0.9,
 }
+#: From this weight on, a value may be a phrase of several words.
+PHRASES = 0.9
+_PIN = re.compile(r"[0-9]{4,12}")
 _PLACEHOLDER = re.compile(r"[<{$%]|example|change.?me|placeholder|your[_-]|dummy|\*{3}|\.{3}", re.I)
 
 
@@ -59,16 +62,19 @@ class Span(NamedTuple):
     value: int
 
 
-def name_weight(name: str) -> float:
-    """Sensitivity of an identifier, 0 to 1, by its words (``dbPassword``, ``db-password``)."""
+def name_words(name: str) -> list[str]:
+    """Words of an identifier (``dbPassword``, ``db-password``), and each two neighbours as one."""
     parts = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name).lower().replace("-", "_").replace(".", "_").split("_")
     pairs = [a + b for a, b in zip(parts, parts[1:], strict=False)]
-    return max((SENSITIVE.get(p, 0.0) for p in parts + pairs), default=0.0)
+    return parts + pairs
 
 
-def randomness(value: str) -> float:
-    """How much a literal looks generated, 0 to 1: entropy of its characters, classes mixed."""
-    if len(value) < 8 or _PLACEHOLDER.search(value) or any(c.isspace() for c in value):
+def randomness(value: str, *, phrases: bool = False) -> float:
+    """How much a literal looks generated, 0 to 1: entropy of its characters, classes mixed.
+
+    Literals with spaces only count if ``phrases`` is set.
+    """
+    if len(value) < 8 or _PLACEHOLDER.search(value) or not phrases and any(c.isspace() for c in value):
         return 0.0
     n = len(value)
     entropy = -sum(k / n * math.log2(k / n) for k in Counter(value).values())
@@ -77,6 +83,15 @@ def randomness(value: str) -> float:
     return min(1.0, entropy / 3.5) * (0.3 if mixed == 1 else 1.0)
 
 
+def score(name: str, value: str) -> float:
+    """How likely ``value`` is a secret, 0 to 1, if it is assigned to ``name``."""
+    words = name_words(name)
+    weight = max(SENSITIVE.get(w, 0.0) for w in words)
+    if "pin" in words and _PIN.fullmatch(value):
+        return weight
+    return weight * randomness(value, phrases=weight >= PHRASES)
+
+
 def literals_of(value: list) -> list[tuple[int, int]]:
     """Literals that a value is made of, in order and each once, through the names it uses."""
     found: dict[tuple[int, int], None] = {}
@@ -111,9 +126,9 @@ def assigned_literals(text: str, threshold: float) -> list[Span]:
                 break
             at = plus.end()
         known[target[1]] = value
-        if weight := name_weight(target[1]):
+        if any(w in SENSITIVE for w in name_words(target[1])):
             places = literals_of(value)
-            if weight * randomness("".join(text[a:b] for a, b in places)) >= threshold:
+            if score(target[1], "".join(text[a:b] for a, b in places)) >= threshold:
                 found.update(dict.fromkeys(places))
     return [Span("literal", a, b, a) for a, b in found if a < b]
 

@@ -34,6 +34,14 @@ def test_literals_by_name_and_constant():
     assert _found("The key: everything is fine. pwd = changeme-1234") == []
 
 
+def test_phrases_short_names_and_pins():
+    phrase = "correct horse battery staple"
+    text = f'passphrase = "{phrase}"\nDB_PASS = "x7Kq92mLpR4t"\ncard_pin: 4829\npin = "aB3-dE5fG7hJ"\n'
+    assert [v for _, v in _found(text)] == [phrase, "x7Kq92mLpR4t", "4829", "aB3-dE5fG7hJ"]
+    assert phrase not in redact(f'password = "{phrase}"') and "staple" not in redact(f'my_pwd = "{phrase}"')
+    assert _found(f'title = "{phrase}"\nkey = "{phrase}"\nled_pin = 13\nzip = 48291') == []
+
+
 def test_digest_and_redaction(spark, table, odd_rows):
     text = f"a token = '{HEX}' b"
     rows = {r["doc_id"]: r for r in scan_secrets(table([(1, text), *odd_rows])).collect()}
