@@ -51,9 +51,9 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
     return int(set_bits.view(np.int64)[0])
 
 
-def fingerprints(documents: DataFrame, *, shingle: int = 3) -> DataFrame:
-    """``doc_id, fingerprint`` (signed long) of every document."""
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+def fingerprints(documents: DataFrame, *more: Column, shingle: int = 3) -> DataFrame:
+    """``doc_id``, the columns ``more`` and ``fingerprint`` (signed long) of every document."""
+    texts = documents.select("doc_id", *more, F.col("text").cast("binary").alias("text"))
     return replace_column(texts, "text", lambda t: (fingerprint(t, shingle),), "fingerprint long")
 
 
@@ -199,11 +199,42 @@ def near_duplicates(
     )
 
 
-def keep_one_per_group(spark: SparkSession, documents: DataFrame, **options: int) -> DataFrame:
-    """``documents`` without those whose component is named by another document.
+def keep_one_per_group(
+    spark: SparkSession, documents: DataFrame, *, shingle: int = 3, radius: int = 2
+) -> DataFrame:
+    """One row of ``documents`` per group of texts that are linked to each other.
 
-    Rows that share a ``doc_id`` stay or go together; rows with a NULL ``doc_id`` stay.
+    Rows are grouped by their own text, whatever their ``doc_id``: the row with the smallest
+    ``doc_id`` stays, one without a ``doc_id`` only if the group has no other. Of rows that are the
+    same in every column one stays.
     """
-    groups = near_duplicates(spark, documents, **options)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(others, "doc_id", "left_anti").select(*documents.columns)
+    checkpoint_dir(spark)
+    marks = fingerprints(documents, _row_hash(documents).alias("row_hash"), shingle=shingle)
+    marks = marks.groupBy("fingerprint", "doc_id", "row_hash").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash")
+    first = marks.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    links = near_links(marks.select("fingerprint", F.col("fingerprint").alias("node")).distinct(), radius=radius)
+    components = connected_components(spark, links).withColumnRenamed("node", "fingerprint")
+    chosen = (
+        first.join(components, "fingerprint", "left")
+        .groupBy(F.coalesce("component", "fingerprint").alias("component"))
+        .agg(F.min("first").alias("first"))
+        .select(F.col("first.doc_id").alias("chosen_id"), F.col("first.row_hash").alias("chosen_hash"))
+    )
+    same = F.col("chosen_id").eqNullSafe(F.col("doc_id")) & (F.col("chosen_hash") == F.col("row_hash"))
+    rows = marks.join(chosen, same, "left").select(
+        F.col("doc_id").alias("mark_id"), F.col("row_hash").alias("mark_hash"), "copies",
+        F.col("chosen_hash").isNotNull().alias("stays"),
+    ).checkpoint()
+    # Most rows stay as they are; only those that go or come several times are looked up.
+    own = F.col("mark_id").eqNullSafe(documents["doc_id"]) & (F.col("mark_hash") == _row_hash(documents))
+    single = documents.join(rows.where("not stays or copies > 1"), own, "left_anti")
+    repeated = documents.join(rows.where("stays and copies > 1"), own, "left_semi")
+    repeated = repeated.withColumn("row_hash", _row_hash(repeated)).dropDuplicates(["doc_id", "row_hash"])
+    return single.union(repeated.select(*documents.columns))
+
+
+def _row_hash(documents: DataFrame) -> Column:
+    # A NULL leaves a hash as it was, so which of the columns are NULL is hashed too.
+    used = [documents[c] for c in documents.columns]
+    return F.xxhash64(*used, *[c.isNull() for c in used])

@@ -46,6 +46,15 @@ def test_groups_of_documents(spark, table, prose, odd_rows):
     assert kept == set(expected.values())
 
 
+def test_one_row_stays_of_each_text(spark, table, prose):
+    a, b, c, d = (prose(70 + i, 80) for i in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (3, c, "en", "mail"), (None, c), (None, d), (None, d)]
+    docs = table(rows).repartition(3)
+    kept = keep_one_per_group(spark, docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == sorted([(a, 1), (b, 2), (c, 3), (d, None)])
+
+
 @pytest.mark.parametrize("bound", [4096, 3])
 def test_links_join_exactly_the_near_ones(spark, bound):
     rnd = random.Random(3)
