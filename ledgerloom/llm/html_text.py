@@ -30,9 +30,11 @@ INLINE = frozenset(
 REGIONS = frozenset("html body main article section div td center".split())
 #: Elements that never belong to the main text.
 LEFT_OUT = frozenset(
-    "script style noscript template head nav footer aside form button select textarea iframe svg object "
+    "script style noscript template head title nav footer aside form button select textarea iframe svg object "
     "dialog menu".split()
 )
+#: Elements that can stand in a page's head; any other one ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
 #: Class names and ids (or their last word) of the same kinds of elements.
 NAMES = frozenset(
@@ -83,7 +85,14 @@ class LineParser(HTMLParser):
             self.tags = 0
         self.text.clear()
 
+    def end_head(self) -> None:
+        """Close a head whose end tag is missing."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         self.tags += 1
         if tag not in INLINE:
             self.cut()
@@ -120,6 +129,8 @@ class LineParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_head()
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
 

@@ -26,6 +26,12 @@ def test_only_the_article_is_kept(page):
     assert main_text(page.format(body)) == f"{FIRST} Short & bold é. {LAST}"
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<img src=a>", ""])
+def test_a_head_may_lack_its_end_tag(start):
+    assert main_text(f"<html><head><title>T</title><meta name=a>\n{start}{FIRST}") == FIRST
+    assert main_text(f"<html><title>T</title>{start}{FIRST}") == FIRST
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain text"), (3, "u", "plain text"), (None, "u", "<p>"),
             (4, "u", "<div>" * 3000 + "deep"), (5, "u", "<p>" + "word " * 200_000), (6, "u", "<p>a<br>😀</p><!-- x")]
