@@ -2,9 +2,9 @@
 
 A page is read as a stream of parser events and cut into lines at block tags. Each line has a
 ratio of text to tags; smoothed with a Gaussian along the page, the lines above one standard
-deviation are content. The content lines name the region they share (an article, or else the
-innermost element that holds nearly all of them), and every line of that region is returned in
-page order, short paragraphs between long ones included. Menus, page headers, footers, sidebars,
+deviation are content, and so is every line of an article. The smallest element that holds all
+content lines is the region, and every line of it is returned in page order, short paragraphs
+between long ones included. Menus, page headers, footers, sidebars,
 notices, adverts, forms, scripts and reader comments are left out wherever they stand, by tag,
 role or class name.
 """
@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
@@ -70,6 +71,7 @@ class LineParser(HTMLParser):
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, int, bool]] = []  # tag, element number, left out
         self.articles: set[int] = set()
+        self.mains: set[int] = set()
         self.count = self.tags = 0
         self.text: list[str] = []
 
@@ -107,11 +109,11 @@ class LineParser(HTMLParser):
                     break
         out = bool(self.open and self.open[-1][2]) or tag in LEFT_OUT
         if not out and (attrs or tag == "header") and tag not in ("html", "body", "main"):
-            inside = any(n in self.articles for _, n, _ in self.open)
+            inside = any(n in self.articles or n in self.mains for _, n, _ in self.open)
             out = (tag == "header" and not inside) or _named(dict(attrs), inside)
         self.count += 1
         if tag in ("article", "main") and not out:
-            self.articles.add(self.count)
+            (self.articles if tag == "article" else self.mains).add(self.count)
         self.open.append((tag, self.count, out))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -150,18 +152,15 @@ def content_region(lines: list[tuple[str, int, tuple[int, ...]]], articles: set[
     smooth = [_blur(r) / _blur(n) for r, n in zip(_near(padded), _near(ones), strict=True)]
     mean = sum(smooth) / len(smooth)
     limit = min(math.sqrt(sum((s - mean) ** 2 for s in smooth) / len(smooth)), max(smooth))
-    weight: dict[int, int] = {}
+    paths = [
+        path for (_, _, path), s in zip(lines, smooth, strict=True) if s >= limit or not articles.isdisjoint(path)
+    ]
+    # What the least and the greatest path share, all paths share.
+    ends = zip(min(paths), max(paths), strict=False)
+    shared = [a for a, _ in takewhile(lambda pair: pair[0] == pair[1], ends)]
     held = Counter(element for _, _, path in lines for element in path)
-    total = 0
-    for (text, _, path), s in zip(lines, smooth, strict=True):
-        if s >= limit:
-            total += len(text)
-            for element in path:
-                weight[element] = weight.get(element, 0) + len(text)
-    inner = [e for e in weight if e in articles and 2 * weight[e] > total]
     # An element around a single line is a paragraph, not a region.
-    outer = [e for e in weight if 10 * weight[e] >= 9 * total and held[e] > 1]
-    return max(inner or outer, default=0)
+    return max((e for e in shared if e in articles or held[e] > 1), default=0)
 
 
 def main_text(html: str | None) -> str:

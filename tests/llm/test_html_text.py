@@ -32,6 +32,20 @@ def test_a_head_may_lack_its_end_tag(start):
     assert main_text(f"<html><title>T</title>{start}{FIRST}") == FIRST
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<main><article><p>{0}<p>{0}</article><nav>Next</nav><article><p>{1}</article></main>",
+        "<main><article><p>{0}<p>{0}<p>{0}</article><article>{1}</article></main>",
+        "<div><div><p>{0}<p>{0}<p>{0}<p>{0}<p>{0}<p>{0}<p>{0}<p>{0}<p>{0}<p>{0}</div><div><p>{1}</div></div>",
+    ],
+)
+def test_all_parts_of_a_split_text_are_kept(page):
+    end = "The harbour closes at nine in the evening."
+    text = main_text(f"<body><ul class=menu><li>Home</ul>{page.format(FIRST, end)}<footer>Imprint</footer>")
+    assert text == " ".join([FIRST] * page.count("{0}") + [end])
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain text"), (3, "u", "plain text"), (None, "u", "<p>"),
             (4, "u", "<div>" * 3000 + "deep"), (5, "u", "<p>" + "word " * 200_000), (6, "u", "<p>a<br>😀</p><!-- x")]
