@@ -1,13 +1,14 @@
 """Chat conversations from messages that quote each other.
 
 Messages are read like mail: ``>`` in front of a line quotes it, ``> >`` quotes a quotation. The
-outermost quoted passages are normalised and hashed, and joined to the passages that other
-messages wrote themselves; the message found is the one replied to. Replies are then followed to
+outermost quoted passages that somebody wrote are normalised and hashed, and joined to the passages
+that earlier messages wrote themselves; the message with most of them is the one replied to. Replies are then followed to
 the first message of their thread, and every message is returned without quotations, at its depth
 in the thread.
 
-Passages are reduced to one original per hash before the join, so an often repeated sentence
-matches once, and threads are followed by doubling pointers, without gathering any of them.
+Passages that many messages wrote are not joined message by message: messages with the same set of
+them are one candidate, of which the latest before each reply is found in sorted order. Threads are
+followed by doubling pointers, without gathering any of them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import re
 
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import forest_nodes, walk_to_roots
@@ -24,6 +25,8 @@ from .rows import replace_column
 
 _QUOTE = re.compile(r"(?:[ \t]*>)+[ \t]?")
 _WORD = re.compile(r"\w+")
+#: Passages with more writers than this are compared by sets.
+COMMON = 16
 
 
 def quote_levels(text: str) -> list[tuple[int, str]]:
@@ -61,11 +64,103 @@ def read_message(text: str | None) -> tuple[str | None, list[int], list[int]]:
     return ("\n\n".join(own) if quoted else text), hashes[0], hashes[1]
 
 
+def deeper_quotes(text: str | None) -> list[list[int]]:
+    """Hashes of the passages quoted at the second level, the third, and so on."""
+    levels: dict[int, list[int]] = {}
+    for level, passage in quote_levels(text or ""):
+        if level > 1 and (h := passage_hash(passage)) is not None:
+            levels.setdefault(level, []).append(h)
+    return [levels[level] for level in sorted(levels)]
+
+
+def _before(source: str) -> Column:
+    conv, turn = F.col(f"{source}.conv_id"), F.col(f"{source}.turn")
+    return (conv < F.col("conv_id")) | ((conv == F.col("conv_id")) & (turn < F.col("turn")))
+
+
+def _latest_before(rows: DataFrame) -> DataFrame:
+    """``rows`` without a ``source``, each with the last one of its ``kind`` at an earlier place.
+
+    Rows are dealt by ranges of places, so a kind with very many rows is spread over many tasks.
+    """
+    dealt = (
+        rows.repartitionByRange("kind", "conv_id", "turn").withColumn("part", F.spark_partition_id()).checkpoint()
+    )
+    place = Window.partitionBy("kind", "part").orderBy("conv_id", "turn", F.col("source").isNotNull())
+    earlier = Window.partitionBy("kind").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = dealt.groupBy("kind", "part").agg(F.max("source").alias("last"))
+    parts = parts.select("kind", "part", F.max("last").over(earlier).alias("carried"))
+    near = F.last("source", ignorenulls=True).over(place.rowsBetween(Window.unboundedPreceding, 0))
+    found = dealt.withColumn("near", near).where("source is null").join(parts, ["kind", "part"])
+    return found.withColumn("source", F.coalesce("near", "carried")).where("source is not null")
+
+
+def quoted_messages(parsed: DataFrame) -> DataFrame:
+    """``id, quoted_id``: the earlier message that wrote most of the passages a message quotes."""
+    wrote = parsed.where("conv_id is not null and turn is not null").select(
+        F.explode(F.array_distinct("own")).alias("h"), F.struct("conv_id", "turn", "id").alias("source")
+    )
+    passages = wrote.groupBy("h").agg(F.min("source").alias("first"), (F.count(F.lit(1)) > COMMON).alias("common"))
+    passages = passages.checkpoint()
+    levels = F.concat(F.array("quoted"), F.col("deeper"))
+    wanted = (
+        parsed.select("id", "conv_id", "turn", F.posexplode(levels).alias("level", "hashes"))
+        .select("id", "conv_id", "turn", "level", F.explode(F.array_distinct("hashes")).alias("h"))
+        .join(passages, "h")
+        .where(_before("first"))
+        .groupBy("id", "conv_id", "turn", "level")
+        .agg(
+            F.collect_list(F.when(~F.col("common"), F.col("h"))).alias("rare"),
+            F.sort_array(F.collect_list(F.when(F.col("common"), F.col("h")))).alias("often"),
+        )
+        .groupBy("id", "conv_id", "turn")
+        .agg(F.min_by(F.struct("rare", "often"), "level").alias("q"))
+        .select("id", "conv_id", "turn", "q.*")
+        .checkpoint()
+    )
+    # The common passages of every message that wrote some.
+    sets = (
+        wrote.join(passages.where("common").select("h"), "h")
+        .groupBy("source")
+        .agg(F.sort_array(F.collect_list("h")).alias("kind"))
+        .checkpoint()
+    )
+    by_rare = (
+        wanted.select("id", "conv_id", "turn", "often", F.explode("rare").alias("h"))
+        .join(wrote.join(passages.where("not common").select("h"), "h"), "h")
+        .where(_before("source"))
+        .groupBy("id", "often", "source")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(sets, "source", "left")
+        .withColumn("both", F.when(F.col("kind").isNull(), 0).otherwise(F.size(F.array_intersect("often", "kind"))))
+        .withColumn("n", F.col("n") + F.col("both"))
+        .groupBy("id")
+        .agg(F.max(F.struct("n", "source")).alias("best"))
+        .checkpoint()
+    )
+    # Common passages alone can only win where nothing else matches more than all of them.
+    left = wanted.join(by_rare, "id", "left").where("size(often) > 0 and coalesce(best.n, 0) <= size(often)")
+    asked = left.select("often").distinct().select("often", F.explode("often").alias("h"))
+    kinds = sets.select("kind").distinct().select("kind", F.explode("kind").alias("h"))
+    shared = asked.join(kinds, "h").groupBy("often", "kind").agg(F.count(F.lit(1)).alias("n"))
+    readers = left.join(shared, "often").select(
+        "kind", "conv_id", "turn", F.lit(None).cast(sets.schema["source"].dataType).alias("source"), "id", "n"
+    )
+    writers = sets.select(
+        "kind", "source.conv_id", "source.turn", "source", F.lit(None).cast("string").alias("id"),
+        F.lit(None).cast("long").alias("n"),
+    )
+    by_common = _latest_before(readers.union(writers)).select("id", F.struct("n", "source").alias("best"))
+    best = by_rare.union(by_common).groupBy("id").agg(F.max("best").alias("best"))
+    return best.select("id", F.col("best.source.id").alias("quoted_id"))
+
+
 def reply_threads(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """``thread_id, depth, conv_id, turn, role, text, reply_to`` for every different message.
 
-    A message replies to the earliest message that wrote one of the passages it quotes: one of its
-    own conversation if there is any, else one of a smaller ``conv_id``. Without a quotation that
+    A message replies to the earlier one that wrote most of the passages it quotes, of several to the
+    latest; messages of a smaller ``conv_id`` are earlier than its own conversation. Deeper quotations
+    count if no passage of the first level was written before. Without a quotation that
     leads anywhere it replies to the turn before its own. ``thread_id`` and ``reply_to`` are keys of
     the form ``conv_id:turn:hash``; sorted by thread and depth, every message follows the one it
     answers. Repeated rows count once. Messages without conversation or turn start a thread unless
@@ -80,30 +175,14 @@ def reply_threads(spark: SparkSession, messages: DataFrame) -> DataFrame:
     )
     rows = messages.select("conv_id", "turn", "role", "text").distinct().withColumn("id", key)
     parsed = replace_column(
-        rows.select("*", F.col("text").alias("raw")).drop("text"), "raw", read_message,
-        "text string, own array<bigint>, quoted array<bigint>",
+        rows.select("*", F.col("text").alias("raw")).drop("text"), "raw",
+        lambda t: (*read_message(t), deeper_quotes(t)),
+        "text string, own array<bigint>, quoted array<bigint>, deeper array<array<bigint>>",
     ).checkpoint()
-    wrote = parsed.where("conv_id is not null and turn is not null").select(
-        F.explode("own").alias("h"), F.struct("conv_id", "turn", "id").alias("source")
-    )
-    local = wrote.groupBy("h", F.col("source.conv_id").alias("conv_id")).agg(F.min("source").alias("near"))
-    anywhere = local.groupBy("h").agg(F.min("near").alias("far"))
-    quotes = parsed.select("id", "conv_id", "turn", F.explode("quoted").alias("h"))
-    linked = (
-        quotes.join(local, ["h", "conv_id"], "left")
-        .join(anywhere, "h", "left")
-        .select(
-            "id",
-            F.when(F.col("near.turn") < F.col("turn"), F.col("near")).alias("near"),
-            F.when(F.col("far.conv_id") < F.col("conv_id"), F.col("far")).alias("far"),
-        )
-        .groupBy("id")
-        .agg(F.coalesce(F.min("near"), F.min("far"))["id"].alias("quoted_id"))
-    )
     before = parsed.groupBy("conv_id", (F.col("turn") + 1).alias("turn")).agg(F.min("id").alias("before_id"))
     edges = (
         parsed.select("id", "conv_id", "turn")
-        .join(linked, "id", "left")
+        .join(quoted_messages(parsed), "id", "left")
         .join(before, ["conv_id", "turn"], "left")
         .select("id", F.coalesce("quoted_id", "before_id").alias("parent"))
     )

@@ -47,6 +47,27 @@ def test_replies_follow_their_quotations(spark):
     assert at[1, 3]["text"] == "Five." and at[3, 0]["text"] == "Hello"
 
 
+def test_most_quoted_passages_decide(spark):
+    rows = [
+        (1, 0, "user", "Thanks!\n\nWhere is the harbour?"),
+        (1, 1, "assistant", "Down the hill."),
+        (1, 2, "user", "Thanks!\n\nAnd the station?"),
+        (1, 3, "assistant", "Next to it."),
+        (1, 4, "user", "> Thanks!\n>\n> And the station?\n\nI ask that too."),
+        (1, 5, "user", "> > Down the hill.\n\nWhich hill?"),
+        (1, 6, "user", "> Thanks!\n\nWelcome."),
+    ]
+    # Two passages that very many messages wrote, together only in one of them.
+    rows += [(2 + i, 0, "user", "Thanks!" if i % 2 else "Bye.") for i in range(80)]
+    rows += [(40, 1, "user", "Bye.\n\nThanks!"), (90, 0, "user", "> Thanks!\n>\n> Bye.\n\nSee you.")]
+    rows += [(91, 0, "user", "> Bye.\n\nSee you."), (92, 0, "user", "> Thanks!\n>\n> Next to it.\n\nFine.")]
+    got, at = _threads(spark, rows)
+    assert len(got) == len(rows)
+    parent = {k: tuple(map(int, r["reply_to"].split(":")[:2])) for k, r in at.items() if r["reply_to"]}
+    assert parent[1, 4] == (1, 2) and parent[1, 5] == (1, 1) and parent[1, 6] == (1, 2)
+    assert parent[90, 0] == (40, 1) and parent[91, 0] == (80, 0) and parent[92, 0] == (81, 0)
+
+
 def test_odd_messages(spark):
     rows = [
         (1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, 0, None, "hi"), (1, 1, "user", None), (1, 2, "user", ""),
