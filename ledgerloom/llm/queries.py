@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from .repeated_passages import remove_repeats
 from .rule_ensemble import score_quality
 from .secret_scan import scan_secrets
 from .simhash import near_duplicates
+from .token_alignment import align_documents
 from .toxicity import score_toxicity
 
 
@@ -70,3 +73,17 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of each web page."""
     return extract_pages(_table(spark, root, "pages"))
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in each document.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default that of TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return align_documents(
+        spark,
+        _table(spark, root, "documents"),
+        byte_level=f"{folder}/byte_bpe_50k.json",
+        pieces=f"{folder}/piece_bpe_32k.model",
+    )
