@@ -15,6 +15,7 @@ The table of pair counts grows with the corpus, so it is looked up block by bloc
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from functools import cache, partial
 
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 from .blocks import in_blocks, pack, unpack, with_answers
 
+#: How byte-level tokenizers cut a text before they merge bytes: endings, words, numbers, signs, spaces.
+CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: From this many links on, a group is counted by its different ids instead of link by link.
 WIDE = 4096
 
@@ -44,6 +47,7 @@ class Tokenizers:
         # Spark runs as many tasks as there are cores; threads of their own would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.a = Tokenizer.from_file(byte_level)
@@ -53,6 +57,13 @@ class Tokenizers:
         ids = range(self.a.get_vocab_size())
         self.a_bytes = [bytes(letters.get(c, 63) for c in self.a.id_to_token(i) or "") for i in ids]
         self.b_bytes = [self._piece(i) for i in range(self.b.get_piece_size())]
+        # Where ids are numbered in the order of merges, a second library finds the same ids in a third
+        # of the time.
+        self.ranked = None
+        if self._merges_in_order(byte_level):
+            special = {i for i, t in self.a.get_added_tokens_decoder().items() if t.special}
+            ranks = {t: i for i, t in enumerate(self.a_bytes) if i not in special}
+            self.ranked = tiktoken.Encoding("ranked", pat_str=CUTS, mergeable_ranks=ranks, special_tokens={})
         self.a_length = np.fromiter(map(len, self.a_bytes), np.int64)
         self.b_length = np.fromiter(map(len, self.b_bytes), np.int64)
         self.a_count, self.b_count = len(self.a_bytes), len(self.b_bytes)
@@ -64,6 +75,24 @@ class Tokenizers:
             for i in range(count)
         ]
 
+    def _merges_in_order(self, byte_level: str) -> bool:
+        with open(byte_level, encoding="utf-8") as f:
+            file = json.load(f)
+        cuts = file["pre_tokenizer"] or {}
+        if file["normalizer"] or cuts.get("type") != "ByteLevel" or not cuts.get("use_regex", True):
+            return False
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"])
+        made = [file["model"]["vocab"].get("".join(pair)) for pair in pairs]
+        return made == list(range(256, 256 + len(made)))
+
+    def _a_ids(self, text: str) -> np.ndarray:
+        if self.ranked:
+            try:
+                return self.ranked.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+            except ValueError:  # its expression engine gives up on very long runs of spaces
+                pass
+        return np.array(self.a.encode(text, add_special_tokens=False).ids, np.int64)
+
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
@@ -72,13 +101,12 @@ class Tokenizers:
         """Ids of both sides' tokens per text; None where their bytes are not those of the text."""
         spaced = [" " + t for t in texts]
         found = []
-        a_side = self.a.encode_batch_fast(spaced, add_special_tokens=False)
         b_side = self.b.encode(texts, num_threads=1, return_type="numpy")
-        for text, a, b in zip(spaced, a_side, b_side, strict=True):
-            a_ids, raw = a.ids, text.encode()
-            same = b"".join([self.a_bytes[i] for i in a_ids]) == raw
-            same = same and b"".join([self.b_bytes[i] for i in b.tolist()]) == raw
-            found.append((np.array(a_ids, np.int64), b.astype(np.int64)) if same and len(b) else None)
+        for text, b in zip(spaced, b_side, strict=True):
+            a, raw = self._a_ids(text), text.encode()
+            same = b"".join(map(self.a_bytes.__getitem__, a.tolist())) == raw
+            same = same and b"".join(map(self.b_bytes.__getitem__, b.tolist())) == raw
+            found.append((a, b.astype(np.int64)) if same and len(b) else None)
         return found
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[int, str, np.ndarray, np.ndarray]:

@@ -68,6 +68,15 @@ def test_documents_match_a_plain_alignment(spark, table, odd_rows):
     assert pairs == {(x, y): (n, n == best[x]) for (x, y), n in documents.items()}
 
 
+def test_both_libraries_find_the_same_ids(prose):
+    tokenizers = Tokenizers(**FILES)
+    texts = [prose(i, 300) for i in range(20)] + ["It's 12½  ＡＢ\u00a0x\n\n  y <|endoftext|>", " " * 2_000_000 + "x" * 100_000]
+    ranked = [tokenizers._a_ids(t).tolist() for t in texts]
+    assert tokenizers.ranked
+    tokenizers.ranked = None
+    assert ranked == [tokenizers._a_ids(t).tolist() for t in texts]
+
+
 def test_empty_table(spark, table):
     assert align_documents(spark, table([]), **FILES).collect() == []
     assert align_documents(spark, table([(None, None), (1, "")]), **FILES).count() == 2
