@@ -17,6 +17,7 @@ from .secret_scan import scan_secrets
 from .simhash import near_duplicates
 from .token_alignment import align_documents
 from .toxicity import score_toxicity
+from .word_classes import score_texts
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -75,6 +76,11 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return extract_pages(_table(spark, root, "pages"))
 
 
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of each document under a bigram model of word classes."""
+    return score_texts(spark, _table(spark, root, "documents"))
+
+
 def token_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """How the tokens of two public tokenizers line up in each document.
 
