@@ -15,10 +15,14 @@ from ledgerloom.llm.word_classes import score_texts, transitions
 NOUNS, VERBS, JOINS = ([f"{k}{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(80)] for k in "nvj")
 
 
-def _story(seed, words=300, nouns=80):
-    """Made-up text in which nouns, verbs and joining words always follow each other."""
+def _story(seed, words=300):
+    """Made-up text in which nouns, verbs and joining words always follow each other.
+
+    Every other word is one of the first five of its kind.
+    """
     rnd = random.Random(seed)
-    return " ".join(rnd.choice((NOUNS[:nouns], VERBS, JOINS)[i % 3]) for i in range(words))
+    kinds = [(k[:5], k) for k in (NOUNS, VERBS, JOINS)]
+    return " ".join(rnd.choice(rnd.choice(kinds[i % 3])) for i in range(words))
 
 
 def _held_out(i):
@@ -42,10 +46,10 @@ def test_base_scores_and_counts(spark, table, odd_rows):
         assert r["score"] < 0 and r["perplexity"] == pytest.approx(10 ** (-r["score"] / r["n_tokens"]))
 
 
-@pytest.mark.parametrize(("share", "nouns"), [(1e-5, 80), (1e-2, 5)])
-def test_word_order_is_learned(spark, table, share, nouns):
-    """With all words exchanged, and with all but five nouns placed by their neighbours."""
-    rows = [(i, _story(i, nouns=nouns)) for i in range(80)]
+@pytest.mark.parametrize("share", [1e-5, 1e-2])
+def test_word_order_is_learned(spark, table, share):
+    """With all words exchanged, and with all but the usual ones placed by their neighbours."""
+    rows = [(i, _story(i)) for i in range(80)]
     got = [r for r in score_texts(spark, table(rows), classes=6, share=share).collect() if r["held_out"]]
     gain = sum(r["score"] - r["base_score"] for r in got) / sum(r["n_known"] for r in got)
     # Knowing which of three kinds comes next is worth about log10(3) per word, if all classes are found.
