@@ -213,7 +213,8 @@ def _blocks(spark: SparkSession, documents: DataFrame, byte_level: str, pieces:
     checkpoint_dir(spark)
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     schema = BLOCK.format(documents.schema["doc_id"].dataType.simpleString())
-    return in_blocks(texts, partial(encode_block, byte_level=byte_level, pieces=pieces), schema).checkpoint()
+    encode = partial(encode_block, byte_level=byte_level, pieces=pieces)
+    return in_blocks(texts, encode, schema, bound=1 << 23).checkpoint()
 
 
 def align_documents(spark: SparkSession, documents: DataFrame, *, byte_level: str, pieces: str) -> DataFrame:
