@@ -263,7 +263,8 @@ def allocate_kits(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     with ``kit_line`` n > 0 whose order holds a header n lines above it under the same promo.
     The header's price is shared by weight = catalog price × quantity over all components of
     the same (order, header SKU, promo); two copies of a kit under one promo therefore share a
-    denominator. Allocations are rounded half up to whole hundredths of a cent exactly.
+    denominator. Allocations are rounded half up to whole hundredths of a cent exactly. Components
+    of a header that carries no revenue get 0.
     """
     kl = _kit_lines(lines, settings)
     headers = kl.where(F.col("is_header"))
@@ -302,8 +303,10 @@ def allocate_kits(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         F.col("weight_cents").isNotNull() & (F.col("denominator_cents") != 0),
         round_ratio(F.col("weight_cents"), F.col("denominator_cents")),
     ).otherwise(F.lit(0).cast(CENTS))
+    # A header that carries no revenue has none to share.
+    priced = F.col("header_sku") != settings.zero_priced_header
     alloc = F.when(
-        F.col("weight_cents").isNotNull() & (F.col("denominator_cents") != 0),
+        priced & F.col("weight_cents").isNotNull() & (F.col("denominator_cents") != 0),
         round_ratio(F.col("header_total_cents") * F.col("weight_cents"), F.col("denominator_cents")),
     ).otherwise(F.lit(0).cast(CENTS))
     comp_out = comp_rows.select(

@@ -215,8 +215,8 @@ def order_lines(
     """Lines of both systems restricted to orders of ``orders_df``, with buyer status and order facts.
 
     ``store_lines`` come from ``storefront_line_facts``, ``legacy_lines`` from
-    ``legacy_line_facts``, which know no storefront product, variant or gift card. The inner join on (order_source, order_id) also drops the lines of
-    mirrored and test orders.
+    ``legacy_line_facts``, which know no storefront product, variant or gift card. The inner join on
+    (order_source, order_id) also drops the lines of mirrored and test orders.
     """
     cols = [
         "order_id",
@@ -235,6 +235,10 @@ def order_lines(
         "catalog_id",
         "product_id",
         "variant_id",
+        "variant_name",
+        "product_tag",
+        "fulfillable_quantity",
+        "line_price_cents",
         "gift_card",
     ]
     s = store_lines.select(
@@ -254,6 +258,10 @@ def order_lines(
         "catalog_id",
         "product_id",
         "variant_id",
+        F.col("variant_title").alias("variant_name"),
+        "product_tag",
+        "fulfillable_quantity",
+        "line_price_cents",
         "gift_card",
     ).select(*cols)
     lg = legacy_lines.select(
@@ -271,6 +279,9 @@ def order_lines(
         F.col("catalog_type").alias("bundle_line_kind"),
         F.col("order_line").alias("line_position"),
         *[F.lit(None).cast("long").alias(c) for c in ("catalog_id", "product_id", "variant_id")],
+        *[F.lit(None).cast("string").alias(c) for c in ("variant_name", "product_tag")],
+        F.lit(None).cast("int").alias("fulfillable_quantity"),
+        (F.col("price_cents") * F.col("quantity_ordered")).cast("decimal(38,2)").alias("line_price_cents"),
         F.lit(None).cast("boolean").alias("gift_card"),
     ).select(*cols)
     lines = union_sources({STOREFRONT: s, LEGACY: lg})

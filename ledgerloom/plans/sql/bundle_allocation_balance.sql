@@ -41,7 +41,7 @@ alloc AS (
          CASE WHEN c.w IS NOT NULL AND d.d <> 0
               THEN CAST((2 * CAST(c.w AS HUGEINT) * 100 + CAST(d.d AS HUGEINT)) // (2 * CAST(d.d AS HUGEINT)) AS DECIMAL(38, 2)) / 100
               ELSE 0 END AS share,
-         CASE WHEN c.w IS NOT NULL AND d.d <> 0
+         CASE WHEN c.hsku <> '0' AND c.w IS NOT NULL AND d.d <> 0
               THEN sign(c.htotal) * CAST((2 * abs(CAST(c.htotal AS HUGEINT)) * CAST(c.w AS HUGEINT) * 100 + CAST(d.d AS HUGEINT))
                                          // (2 * CAST(d.d AS HUGEINT)) AS DECIMAL(38, 2)) / 100
               ELSE 0 END AS allocated_revenue_cents

@@ -102,12 +102,22 @@ dist_full AS (
   FROM dist_mart m LEFT JOIN distributors d ON d.distributor_id = m.brand_ambassador_id
 )
 ,
-boxsku AS (
-  SELECT DISTINCT v.sku FROM (SELECT unnest(variants) AS v, tags FROM store_products WHERE deleted = false)
-  WHERE list_contains(tags, 'LoyaltyBox') AND v.sku IS NOT NULL
+box_variants AS (
+  SELECT DISTINCT v.id FROM (SELECT unnest(variants) AS v, tags FROM store_products WHERE deleted = false)
+  WHERE list_contains(tags, 'LoyaltyBox')
+),
+spread AS (
+  SELECT line_id, sum(al.amount) AS amount
+  FROM (SELECT DISTINCT id AS line_id, order_id, unnest(discount_allocations) AS al FROM store_order_lines)
+  JOIN (SELECT DISTINCT id AS order_id, a.index AS app_index
+        FROM (SELECT id, unnest(discount_applications) AS a FROM store_orders)
+        WHERE a.target_selection = 'explicit' AND a.target_type = 'line_item' AND a.allocation_method = 'across') x
+    USING (order_id)
+  WHERE al.discount_application_index = x.app_index
+  GROUP BY line_id
 ),
 sln AS (
-  SELECT l.*, coalesce(l.sku IN (SELECT sku FROM boxsku), false) AS is_box FROM store_order_lines l
+  SELECT l.*, coalesce(l.variant_id IN (SELECT id FROM box_variants WHERE id IS NOT NULL), false) AS is_box FROM store_order_lines l
 ),
 apps AS (
   SELECT id AS order_id, a.index AS app_index,
@@ -164,7 +174,7 @@ sf_priced AS (
          CAST(l.price * 100 * l.quantity - bd AS DECIMAL(38, 2)),
          CAST(l.pre_tax_price * 100 AS DECIMAL(38, 2)),
          CAST(round(l.price * 100 * l.quantity - bd - l.pre_tax_price * 100, 0) AS DECIMAL(38, 2))
-  FROM (SELECT *, coalesce(list_sum(list_transform(list_distinct(discount_allocations), lambda a: a.amount)), 0) * 100 AS bd FROM sln) l
+  FROM (SELECT sln.*, coalesce(e.amount, 0) * 100 AS bd FROM sln LEFT JOIN spread e ON e.line_id = sln.id) l
   WHERE NOT l.is_box AND l.id NOT IN (SELECT line_id FROM mb)
 )
 ,
@@ -210,7 +220,7 @@ alloc AS (
          CASE WHEN c.w IS NOT NULL AND d.d <> 0
               THEN CAST((2 * CAST(c.w AS HUGEINT) * 100 + CAST(d.d AS HUGEINT)) // (2 * CAST(d.d AS HUGEINT)) AS DECIMAL(38, 2)) / 100
               ELSE 0 END AS share,
-         CASE WHEN c.w IS NOT NULL AND d.d <> 0
+         CASE WHEN c.hsku <> '0' AND c.w IS NOT NULL AND d.d <> 0
               THEN sign(c.htotal) * CAST((2 * abs(CAST(c.htotal AS HUGEINT)) * CAST(c.w AS HUGEINT) * 100 + CAST(d.d AS HUGEINT))
                                          // (2 * CAST(d.d AS HUGEINT)) AS DECIMAL(38, 2)) / 100
               ELSE 0 END AS allocated_revenue_cents

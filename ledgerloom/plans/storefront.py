@@ -402,13 +402,17 @@ def variants(prod: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------- lines
 
 
-def box_skus(prod: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """SKUs of subscription-box variants (variants of live products tagged as boxes)."""
-    v = variants(prod)
+def sold_variants(prod: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per variant of a live product: whether it is a subscription box, and its gift tag if it has one."""
+    gift = settings.keep_storefront_title_tag
     return (
-        v.where(F.array_contains("tags", settings.box_tag) & F.col("sku").isNotNull())
-        .select("sku")
-        .distinct()
+        variants(prod)
+        .where(F.col("variant_id").isNotNull())
+        .groupBy("variant_id")
+        .agg(
+            F.max(F.array_contains("tags", settings.box_tag)).alias("is_box"),
+            F.max(F.when(F.array_contains("tags", gift), F.lit(gift))).alias("product_tag"),
+        )
     )
 
 
@@ -417,113 +421,106 @@ def priced_lines(
 ) -> DataFrame:
     """Storefront lines with a price waterfall; subscription-box members priced from their box.
 
-    A discount application titled ``<text> - <sku>`` links the box line of that SKU in the same
+    Of a line's discount allocations only those count that an explicit discount spreads across line
+    items. A discount application titled ``<text> - <sku>`` links the box line of that SKU in the same
     order to the lines it is allocated to (its members). Box lines themselves are dropped. A
     member's share of the box is its price over the prices of the members of the same boxes;
     the box price and pre-tax price (rounded to whole dollars, at most the two boxes with the
     lowest line ids) are split by that share, exactly to the hundredth of a cent.
-    """
-    boxes = box_skus(prod, settings).withColumn("_box", F.lit(True))
-    ln = lines.join(dimension(boxes), "sku", "left").withColumn("is_box", F.col("_box").isNotNull()).drop("_box")
 
-    apps = orders.select(F.col("id").alias("order_id"), F.explode("discount_applications").alias("a"))
-    apps = apps.select(
-        "order_id",
-        F.col("a.index").alias("app_index"),
-        F.ltrim(F.get(split_tokens(F.col("a.title"), "-"), 1)).alias("box_sku"),
-    ).where(F.col("box_sku").isNotNull())
-    box_lines = ln.where(F.col("is_box")).select(
-        "order_id",
-        F.col("sku").alias("box_sku"),
+    Applications and box lines are looked up per order, so lines are shuffled once, by order.
+    """
+    ln = lines.join(dimension(sold_variants(prod, settings)), "variant_id", "left").withColumn(
+        "is_box", F.coalesce("is_box", F.lit(False))
+    )
+    box = F.struct(
         F.col("id").alias("box_line_id"),
+        F.round(F.col("price") * F.col("quantity"), 0).cast(WHOLE).alias("box_subtotal"),
+        F.round(F.col("pre_tax_price"), 0).cast(WHOLE).alias("box_pre_tax"),
+        F.col("sku").alias("box_sku"),
         F.col("order_id").alias("box_order_id"),
         F.col("title").alias("box_title"),
         F.col("quantity").alias("box_quantity"),
         cents("price").alias("box_price_cents"),
         cents("pre_tax_price").alias("box_pre_tax_cents"),
-        F.round(F.col("price") * F.col("quantity"), 0).cast(WHOLE).alias("box_subtotal"),
-        F.round(F.col("pre_tax_price"), 0).cast(WHOLE).alias("box_pre_tax"),
     )
-    box_apps = apps.join(box_lines, ["order_id", "box_sku"], "inner")
-    allocs = ln.select(
-        F.col("id").alias("line_id"),
-        "order_id",
-        F.explode(F.array_distinct("discount_allocations")).alias("al"),
-    ).select("line_id", "order_id", F.col("al.discount_application_index").alias("app_index"))
-    links = allocs.join(box_apps, ["order_id", "app_index"], "inner")
-    member_boxes = links.groupBy("line_id").agg(
-        F.array_sort(
-            F.array_distinct(
-                F.collect_list(
-                    F.struct(
-                        "box_line_id",
-                        "box_subtotal",
-                        "box_pre_tax",
-                        "box_sku",
-                        "box_order_id",
-                        "box_title",
-                        "box_quantity",
-                        "box_price_cents",
-                        "box_pre_tax_cents",
-                    )
-                )
-            )
-        ).alias("boxes")
-    )
-    # Only lines with discount allocations can belong to a box; the others skip the lookup
-    # (and its shuffle by line id) and simply have no boxes.
-    items = ln.where(~F.col("is_box"))
-    allocated = F.coalesce(F.size("discount_allocations"), F.lit(0)) > 0
-    m = (
-        items.where(allocated)
-        .join(member_boxes.withColumnRenamed("line_id", "id"), "id", "left")
-        .unionByName(items.where(~allocated), allowMissingColumns=True)
-    )
-    first_two = F.slice(F.col("boxes"), 1, 2)
-    m = (
-        m.withColumn("is_member", F.col("boxes").isNotNull())
-        .withColumn("box_key", F.transform("boxes", lambda b: b["box_line_id"]))
-        .withColumn(
-            "box_subtotal",
-            F.aggregate(first_two, F.lit(0).cast(WHOLE), lambda a, b: (a + b["box_subtotal"]).cast(WHOLE)),
-        )
-        .withColumn(
-            "box_pre_tax",
-            F.aggregate(first_two, F.lit(0).cast(WHOLE), lambda a, b: (a + b["box_pre_tax"]).cast(WHOLE)),
-        )
-        .withColumn("price_cents", cents("price"))
+    order_boxes = (
+        ln.where(F.col("is_box") & F.col("sku").isNotNull())
+        .groupBy("order_id")
+        .agg(F.array_sort(F.collect_list(box)).alias("order_boxes"))
     )
-    # A member's share of its boxes is its price over the prices of the members of the same
-    # boxes; box values are whole dollars and shares exact to the hundredth of a cent.
+    apps = orders.select(
+        F.col("id").alias("order_id"),
+        F.transform(
+            "discount_applications",
+            lambda a: F.struct(
+                a["index"].alias("index"),
+                F.ltrim(F.get(split_tokens(a["title"], "-"), 1)).alias("box_sku"),
+                (
+                    (a["target_selection"] == "explicit")
+                    & (a["target_type"] == "line_item")
+                    & (a["allocation_method"] == "across")
+                ).alias("counts"),
+            ),
+        ).alias("apps"),
+    )
+    m = ln.where(~F.col("is_box")).join(apps, "order_id", "left").join(order_boxes, "order_id", "left")
+    allocated = F.array_distinct("discount_allocations")
+
+    def applied(allocation: Column) -> Column:
+        return F.filter("apps", lambda p: p["index"] == allocation["discount_application_index"])
+
+    own_skus = F.flatten(F.transform(allocated, lambda al: F.transform(applied(al), lambda p: p["box_sku"])))
+    counted = F.filter(allocated, lambda al: F.exists(applied(al), lambda p: p["counts"]))
+    m = m.withColumns(
+        {
+            "boxes": F.filter("order_boxes", lambda b: F.array_contains(own_skus, b["box_sku"])),
+            "bundle_discount_cents": (_array_sum(counted, lambda a: a["amount"]) * 100).cast(CENTS),
+            "price_cents": cents("price"),
+            "line_price_cents": (F.col("price") * F.col("quantity") * 100).cast(CENTS),
+        }
+    ).withColumn("is_member", F.coalesce(F.size("boxes"), F.lit(0)) > 0)
+    m = m.withColumn("boxes", F.when(F.col("is_member"), F.col("boxes")))
+
+    def dollars(field: str) -> Column:
+        first_two = F.slice(F.col("boxes"), 1, 2)
+        total = F.aggregate(first_two, F.lit(0).cast(WHOLE), lambda a, b: (a + b[field]).cast(WHOLE))
+        return total * 100
+
+    # Box values are whole dollars and shares exact to the hundredth of a cent.
     members = allocate_pro_rata(
         m.where("is_member").withColumns(
-            {"_sub_total": F.col("box_subtotal") * 100, "_pre_total": F.col("box_pre_tax") * 100}
+            {
+                "box_key": F.transform("boxes", lambda b: b["box_line_id"]),
+                "_sub_total": dollars("box_subtotal"),
+                "_pre_total": dollars("box_pre_tax"),
+            }
         ),
         ["order_id", "box_key"],
         "price_cents",
         {"subtotal_cents": "_sub_total", "pre_tax_cents": "_pre_total"},
     ).withColumn("bundle_discount_cents", (F.col("price_cents") - F.col("subtotal_cents")).cast(CENTS))
-    ordinary = m.where(~F.col("is_member"))
-    disc = _array_sum(F.array_distinct("discount_allocations"), lambda a: a["amount"]) * 100
-    ordinary = (
-        ordinary.withColumn("bundle_discount_cents", disc.cast(CENTS))
-        .withColumn(
-            "subtotal_cents",
-            (F.col("price_cents") * F.col("quantity") - F.col("bundle_discount_cents")).cast(CENTS),
-        )
-        .withColumn("pre_tax_cents", cents("pre_tax_price"))
+    ordinary = m.where("not is_member").withColumns(
+        {
+            "subtotal_cents": (F.col("line_price_cents") - F.col("bundle_discount_cents")).cast(CENTS),
+            "pre_tax_cents": cents("pre_tax_price"),
+        }
     )
     cols = [
         F.col("id").alias("order_line_id"),
         "order_id",
         "product_id",
         "variant_id",
+        "variant_title",
+        "product_tag",
         "index",
         "sku",
         "title",
         "properties",
         "quantity",
+        "fulfillable_quantity",
         "price_cents",
+        "line_price_cents",
         "bundle_discount_cents",
         "subtotal_cents",
         "pre_tax_cents",

@@ -128,10 +128,13 @@ def test_value_priced_and_zero_headers(spark):
         line(1, 7, 1, "2836", "9.00", flag_2="P"),
         line(2, 7, 2, "A", "15.00", kit_line=1, flag_2="C"),
         line(3, 7, 3, "0", "5.00", flag_2="M"),
+        line(4, 7, 4, "B", "20.00", kit_line=1, flag_2="C"),
     ]
     alloc, _ = _kit_model(spark, [header(7)], lines, products, bundles)
     got = _rows(alloc.where("is_header"), "order_line_id", "allocated_revenue_cents")
     assert got == {1: (Decimal("1500.00"),), 3: (Decimal("0.00"),)}
+    parts = _rows(alloc.where("not is_header"), "order_line_id", "share", "allocated_revenue_cents")
+    assert parts == {2: (Decimal("1.00"), Decimal("900.00")), 4: (Decimal("1.00"), Decimal("0.00"))}
 
 
 def test_refund_statuses_and_filters(spark):
@@ -254,7 +257,7 @@ def _box_case(spark):
         spark,
         "store_order_lines",
         [
-            {"id": 50, "order_id": 5, "sku": "900", "title": "Box", "price": money(29.99), "quantity": 1, "pre_tax_price": money(26.50), "total_discount": money(0), "tax_lines": [], "discount_allocations": []},
+            {"id": 50, "order_id": 5, "variant_id": 91, "sku": "900", "title": "Box", "price": money(29.99), "quantity": 1, "pre_tax_price": money(26.50), "total_discount": money(0), "tax_lines": [], "discount_allocations": []},
             {"id": 51, "order_id": 5, "sku": "A", "title": "A", "price": money(10), "quantity": 1, "pre_tax_price": money(0), "total_discount": money(10), "tax_lines": [], "discount_allocations": [(0, money(10))]},
             {"id": 52, "order_id": 5, "sku": "B", "title": "B", "price": money(30), "quantity": 1, "pre_tax_price": money(0), "total_discount": money(30), "tax_lines": [], "discount_allocations": [(0, money(30))]},
         ],
@@ -272,6 +275,33 @@ def test_subscription_box_member_pricing(spark):
     }
 
 
+def test_boxes_are_found_by_variant(spark):
+    """A box line without an SKU is still dropped; its SKU on another variant is an ordinary line."""
+    lines, orders, products = _box_case(spark)
+    lines = lines.withColumn("sku", F.when(F.col("id") == 50, None).when(F.col("id") == 51, "900").otherwise(F.col("sku")))
+    got = _rows(sf.priced_lines(lines, orders, products), "order_line_id", "subtotal_cents", "is_member")
+    assert got == {51: (Decimal("1000.00"), False), 52: (Decimal("3000.00"), False)}
+
+
+def test_only_explicit_discounts_across_lines_count(spark):
+    kinds = [
+        ("explicit", "line_item", "across"), ("all", "line_item", "across"),
+        ("explicit", "shipping_line", "across"), ("explicit", "line_item", "each"), ("explicit", "line_item", "across"),
+    ]
+    orders = [{"id": 5, "discount_applications": [(i, f"Sale {i}", *k) for i, k in enumerate(kinds)]}]
+    allocated = [(i, money(1 + i)) for i in range(5)] + [(0, money(1))]
+    lines = [
+        {"id": 1, "order_id": 5, "price": money(20), "quantity": 2, "pre_tax_price": money(30), "discount_allocations": allocated},
+        {"id": 2, "order_id": 6, "price": money(20), "quantity": 1, "pre_tax_price": money(19), "discount_allocations": allocated},
+    ]
+    tables = (table(spark, "store_order_lines", lines), table(spark, "store_orders", orders), table(spark, "store_products", []))
+    got = _rows(sf.priced_lines(*tables), "order_line_id", "bundle_discount_cents", "subtotal_cents", "order_discount_cents")
+    assert got == {
+        1: (Decimal("600.00"), Decimal("3400.00"), Decimal("400.00")),
+        2: (Decimal("0.00"), Decimal("2000.00"), Decimal("100.00")),
+    }
+
+
 def test_storefront_bundle_purchase(spark):
     props = (
         '[{"name": "_bundle", "value": "Trio"}, {"name": "_price", "value": "$30.00"},'
