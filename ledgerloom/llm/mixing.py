@@ -166,8 +166,9 @@ def mix_documents(spark: SparkSession, documents: DataFrame, **options: float) -
     plan = plan.withColumnsRenamed({"doc_id": "read_id", "source": "read_source", "n_tokens": "read_tokens"})
     own = documents.drop("pass", "position")
     same = (
-        F.col("read_id").eqNullSafe(own["doc_id"])
-        & (F.col("read_source") == source_name(own["source"]))
-        & (F.col("read_tokens") == token_count(own["text"]))
+        plan["read_id"].eqNullSafe(own["doc_id"])
+        & (plan["read_source"] == source_name(own["source"]))
+        & (plan["read_tokens"] == token_count(own["text"]))
     )
-    return own.join(plan, same).drop("read_id", "read_source", "read_tokens")
+    # Told apart by table, since the documents may have columns of the same names.
+    return own.join(plan, same).select(*[own[c] for c in own.columns], plan["pass"], plan["position"])

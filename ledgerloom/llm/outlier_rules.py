@@ -169,7 +169,7 @@ def keep_good_documents(spark: SparkSession, documents: DataFrame, **options: fl
     """``documents`` without the rejected rows; rows that share a ``doc_id`` are judged one by one."""
     bad = _judged(spark, documents, **options).where("not kept")
     bad = bad.select(F.col("doc_id").alias("bad_id"), F.col("row_hash").alias("bad_hash")).distinct()
-    same = F.col("bad_id").eqNullSafe(documents["doc_id"]) & (F.col("bad_hash") == _row_hash(documents))
+    same = bad["bad_id"].eqNullSafe(documents["doc_id"]) & (bad["bad_hash"] == _row_hash(documents))
     return documents.join(bad, same, "left_anti")
 
 

@@ -188,17 +188,27 @@ def near_duplicates(
     """
     checkpoint_dir(spark)
     marks = fingerprints(documents, shingle=shingle).checkpoint()
-    distinct = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    links = near_links(distinct.where("node is not null"), radius=radius)
-    components = connected_components(spark, links)
-    named = distinct.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    first = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    components = _components(spark, marks, radius)
+    grouped = first.join(components, "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
     )
+    names = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = grouped.join(names, "component").select("fingerprint", "component_id")
     return marks.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
+def _components(spark: SparkSession, marks: DataFrame, radius: int) -> DataFrame:
+    """``fingerprint, component`` of all fingerprints that are linked to another one.
+
+    Fingerprints themselves are linked, so texts without a ``doc_id`` connect others like any text.
+    """
+    nodes = marks.select("fingerprint", F.col("fingerprint").alias("node")).distinct()
+    return connected_components(spark, near_links(nodes, radius=radius)).withColumnRenamed("node", "fingerprint")
+
+
 def keep_one_per_group(
     spark: SparkSession, documents: DataFrame, *, shingle: int = 3, radius: int = 2
 ) -> DataFrame:
@@ -213,8 +223,7 @@ def keep_one_per_group(
     marks = marks.groupBy("fingerprint", "doc_id", "row_hash").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash")
     first = marks.groupBy("fingerprint").agg(F.min(order).alias("first"))
-    links = near_links(marks.select("fingerprint", F.col("fingerprint").alias("node")).distinct(), radius=radius)
-    components = connected_components(spark, links).withColumnRenamed("node", "fingerprint")
+    components = _components(spark, marks, radius)
     chosen = (
         first.join(components, "fingerprint", "left")
         .groupBy(F.coalesce("component", "fingerprint").alias("component"))
@@ -227,11 +236,10 @@ def keep_one_per_group(
         F.col("chosen_hash").isNotNull().alias("stays"),
     ).checkpoint()
     # Most rows stay as they are; only those that go or come several times are looked up.
-    own = F.col("mark_id").eqNullSafe(documents["doc_id"]) & (F.col("mark_hash") == _row_hash(documents))
+    own = rows["mark_id"].eqNullSafe(documents["doc_id"]) & (rows["mark_hash"] == _row_hash(documents))
     single = documents.join(rows.where("not stays or copies > 1"), own, "left_anti")
     repeated = documents.join(rows.where("stays and copies > 1"), own, "left_semi")
-    repeated = repeated.withColumn("row_hash", _row_hash(repeated)).dropDuplicates(["doc_id", "row_hash"])
-    return single.union(repeated.select(*documents.columns))
+    return single.union(repeated.dropDuplicates())
 
 
 def _row_hash(documents: DataFrame) -> Column:

@@ -55,6 +55,21 @@ def test_one_row_stays_of_each_text(spark, table, prose):
     assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == sorted([(a, 1), (b, 2), (c, 3), (d, None)])
 
 
+def test_texts_without_an_id_connect_others(spark, table, prose):
+    words = prose(8, 400).split()
+    texts = [" ".join([*["changed"] * i, *words[i:]]) for i in range(40)]
+    marks = [_plain(t) for t in texts]
+
+    def near(i, j):
+        return (marks[i] ^ marks[j]).bit_count() <= 2
+
+    span = range(len(texts))
+    a, middle, b = next((i, j, k) for i in span for j in span for k in span if near(i, j) and near(j, k) and not near(i, k))
+    rows = [(1, texts[a]), (None, texts[middle]), (5, texts[b])]
+    assert [r["component_id"] for r in near_duplicates(spark, table(rows)).collect()] == [1, 1, 1]
+    assert near_duplicates(spark, table(rows[1:2])).first()["component_id"] is None
+
+
 @pytest.mark.parametrize("bound", [4096, 3])
 def test_links_join_exactly_the_near_ones(spark, bound):
     rnd = random.Random(3)
