@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from ledgerloom.llm.html_text import extract_pages, main_text
@@ -46,6 +48,32 @@ def test_all_parts_of_a_split_text_are_kept(page):
     assert text == " ".join([FIRST] * page.count("{0}") + [end])
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<nav>Home</nav><article class="post category-search tag-social"><p>{0}<p>{1}</article>',
+        '<ul class=menu><li>Home</ul><div class="post type-post category-newsletter"><p>{0}<p>{1}</div>',
+        '<div class="page-with-sidebar"><article><p>{0}<p>{1}</article><div class=sidebar>More</div></div>',
+        '<div class="layout-right-sidebar"><article><p>{0}<p>{1}</article><aside>More</aside></div>',
+        "<form action=/><nav>Home</nav><input><article><p>{0}<p>{1}</article><footer>Imprint</footer></form>",
+        "<form action=/><nav>Home</nav><div><p>{0}<p>{1}</div><footer>Imprint</footer></form>",
+        '<div id="social"><main><p>{0}<p>{1}</main></div>',
+        '<main><p>{0}<p>{1}</main><div class=related><article>Another story of some length</article></div>',
+    ],
+)
+def test_names_and_frames_never_cost_the_article(page):
+    assert main_text(f"<body>{page.format(FIRST, LAST)}") == f"{FIRST} {LAST}"
+
+
+def test_deep_pages_take_linear_time():
+    def seconds(depth):
+        start = time.process_time()
+        assert main_text("<div><b>x</i>" * depth + "</p>" * depth + "deep").endswith("deep")
+        return time.process_time() - start
+
+    assert seconds(40_000) < 20 * max(seconds(5_000), 0.02)
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain text"), (3, "u", "plain text"), (None, "u", "<p>"),
             (4, "u", "<div>" * 3000 + "deep"), (5, "u", "<p>" + "word " * 200_000), (6, "u", "<p>a<br>😀</p><!-- x")]
