@@ -2,8 +2,8 @@
 
 Three shapes are always reported: an assignment to a password-like word (``assign``), a cloud
 access key (``access``) and a long hexadecimal run (``hex``). Beyond them the text is lexed as
-source or configuration code into pairs of a name and its literals: quoted strings, bare values,
-and strings joined by ``+``. A name on the right-hand side stands for the literals it was given
+source or configuration code into pairs of a name and its literals: quoted strings, values written
+out without quotes, and several of them joined by ``+``; unknown names, calls and plain words are none. A name on the right-hand side stands for the literals it was given
 before, so a value is found where it is written even if a harmless constant carries it to the
 sensitive name. A pair is scored by how sensitive the name is and how random its literal looks.
 """
@@ -14,6 +14,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -49,7 +50,8 @@ SENSITIVE = {
 }
 #: From this weight on, a value may be a phrase of several words.
 PHRASES = 0.9
-_PIN = re.compile(r"[0-9]{4,12}")
+_NAME = re.compile(r"[A-Za-z_$][\w$-]*(?:\.[\w$-]+)*", re.ASCII)
+_CHANGE = re.compile(r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
 _PLACEHOLDER = re.compile(r"[<{$%]|example|change.?me|placeholder|your[_-]|dummy|\*{3}|\.{3}", re.I)
 
 
@@ -69,67 +71,95 @@ def name_words(name: str) -> list[str]:
     return parts + pairs
 
 
-def randomness(value: str, *, phrases: bool = False) -> float:
-    """How much a literal looks generated, 0 to 1: entropy of its characters, classes mixed.
+class Value:
+    """What a name stands for: literals ``(start, end)`` and values of other names, in order.
 
-    Literals with spaces only count if ``phrases`` is set.
+    Only what scoring needs is added up, so a value made from long ones costs no more than its parts.
     """
-    if len(value) < 8 or _PLACEHOLDER.search(value) or not phrases and any(c.isspace() for c in value):
-        return 0.0
-    n = len(value)
-    entropy = -sum(k / n * math.log2(k / n) for k in Counter(value).values())
-    tests = (str.islower, str.isupper, str.isdigit, lambda c: not c.isalnum())
-    mixed = sum(any(t(c) for c in value) for t in tests)
-    return min(1.0, entropy / 3.5) * (0.3 if mixed == 1 else 1.0)
-
-
-def score(name: str, value: str) -> float:
-    """How likely ``value`` is a secret, 0 to 1, if it is assigned to ``name``."""
-    words = name_words(name)
-    weight = max(SENSITIVE.get(w, 0.0) for w in words)
-    if "pin" in words and _PIN.fullmatch(value):
-        return weight
-    return weight * randomness(value, phrases=weight >= PHRASES)
-
-
-def literals_of(value: list) -> list[tuple[int, int]]:
-    """Literals that a value is made of, in order and each once, through the names it uses."""
-    found: dict[tuple[int, int], None] = {}
-    seen, open_ = set(), [value]
-    while open_:
-        part = open_.pop()
-        if isinstance(part, tuple):
-            found[part] = None
-        elif id(part) not in seen:
-            seen.add(id(part))
-            open_ += reversed(part)
-    return list(found)
 
+    def __init__(self) -> None:
+        self.parts: list[tuple[int, int] | Value] = []
+        self.length = 0
+        self.letters: Counter[str] = Counter()
+        self.placeholder = False
+
+    def add_literal(self, text: str, span: tuple[int, int]) -> None:
+        self.parts.append(span)
+        self.length += len(text)
+        self.letters.update(text)
+        self.placeholder |= bool(_PLACEHOLDER.search(text))
+
+    def add_value(self, other: Value) -> None:
+        self.parts.append(other)
+        self.length += other.length
+        self.letters.update(other.letters)
+        self.placeholder |= other.placeholder
+
+    def randomness(self, *, phrases: bool = False) -> float:
+        """How much the value looks generated, 0 to 1: entropy of its characters, classes mixed.
+
+        Values with spaces only count if ``phrases`` is set.
+        """
+        if self.length < 8 or self.placeholder or (not phrases and any(c.isspace() for c in self.letters)):
+            return 0.0
+        entropy = -sum(k / self.length * math.log2(k / self.length) for k in self.letters.values())
+        tests = (str.islower, str.isupper, str.isdigit, lambda c: not c.isalnum())
+        mixed = sum(any(t(c) for c in self.letters) for t in tests)
+        return min(1.0, entropy / 3.5) * (0.3 if mixed == 1 else 1.0)
+
+    def score(self, name: str) -> float:
+        """How likely this is a secret, 0 to 1, if it is assigned to ``name``."""
+        words = name_words(name)
+        weight = max(SENSITIVE.get(w, 0.0) for w in words)
+        if "pin" in words and 4 <= self.length <= 12 and all(c in "0123456789" for c in self.letters):
+            return weight
+        return weight * self.randomness(phrases=weight >= PHRASES)
+
+    def literals(self, seen: set[int]) -> Iterator[tuple[int, int]]:
+        """Literals of this value that no value in ``seen`` has given yet."""
+        open_: list[tuple[int, int] | Value] = [self]
+        while open_:
+            part = open_.pop()
+            if isinstance(part, tuple):
+                yield part
+            elif id(part) not in seen:
+                seen.add(id(part))
+                open_ += reversed(part.parts)
+
+
+def is_bare_literal(text: str) -> bool:
+    """Whether an unquoted value is written out, as in configuration files, rather than named or called.
+
+    Names, paths of names, calls and plain words are not; letters and digits that keep changing are.
+    """
+    if any(c in "()[]{}" for c in text):
+        return False
+    changes = len(_CHANGE.findall(text))
+    return changes >= 3 or (not _NAME.fullmatch(text) and (changes > 0 or text.isdigit()))
 
-def assigned_literals(text: str, threshold: float) -> list[Span]:
-    """Literals whose name and randomness together score at least ``threshold``.
 
-    A value is a list of literals ``(start, end)`` and of the values of other names; it is only
-    followed to its literals if its own name is sensitive.
-    """
-    known: dict[str, list] = {}
+def assigned_literals(text: str, threshold: float) -> list[Span]:
+    """Literals whose name and randomness together score at least ``threshold``."""
+    known: dict[str, Value] = {}
     found: dict[tuple[int, int], None] = {}
+    seen: set[int] = set()
     for target in _TARGET.finditer(text):
-        at, value = target.end(), []
+        at, value = target.end(), Value()
         while term := _TERM.match(text, at):
             kind = term.lastindex
-            if kind == 3 and term[3] in known:
-                value.append(known[term[3]])
+            if kind is not None and kind > 2:
+                if term[kind] in known:
+                    value.add_value(known[term[kind]])
+                elif is_bare_literal(term[kind]):
+                    value.add_literal(term[kind], term.span(kind))
             elif kind is not None:
-                value.append(term.span(kind))
+                value.add_literal(term[kind], term.span(kind))
             if not (plus := _JOIN.match(text, term.end())):
                 break
             at = plus.end()
         known[target[1]] = value
-        if any(w in SENSITIVE for w in name_words(target[1])):
-            places = literals_of(value)
-            if score(target[1], "".join(text[a:b] for a, b in places)) >= threshold:
-                found.update(dict.fromkeys(places))
+        if any(w in SENSITIVE for w in name_words(target[1])) and value.score(target[1]) >= threshold:
+            found.update(dict.fromkeys(value.literals(seen)))
     return [Span("literal", a, b, a) for a, b in found if a < b]
 
 
@@ -167,7 +197,8 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     """One row per document: counts per known shape, a digest of them, and all spans.
 
     Spans are ``kind:start:end`` in code points, end exclusive, joined by commas. A NULL or empty
-    text has none: zero counts, the digest of the empty string and empty ``spans``.
+    text has none: zero counts, the digest of the empty string and empty ``spans``. Repeated rows are
+    scanned each time, an empty table gives an empty result, and long texts take linear time.
     """
     fields = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
     return replace_column(documents.select("doc_id", "text"), "text", _digest, fields)

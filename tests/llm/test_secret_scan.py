@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 from ledgerloom.llm.secret_scan import find_secrets, redact, redact_secrets, scan_secrets
 
@@ -65,3 +66,28 @@ def test_a_value_of_many_parts_is_found_whole():
     assert [kind for kind, _ in _found(text)] == ["literal"] * 40
     doubled = 'x = "aB3dE6gH9"\n' + "x = x + x\n" * 200 + "credential = x\n"
     assert _found(doubled) == [("literal", "aB3dE6gH9")]
+
+
+def test_ordinary_code_and_prose_stay():
+    text = (
+        "const key = props.itemKey1;\nforeign_key = models.ForeignKey(User)\nsignature = inspect.signature(func)\n"
+        "key: Introduction\ntoken_count = len(tokens)\nsecret_key = settings.SECRET_KEY_V2\nauth = Auth0Client(a, b)\n"
+        "sort_key = row[1]\nsalt: Sea-salt\npass = pass2\n"
+    )
+    assert _found(text) == [] and redact(text) == text
+
+
+def test_unquoted_values_of_settings_are_found():
+    # Made-up values.
+    text = "export DB_PASS=x7Kq92mLpR4t\nprivate-key: 9f-Qz!83hd-K2\n"
+    assert [v for _, v in _found(text)] == ["x7Kq92mLpR4t", "9f-Qz!83hd-K2"]
+
+
+def test_long_code_takes_linear_time():
+    def seconds(lines):
+        start = time.process_time()
+        text = 'key = "aB3dE6gH9"\n' + 'key = key + "b"\nmy_key = key + "c"\n' * lines
+        assert _found(text)
+        return time.process_time() - start
+
+    assert seconds(8_000) < 25 * max(seconds(1_000), 0.01)
