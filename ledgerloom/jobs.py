@@ -14,7 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import analytics, audits, catalog, history, identity, legacy, mart_checks, marts, models, refresh, sponsors
+from .operators.rows import live_rows, not_true
+from .plans import analytics, audits, catalog, history, identity, legacy, mart_checks, marts, models, order_times
+from .plans import recommendations, refresh, sponsors
 from .plans import storefront as sf
 from .session import checkpoint_dir
 from .settings import DEFAULT, Settings
@@ -863,6 +865,31 @@ def order_change_history(spark: SparkSession, root: str, model: Model | None = N
     )
 
 
+def open_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Orders waiting to be shipped at the end of each day in both systems, and since when."""
+    src = model_for(spark, root).src
+    states = history.order_states(
+        src.store_orders, src.store_order_changes, src.ordermaster, src.ordermaster_changes
+    )
+    return order_times.open_orders_by_day(states)
+
+
+def time_to_refund_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of storefront orders refunded within so many days of purchase, per buyer status."""
+    m = model_for(spark, root)
+    orders = sf.order_attributes(m.src.store_orders, m.settings).where(not_true("test"))
+    return order_times.refund_curve(
+        orders.select("order_id", "created_at", "distributor_status"), m.src.store_transactions
+    )
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products that each storefront customer is most likely to buy next."""
+    src = model_for(spark, root).src
+    placed = live_rows(src.store_orders).where(not_true("test"))
+    return recommendations.recommendations(recommendations.purchases(placed, src.store_order_lines))
+
+
 def bonus_period_restatement(spark: SparkSession, root: str) -> DataFrame:
     """Refunds landing in a later business month than their sale."""
     m = model_for(spark, root)

@@ -8,18 +8,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import CENTS, cents, wall_clock
+from ..operators.rows import not_true
+from ..settings import DEFAULT, Settings
 from .marts import LEGACY, STOREFRONT
 
 
 def order_versions(
     store_orders: DataFrame, store_changes: DataFrame, headers: DataFrame, header_changes: DataFrame
+) -> DataFrame:
+    """Published columns of ``order_states``."""
+    states = order_states(store_orders, store_changes, headers, header_changes)
+    return states.drop("created_at", "is_open")
+
+
+def order_states(
+    store_orders: DataFrame,
+    store_changes: DataFrame,
+    headers: DataFrame,
+    header_changes: DataFrame,
+    settings: Settings = DEFAULT,
 ) -> DataFrame:
     """Order versions of both systems from their tables and change feeds, in any order of delivery.
 
+    ``created_at`` is the order's creation and ``is_open`` tells whether it waited to be shipped then.
+
     All orders count, deleted ones, test orders and refund headers too. Of versions with the same time
     the one synced last remains, then the one from the change feed. Versions without a time come first.
     """
 
+    waiting = (
+        (F.col("deleted") == F.lit(False))
+        & not_true("test")
+        & F.col("cancelled_at").isNull()
+        & ~F.col("financial_status").isin("refunded", "voided")
+        & ~F.col("fulfillment_status").eqNullSafe("fulfilled")
+    )
+    unshipped = (
+        (F.col("deleted") == F.lit(False))
+        & (F.col("order_source") != settings.refund_source)
+        & (F.col("order_status") == settings.unfulfilled_status)
+    )
+
     def storefront(rows: DataFrame, changed: bool) -> DataFrame:
         return rows.select(
             F.lit(STOREFRONT).alias("order_source"),
@@ -31,6 +60,8 @@ def order_versions(
                 F.col("financial_status").alias("status"),
                 F.lit(None).cast(CENTS).alias("invoice_cents"),
                 "deleted",
+                wall_clock("created_at", "UTC").alias("created_at"),
+                F.coalesce(waiting, F.lit(False)).alias("is_open"),
             ).alias("v"),
         )
 
@@ -45,6 +76,8 @@ def order_versions(
                 F.col("order_status").cast("string").alias("status"),
                 cents("total_invoice").alias("invoice_cents"),
                 "deleted",
+                F.col("entry_date").cast("timestamp_ntz").alias("created_at"),
+                F.coalesce(unshipped, F.lit(False)).alias("is_open"),
             ).alias("v"),
         )
 
@@ -68,4 +101,6 @@ def order_versions(
         "v.status",
         "v.invoice_cents",
         "v.deleted",
+        "v.created_at",
+        "v.is_open",
     )
