@@ -22,6 +22,7 @@ from .session import checkpoint_dir
 from .settings import DEFAULT, Settings
 from .sources import Sources, validation
 from .sources.sinks import publish_view, read_or_create_marker, write_mart
+from .streaming import alerts
 from .streaming import queries as stream_queries
 
 
@@ -1069,6 +1070,11 @@ def order_stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     return stream_queries.hourly_order_counts(spark, root, where)
 
 
+def unpaid_order_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Storefront orders without a successful payment an hour after they were placed."""
+    return alerts.unpaid_orders(spark, root, _stream_locations(spark, root, "unpaid_orders"))
+
+
 def orders_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Storefront order totals kept current by merging order, line and payment streams."""
     where = _stream_locations(spark, root, "order_totals")
