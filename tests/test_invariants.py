@@ -54,7 +54,10 @@ def test_processed_is_subset_without_cancelled(spark, root):
 
 
 def test_single_kits_allocate_back_to_their_price(spark, root):
-    """With one header and every component priced, allocations add up within rounding."""
+    """With one header and every component priced, allocations add up within rounding.
+
+    A header that carries no revenue has none to share: its components get exactly 0.
+    """
     m = jobs.Model(spark, root)
     a = m.kit_allocation
     comps = a.where(~F.col("is_header"))
@@ -67,9 +70,11 @@ def test_single_kits_allocate_back_to_their_price(spark, root):
         F.count_distinct("header_line_id").alias("headers"),
     )
     single = groups.where("headers = 1 AND priced = n AND d > 0")
-    assert single.count() > 0
-    bad = single.where(F.abs(F.col("alloc") - F.col("h")) > F.col("n") * 0.005).count()
-    assert bad == 0
+    free = F.col("header_sku") == m.settings.zero_priced_header
+    assert single.where(free).count() > 0 and single.where(~free).count() > 0
+    expected = F.when(free, F.lit(0)).otherwise(F.col("h"))
+    allowed = F.when(free, F.lit(0)).otherwise(F.col("n") * 0.005)
+    assert single.where(F.abs(F.col("alloc") - expected) > allowed).count() == 0
 
 
 def test_legacy_net_law(spark, root):
