@@ -31,7 +31,7 @@ VECTOR = {
     "upper": (lambda: F.asin(F.sqrt(F.least(ratio("n_upper", "word_chars"), F.lit(1.0)))), 0.05),
     "length": (lambda: F.log(F.greatest(ratio("word_chars", "n_words"), F.lit(1.0))), 0.08),
     "repeats": (lambda: F.asin(F.sqrt(ratio("n_repeat_words", "n_words"))), 0.15),
-}
+}
 
 
 #: Parts into which the rows of a group are dealt when they meet the group's estimate.
@@ -149,7 +149,7 @@ def _judged(
         "doc_id", "row_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)).alias("kept"),
         "distance",
-    )
+    )
 
 
 def quality_verdicts(spark: SparkSession, documents: DataFrame, **options: float) -> DataFrame:

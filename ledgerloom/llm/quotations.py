@@ -149,7 +149,7 @@ def quoted_messages(parsed: DataFrame) -> DataFrame:
     writers = sets.select(
         "kind", "source.conv_id", "source.turn", "source", F.lit(None).cast("string").alias("id"),
         F.lit(None).cast("long").alias("n"),
-    )
+    )
     by_common = _latest_before(readers.union(writers)).select("id", F.struct("n", "source").alias("best"))
     best = by_rare.union(by_common).groupBy("id").agg(F.max("best").alias("best"))
     return best.select("id", F.col("best.source.id").alias("quoted_id"))
@@ -178,7 +178,7 @@ def reply_threads(spark: SparkSession, messages: DataFrame) -> DataFrame:
         rows.select("*", F.col("text").alias("raw")).drop("text"), "raw",
         lambda t: (*read_message(t), deeper_quotes(t)),
         "text string, own array<bigint>, quoted array<bigint>, deeper array<array<bigint>>",
-    ).checkpoint()
+    ).checkpoint()
     before = parsed.groupBy("conv_id", (F.col("turn") + 1).alias("turn")).agg(F.min("id").alias("before_id"))
     edges = (
         parsed.select("id", "conv_id", "turn")
@@ -190,4 +190,4 @@ def reply_threads(spark: SparkSession, messages: DataFrame) -> DataFrame:
     return parsed.join(walked.select("id", "parent", "root_id", "depth"), "id").select(
         F.col("root_id").alias("thread_id"), "depth", "conv_id", "turn", "role", "text",
         F.col("parent").alias("reply_to"),
-    )
+    )

@@ -227,7 +227,7 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, *, length: int = 4
         .groupBy("key")
         .agg(F.collect_list("run").alias("runs"))
         .checkpoint()
-    )
+    )
     # Both joins below need the same columns, so that they read the same shuffled texts.
     dealt = texts.repartition("key")
     open_runs = F.filter("runs", lambda r: r["open"])

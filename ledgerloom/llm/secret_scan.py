@@ -47,7 +47,7 @@ SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "credential": 1.0,
     "credentials": 1.0, "apikey": 1.0, "token": 0.9, "privatekey": 1.0, "accesskey": 1.0, "auth": 0.8,
     "bearer": 0.8, "signature": 0.6, "key": 0.7, "salt": 0.6, "pin": 0.6, "pass": 0.9,
-}
+}
 #: From this weight on, a value may be a phrase of several words.
 PHRASES = 0.9
 _NAME = re.compile(r"[A-Za-z_$][\w$-]*(?:\.[\w$-]+)*", re.ASCII)

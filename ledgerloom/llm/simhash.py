@@ -234,7 +234,7 @@ def keep_one_per_group(
     rows = marks.join(chosen, same, "left").select(
         F.col("doc_id").alias("mark_id"), F.col("row_hash").alias("mark_hash"), "copies",
         F.col("chosen_hash").isNotNull().alias("stays"),
-    ).checkpoint()
+    ).checkpoint()
     # Most rows stay as they are; only those that go or come several times are looked up.
     own = rows["mark_id"].eqNullSafe(documents["doc_id"]) & (rows["mark_hash"] == _row_hash(documents))
     single = documents.join(rows.where("not stays or copies > 1"), own, "left_anti")

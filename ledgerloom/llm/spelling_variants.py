@@ -183,12 +183,12 @@ def near_words(vocabulary: DataFrame, *, partition_bound: int = PARTITION_BOUND)
     parts = shared.where(F.col("size") <= partition_bound).select(*columns).union(single.select(*columns))
     found = parts.repartition("part").sortWithinPartitions("part").mapInArrow(
         _search, "word string, n_near long, form_n long, form string"
-    )
+    )
     # The smallest of (-n, form) is the most frequent form, and the first of several.
     best = F.min(F.struct((-F.col("form_n")).alias("less"), "form")).alias("best")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best).select(
         "word", "n_near", "best.form", (-F.col("best.less")).alias("form_n")
-    )
+    )
 
 
 def spelling_variants(
@@ -211,7 +211,7 @@ def spelling_variants(
     words = vocabulary.join(near, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(is_form, F.col("form")).alias("form"), F.when(is_form, F.col("form_n")).alias("form_n"),
-    ).checkpoint()
+    ).checkpoint()
     # Counts grow by the ratio with each step, which bounds the length of a chain; every join doubles the way.
     most = words.agg(F.max("form_n")).first()[0] or min_count
     steps = words.where("form is not null").select("word", F.col("form").alias("root"))

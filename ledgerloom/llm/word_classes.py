@@ -68,7 +68,7 @@ def read_block(batches: list[pa.RecordBatch]) -> dict:
         "doc_id": doc_id, "held_out": held_out, "n_tokens": lengths, "seat": np.arange(len(lengths), dtype=np.int32),
         "words": [list(slots)], "counts": [counts], "tokens": [pack(tokens)], "lengths": [pack(lengths)],
         "trained": [pack(trained)],
-    }
+    }
 
 
 def _map(df: DataFrame, work: Callable, schema: str) -> DataFrame:
@@ -268,7 +268,7 @@ def word_uses(blocks: DataFrame, frequent: dict[bytes, int], belongs: np.ndarray
             "block": np.full(len(words), block), "slot": np.arange(len(words)), "word": words,
             "n": np.bincount(tokens[trained], minlength=len(words)),
             "contexts": pa.Array.from_buffers(pa.binary(), len(words), buffers),
-        }
+        }
 
     return each_block(blocks, find, "block long, slot int, word binary, n long, contexts binary")
 
@@ -332,7 +332,7 @@ def score_texts(
         lines = [line[a : a + b] for a, b in zip(starts[seat].tolist(), lengths[seat].tolist(), strict=True)]
         return {c: rows[c] for c in ("doc_id", "held_out", "n_tokens")} | {
             "n_known": sums[0], "base_score": sums[1], "inside": sums[2], "line": lines,
-        }
+        }
 
     answers = uses.select("block", "slot", "word").join(vocabulary, "word").select("block", "slot", "n", "class")
     schema = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double"
@@ -367,4 +367,4 @@ def score_texts(
 
     return _map(looked, finish, f"{schema}, train_tokens long, score double, perplexity double").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
-    )
+    )

@@ -39,4 +39,4 @@ def odd_rows(prose):
     return [
         (900, None), (901, ""), (902, " \n\t "), (903, prose(1, 30_000)), (904, "é€😀  x"),
         (905, prose(2, 80)), (905, prose(2, 80)), (906, "one two"), (907, None),
-    ]
+    ]

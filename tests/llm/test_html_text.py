@@ -76,7 +76,7 @@ def test_deep_pages_take_linear_time():
 
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain text"), (3, "u", "plain text"), (None, "u", "<p>"),
-            (4, "u", "<div>" * 3000 + "deep"), (5, "u", "<p>" + "word " * 200_000), (6, "u", "<p>a<br>😀</p><!-- x")]
+            (4, "u", "<div>" * 3000 + "deep"), (5, "u", "<p>" + "word " * 200_000), (6, "u", "<p>a<br>😀</p><!-- x")]
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
     got = extract_pages(pages).collect()
     assert extract_pages(pages).columns == ["page_id", "url", "text", "n_chars"] and len(got) == len(rows)

@@ -27,7 +27,7 @@ def _plain(text):
 
 def test_counts():
     texts = [None, "", " \n", "#", "a b c a b c", "x x x x", "é   | b\na\na \na\n\n\n", "a b c d a b c\x1c e",
-             "line one\nline one\nline two\r\nline two"]
+             "line one\nline one\nline two\r\nline two"]
     for text in texts:
         assert count_text(text and text.encode())[:5] == _plain(text), text
 

@@ -39,10 +39,10 @@ def test_replies_follow_their_quotations(spark):
     parent = {k: own[":".join(v.split(":")[:2])] if v else None for k, v in key.items()}
     assert parent == {
         (1, 0): None, (1, 1): (1, 0), (1, 2): (1, 0), (1, 3): (1, 2), (2, 0): (1, 1), (2, 1): (2, 0), (3, 0): None,
-    }
+    }
     assert {k: r["depth"] for k, r in at.items()} == {
         (1, 0): 0, (1, 1): 1, (1, 2): 1, (1, 3): 2, (2, 0): 2, (2, 1): 3, (3, 0): 0,
-    }
+    }
     assert len({at[k]["thread_id"] for k in at if k != (3, 0)}) == 1
     assert at[1, 3]["text"] == "Five." and at[3, 0]["text"] == "Hello"
 
@@ -73,7 +73,7 @@ def test_odd_messages(spark):
         (1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, 0, None, "hi"), (1, 1, "user", None), (1, 2, "user", ""),
         (None, 0, "user", "> hi\n\nyes"), (None, None, None, None), (4, None, "user", "x " * 50_000),
         (5, 7, "user", ">"), (5, 8, "user", "> hi\n> \n> hi"),
-    ]
+    ]
     got, at = _threads(spark, rows)
     assert len(got) == len(rows) - 1  # one row is repeated
     assert at[1, 1]["text"] is None and at[1, 2]["depth"] == 2

@@ -43,7 +43,7 @@ def test_documents_match_a_plain_alignment(spark, table, odd_rows):
     rows = [
         (1, "The harbour — naïve café, 東京 𓀀𓁀!"), (2, "a <|endoftext|> b </s> <0x41>"), (3, "The harbour"),
         (4, "   two  spaces\n\n\tand tabs "), (5, "▁x"), (6, "zq" * 3000), (7, "=" * 5000 + "é" * 999), *odd_rows,
-    ]
+    ]
     tokenizers = Tokenizers(**FILES)
     plain = [(i, _groups(tokenizers, t)) for i, t in rows]
     documents = Counter()

@@ -38,7 +38,7 @@ def test_base_scores_and_counts(spark, table, odd_rows):
         (i, _held_out(i), len(line), sum(counts[w] > 0 for w in line), total,
          sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in line))
         for i, line in lines
-    )
+    )
     got = score_texts(spark, table(rows).repartition(3), classes=8, rounds=4, share=1e-3).collect()
     assert len(got) == len(rows) and any(_held_out(i) for i, _ in rows)
     for r, e in zip(sorted(got, key=lambda r: (r["doc_id"], r["n_tokens"])), expected, strict=True):
