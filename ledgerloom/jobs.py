@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.rows import live_rows, not_true
-from .plans import analytics, audits, catalog, history, identity, legacy, mart_checks, marts, models, order_times
+from .plans import analytics, audits, catalog, erasure, history, identity, legacy, mart_checks, marts, models, order_times
 from .plans import recommendations, refresh, sponsors
 from .plans import storefront as sf
 from .session import checkpoint_dir
@@ -976,6 +976,11 @@ def _warehouse(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerloom"
 
 
+def _root_key(root: str) -> str:
+    """Short name of a folder of raw tables, for what is written about it."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def full_refresh_all_marts(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild every current mart in dependency order and report each mart's row count.
 
@@ -991,6 +996,21 @@ def full_refresh_all_marts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def erase_deleted_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Write copies of all tables with personal data without that of deleted customers; list their records.
+
+    The copies lie under ``<spark.sql.warehouse.dir>/ledgerloom/erased/<key of root>``, named like the raw
+    tables, so that folder can take their place; the raw tables are not touched. Amounts and ids stay.
+    Notes go too, also those that name the legacy order an order repeats: publish marts before erasing.
+    """
+    src = Sources(spark, root)
+    marked = erasure.mark_erased({name: src.table(name) for name in erasure.PERSONAL})
+    for name, (_, _, columns) in erasure.PERSONAL.items():
+        copy = erasure.cleaned(marked[name], columns)
+        write_mart(copy, _warehouse(spark), f"erased/{_root_key(root)}", f"{name}.parquet")
+    return erasure.erased_records(marked)
+
+
 def legacy_distributors(spark: SparkSession, root: str) -> DataFrame:
     """Legacy accounts as the order system holds them."""
     return model_for(spark, root).src.distributors
@@ -1046,7 +1066,7 @@ def _stream_locations(spark: SparkSession, root: str, name: str) -> stream_queri
     named after it. Rerunning against the same target continues from its checkpoint, and a
     target that was removed starts again from the beginning with a new checkpoint.
     """
-    tables = f"{_warehouse(spark)}/landed/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
+    tables = f"{_warehouse(spark)}/landed/{_root_key(root)}"
     generation = read_or_create_marker(spark, f"{tables}/{name}/_generation", uuid.uuid4().hex)
     checkpoints = f"{checkpoint_dir(spark)}/ledgerloom-streams/{generation}"
     return stream_queries.Locations(tables, checkpoints, name)

@@ -287,7 +287,7 @@ def test_only_explicit_discounts_across_lines_count(spark):
     kinds = [
         ("explicit", "line_item", "across"), ("all", "line_item", "across"),
         ("explicit", "shipping_line", "across"), ("explicit", "line_item", "each"), ("explicit", "line_item", "across"),
-    ]
+    ]
     orders = [{"id": 5, "discount_applications": [(i, f"Sale {i}", *k) for i, k in enumerate(kinds)]}]
     allocated = [(i, money(1 + i)) for i in range(5)] + [(0, money(1))]
     lines = [
