@@ -95,6 +95,68 @@ def _latest_before(rows: DataFrame) -> DataFrame:
     return found.withColumn("source", F.coalesce("near", "carried")).where("source is not null")
 
 
+def sets_with_all(asked: DataFrame, kinds: DataFrame) -> DataFrame:
+    """``kind, part``: sets of passages that hold all of an asked set of two or more.
+
+    ``by_use`` lists the passages of ``often`` from the least written one on; ``kinds`` has a row per set and passage.
+    """
+    return (
+        asked.where("size(often) > 1")
+        .select("often", F.col("by_use")[0].alias("h"))
+        .join(kinds, "h")
+        .where(F.size(F.array_except("often", "kind")) == 0)
+        .select("kind", F.col("often").alias("part"))
+    )
+
+
+def _by_common(readers: DataFrame, sets: DataFrame) -> DataFrame:
+    """``id, best``: per reader the earlier message that shares most of the passages in ``often``.
+
+    A set of passages is looked up by its least written one, which every set that holds all of them has,
+    so a line that everybody writes does not bring all sets together. Where no earlier message wrote all,
+    one that shares two or more has one of them beside the most written; a single shared one needs no sets.
+    """
+    uses = sets.select(F.explode("kind").alias("h")).groupBy("h").agg(F.count(F.lit(1)).alias("uses"))
+    asked = (
+        readers.select("often").distinct().select("often", F.explode("often").alias("h"))
+        .join(uses, "h")
+        .groupBy("often")
+        .agg(F.transform(F.sort_array(F.collect_list(F.struct("uses", "h"))), lambda p: p["h"]).alias("by_use"))
+        .checkpoint()
+    )
+    kinds = sets.select("kind").distinct().select("kind", F.explode("kind").alias("h")).checkpoint()
+
+    def latest(asking: DataFrame, shared: DataFrame) -> DataFrame:
+        """The last writer before each reader; ``shared`` names the passages both have, per ``kind``."""
+        writers = sets.join(shared.select("kind", "part").distinct(), "kind").select(
+            F.col("part").alias("kind"), "source.conv_id", "source.turn", "source", F.lit(None).cast("string").alias("id")
+        )
+        wanting = asking.select(
+            F.col("part").alias("kind"), "conv_id", "turn", F.lit(None).cast(sets.schema["source"].dataType), "id"
+        )
+        found = _latest_before(wanting.union(writers).toDF("kind", "conv_id", "turn", "source", "id"))
+        return found.select("id", F.struct(F.size("kind").cast("long").alias("n"), "source").alias("best"))
+
+    whole = sets_with_all(asked, kinds)
+    full = latest(readers.where("size(often) > 1").withColumn("part", F.col("often")), whole).checkpoint()
+    rest = readers.join(full, "id", "left_anti").checkpoint()
+    single = latest(
+        rest.select("*", F.explode("often").alias("h")).withColumn("part", F.array("h")),
+        kinds.select("kind", F.array("h").alias("part")),
+    )
+    some = (
+        rest.where("size(often) > 2").select("often").distinct().join(asked, "often")
+        .select("often", F.explode(F.slice("by_use", 1, F.size("by_use") - 1)).alias("h"))
+        .join(kinds, "h")
+        .select("often", "kind", F.sort_array(F.array_intersect("often", "kind")).alias("part"))
+        .where("size(part) > 1")
+        .distinct()
+        .checkpoint()
+    )
+    several = latest(rest.join(some.select("often", "part").distinct(), "often"), some)
+    return full.union(single).union(several).groupBy("id").agg(F.max("best").alias("best"))
+
+
 def quoted_messages(parsed: DataFrame) -> DataFrame:
     """``id, quoted_id``: the earlier message that wrote most of the passages a message quotes."""
     wrote = parsed.where("conv_id is not null and turn is not null").select(
@@ -140,17 +202,7 @@ def quoted_messages(parsed: DataFrame) -> DataFrame:
     )
     # Common passages alone can only win where nothing else matches more than all of them.
     left = wanted.join(by_rare, "id", "left").where("size(often) > 0 and coalesce(best.n, 0) <= size(often)")
-    asked = left.select("often").distinct().select("often", F.explode("often").alias("h"))
-    kinds = sets.select("kind").distinct().select("kind", F.explode("kind").alias("h"))
-    shared = asked.join(kinds, "h").groupBy("often", "kind").agg(F.count(F.lit(1)).alias("n"))
-    readers = left.join(shared, "often").select(
-        "kind", "conv_id", "turn", F.lit(None).cast(sets.schema["source"].dataType).alias("source"), "id", "n"
-    )
-    writers = sets.select(
-        "kind", "source.conv_id", "source.turn", "source", F.lit(None).cast("string").alias("id"),
-        F.lit(None).cast("long").alias("n"),
-    )
-    by_common = _latest_before(readers.union(writers)).select("id", F.struct("n", "source").alias("best"))
+    by_common = _by_common(left.select("id", "conv_id", "turn", "often").checkpoint(), sets)
     best = by_rare.union(by_common).groupBy("id").agg(F.max("best").alias("best"))
     return best.select("id", F.col("best.source.id").alias("quoted_id"))
 

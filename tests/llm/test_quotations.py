@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from ledgerloom.llm.quotations import passage_hash, quote_levels, read_message, reply_threads
+import random
+
+from ledgerloom.llm import quotations
+from ledgerloom.llm.quotations import passage_hash, quote_levels, quoted_messages, read_message, reply_threads
 
 MESSAGES = "conv_id long, turn int, role string, text string, depth int"
 
@@ -79,3 +82,40 @@ def test_odd_messages(spark):
     assert at[1, 1]["text"] is None and at[1, 2]["depth"] == 2
     assert at[5, 8]["text"] == "" and at[5, 8]["depth"] == 1
     assert _threads(spark, [])[0] == []
+
+
+PARSED = "id string, conv_id long, turn int, own array<bigint>, quoted array<bigint>, deeper array<array<bigint>>"
+
+
+def _quoted_by_search(rows):
+    """The message each one quotes, by comparing it with every earlier one."""
+    found = {}
+    for id_, conv, turn, _, quoted, deeper in rows:
+        earlier = [(c, t, i, set(own)) for i, c, t, own, _, _ in rows if (c, t) < (conv, turn)]
+        for level in map(set, [quoted, *deeper]):
+            shared = [(len(level & own), c, t, i) for c, t, i, own in earlier if level & own]
+            if shared:
+                found[id_] = max(shared)[3]
+                break
+    return found
+
+
+def test_quoted_message_equals_a_search_of_all(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "COMMON", 3)  # so that most passages count as written by many
+    rnd = random.Random(8)
+
+    def some(most):
+        return rnd.choices(range(14), weights=[2 ** (-i / 2) for i in range(14)], k=rnd.randint(0, most))
+
+    rows = [(f"m{i:03}", i // 4, i % 4, some(4), some(5), [some(3)]) for i in range(240)]
+    got = quoted_messages(spark.createDataFrame(rows, PARSED)).collect()
+    want = _quoted_by_search(rows)
+    assert len(want) > 150 and {r["id"]: r["quoted_id"] for r in got} == want
+
+
+def test_a_line_of_everybody_does_not_pair_all_authors(spark):
+    authors = 200
+    sets = [sorted([1, 2, 10 + a]) for a in range(authors)]  # two shared lines and a signature each
+    asked = spark.createDataFrame([(s, s[::-1]) for s in sets], "often array<bigint>, by_use array<bigint>")
+    kinds = spark.createDataFrame([(s, h) for s in sets for h in s], "kind array<bigint>, h bigint")
+    assert quotations.sets_with_all(asked, kinds).count() == authors
