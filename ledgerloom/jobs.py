@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.rows import live_rows, not_true
-from .plans import analytics, audits, catalog, erasure, history, identity, legacy, mart_checks, marts, models, order_times
+from .plans import analytics, audits, catalog, erasure, history, identity, incremental, legacy, mart_checks
+from .plans import marts, models, order_times
 from .plans import recommendations, refresh, sponsors
 from .plans import storefront as sf
 from .session import checkpoint_dir
 from .settings import DEFAULT, Settings
 from .sources import Sources, validation
+from .sources.schemas import CHANGE_FEEDS, SCHEMAS
 from .sources.sinks import publish_view, read_or_create_marker, write_mart
 from .streaming import alerts
 from .streaming import queries as stream_queries
@@ -986,14 +988,39 @@ def full_refresh_all_marts(spark: SparkSession, root: str) -> DataFrame:
 
     Marts are written under ``<spark.sql.warehouse.dir>/ledgerloom/marts`` by full overwrite.
     """
+    return refresh.refresh_marts(spark, root, _warehouse(spark), builders=_mart_builders(), model_factory=Model)
+
+
+def _mart_builders() -> dict:
     builders = {name: globals()[name] for name in refresh.CURRENT_MARTS}
-    return refresh.refresh_marts(
-        spark,
-        root,
-        _warehouse(spark),
-        builders={k: (lambda f: lambda s, r, m: f(s, r, model=m))(f) for k, f in builders.items()},
-        model_factory=Model,
-    )
+    return {k: (lambda f: lambda s, r, m: f(s, r, model=m))(f) for k, f in builders.items()}
+
+
+def incremental_refresh_all_marts(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Build every current mart, apply the order change feeds to the stored marts and report what changed.
+
+    Only orders that the feeds concern are built again. The marts lie under
+    ``<spark.sql.warehouse.dir>/ledgerloom/incremental/<key of root>``: as built from the order tables in
+    ``before``, with the changes in ``after``. The same ``run_id`` resumes a run that stopped.
+    """
+    run = run_id or uuid.uuid4().hex
+    base = f"{_warehouse(spark)}/incremental/{_root_key(root)}"
+    built = {"builders": _mart_builders(), "run_id": run}
+    refresh.refresh_marts(spark, root, f"{base}/before", model_factory=Model, **built)
+    src = Sources(spark, root)
+    raw = {name: src.table(name) for name in (*SCHEMAS, *CHANGE_FEEDS)}
+    touched = spark.read.parquet(write_mart(incremental.touched_orders(raw), base, "changes", "touched_orders"))
+    inputs = {}
+    for name, rows in incremental.order_inputs(raw, touched).items():
+        inputs[name] = spark.read.parquet(write_mart(rows, base, "changes", name))
+
+    def model(spark: SparkSession, root: str) -> Model:
+        changed = Model(spark, root)
+        changed.src.replace(inputs)
+        return changed
+
+    refresh.refresh_marts(spark, root, f"{base}/changes", model_factory=model, names=incremental.ORDER_MARTS, **built)
+    return incremental.replace_orders(spark, f"{base}/before", f"{base}/changes", touched, f"{base}/after")
 
 
 def erase_deleted_customers(spark: SparkSession, root: str) -> DataFrame:

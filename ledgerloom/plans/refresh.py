@@ -50,11 +50,13 @@ def refresh_marts(
     run_id: str | None = None,
     builders=None,
     model_factory=None,
+    names: tuple[str, ...] = CURRENT_MARTS,
 ) -> DataFrame:
     """Rebuild the current marts under ``target``; return ``(mart_name, row_count)``.
 
     ``builders`` maps a mart name to its job ``(spark, root, model) -> DataFrame``;
-    ``model_factory(spark, root)`` gives the shared intermediate tables of one run.
+    ``model_factory(spark, root)`` gives the shared intermediate tables of one run;
+    ``names`` are the marts to build.
     """
     run = run_id or uuid.uuid4().hex
     base = target.rstrip("/")
@@ -66,7 +68,7 @@ def refresh_marts(
             getattr(model, name).write.mode("overwrite").parquet(path)
         model._memo[name] = spark.read.parquet(path)
     counts = []
-    for mart in CURRENT_MARTS:
+    for mart in names:
         done = f"{base}/_runs/{run}/{mart}"
         path = f"{base}/{SUBJECT}/{mart}"
         if not path_exists(spark, f"{done}/_SUCCESS"):

@@ -68,6 +68,10 @@ class Sources:
             self._scans[name] = read_source(self.spark, self.root, name, validate=self.validate)
         return self._scans[name]
 
+    def replace(self, tables: dict[str, DataFrame]) -> None:
+        """Use ``tables`` in place of the raw tables of the same names."""
+        self._scans.update(tables)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS or name in CHANGE_FEEDS:
             return self.table(name)
