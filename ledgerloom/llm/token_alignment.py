@@ -214,7 +214,7 @@ def _blocks(spark: SparkSession, documents: DataFrame, byte_level: str, pieces:
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     schema = BLOCK.format(documents.schema["doc_id"].dataType.simpleString())
     encode = partial(encode_block, byte_level=byte_level, pieces=pieces)
-    return in_blocks(texts, encode, schema, bound=1 << 23).checkpoint()
+    return in_blocks(texts, encode, schema, bound=1 << 21).checkpoint()
 
 
 def align_documents(spark: SparkSession, documents: DataFrame, *, byte_level: str, pieces: str) -> DataFrame:
