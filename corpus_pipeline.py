@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, root)``, where ``docs`` is what the stage before it kept and ``root``
 the folder of all tables, and returns the documents it keeps. ``run`` applies the stages one after
 the other to the documents of a folder; every stage's result is written as Parquet below the shared
-checkpoint folder and read again by the next, so a lost executor never repeats an earlier stage.
+checkpoint folder and read again by the next, so a lost executor never repeats an earlier stage. It is
+removed once the next stage is written.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from ledgerloom.llm.outlier_rules import keep_good_documents
 from ledgerloom.llm.secret_scan import redact_secrets
 from ledgerloom.llm.simhash import keep_one_per_group
 from ledgerloom.session import checkpoint_dir
+from ledgerloom.sources.sinks import remove_own_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -55,10 +57,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """The documents of ``root`` after all stages."""
+    """The documents of ``root`` after all stages; only the last stage's table stays."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, root).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            remove_own_folder(spark, f"{folder}/{number - 1}")
     return docs

@@ -129,7 +129,8 @@ def _by_common(readers: DataFrame, sets: DataFrame) -> DataFrame:
     def latest(asking: DataFrame, shared: DataFrame) -> DataFrame:
         """The last writer before each reader; ``shared`` names the passages both have, per ``kind``."""
         writers = sets.join(shared.select("kind", "part").distinct(), "kind").select(
-            F.col("part").alias("kind"), "source.conv_id", "source.turn", "source", F.lit(None).cast("string").alias("id")
+            F.col("part").alias("kind"), "source.conv_id", "source.turn", "source",
+            F.lit(None).cast("string").alias("id"),
         )
         wanting = asking.select(
             F.col("part").alias("kind"), "conv_id", "turn", F.lit(None).cast(sets.schema["source"].dataType), "id"
