@@ -55,8 +55,9 @@ def mark_erased(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     Orders without a customer, and customers and accounts without an id, belong to nobody else's record.
     """
     customers = tables["store_customers"]
+    gone = customers.where("deleted and id is not null")
     owners = {
-        "customer_id": customers.where("deleted and id is not null").select(F.col("id").alias("customer_id")).distinct(),
+        "customer_id": gone.select(F.col("id").alias("customer_id")).distinct(),
         "distributor_id": deleted_accounts(customers),
     }
     marked = {}
@@ -64,8 +65,8 @@ def mark_erased(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         if owner is None:
             marked[name] = tables[name].withColumn("_erase", F.coalesce("deleted", F.lit(False)))
             continue
-        gone = owners[owner].select(F.col(owner).alias("_owner"))
-        joined = tables[name].join(gone, F.col(owner) == F.col("_owner"), "left")
+        owned = owners[owner].select(F.col(owner).alias("_owner"))
+        joined = tables[name].join(owned, F.col(owner) == F.col("_owner"), "left")
         marked[name] = joined.withColumn("_erase", F.col("_owner").isNotNull()).drop("_owner")
     return marked
 

@@ -68,7 +68,8 @@ def touched_orders(tables: dict[str, DataFrame]) -> DataFrame:
     named = [legacy_references(rows).select(trimmed_long("legacy_reference").alias("order_id")) for rows in notes]
     changes = tables["ordermaster_changes"]
     before = tables["ordermaster"].join(changes.select("order_number"), "order_number", "left_semi")
-    sales = [rows.select(F.explode(F.array("order_number", "original_order")).alias("order_id")) for rows in (changes, before)]
+    numbers = F.explode(F.array("order_number", "original_order")).alias("order_id")
+    sales = [rows.select(numbers) for rows in (changes, before)]
     legacy = reduce(DataFrame.unionByName, [*named, *sales]).select(F.lit(LEGACY).alias("order_source"), "order_id")
     both = legacy.unionByName(store.select(F.lit(STOREFRONT).alias("order_source"), F.col("id").alias("order_id")))
     return both.where("order_id is not null").distinct()

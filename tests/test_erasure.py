@@ -18,7 +18,8 @@ def _customer(id_, deleted, legacy_id=None):
 def _tables(spark):
     refund = (7, None, None, "Ann was unhappy", True, [(1, 1, "return", money(5), money(0))])
     order = {"browser_ip": "192.0.2.1", "shipping_address_zip": "12345", "tags": ["party"], "refunds": [refund]}
-    headers = [header(i, distributor_id=100 + i, email_address="a@example.org", total_invoice=money(9)) for i in range(5)]
+    paid = {"email_address": "a@example.org", "total_invoice": money(9)}
+    headers = [header(i, distributor_id=100 + i, **paid) for i in range(5)]
     rows = {
         "store_customers": [
             _customer(1, True, " 101 "), _customer(2, False, "102"), _customer(3, None, "103"),
