@@ -23,11 +23,6 @@ def cents(c: str | Column) -> Column:
     return (col_(c) * 100).cast(CENTS)
 
 
-def as_cents(c: str | Column) -> Column:
-    """Cast an amount that is already in cents to the published cents type."""
-    return col_(c).cast(CENTS)
-
-
 def zero(c: str | Column) -> Column:
     """NULL to 0 for a cents column."""
     return F.coalesce(col_(c).cast(CENTS), F.lit(0).cast(CENTS))
@@ -58,11 +53,6 @@ def round_ratio(num: Column, den: Column, places: int = 2) -> Column:
     return F.when(d != 0, (signed / F.lit(scale).cast(WHOLE)).cast(CENTS))
 
 
-def safe_share(weight: Column, total: Column) -> Column:
-    """``weight / total``, or 0 when the total is 0 or NULL (unrounded)."""
-    return F.when((total.isNotNull()) & (total != 0), weight / total).otherwise(F.lit(0))
-
-
 # ---------------------------------------------------------------- time
 
 

@@ -51,4 +51,3 @@ def drop_mirrored(
     # One scalar subquery: does any reference hold NULL?
     any_null = refs.where(F.col("_ref").isNull()).select((F.count(F.lit(1)) > 0)).scalar()
     return kept.where(~any_null)
-

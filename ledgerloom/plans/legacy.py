@@ -444,15 +444,6 @@ def priced_refund_lines(
     )
 
 
-def pseudo_line_credits(lines: DataFrame, item_code: str) -> DataFrame:
-    """Live pseudo lines of one item code as positive amounts: −unit price × 100, quantity ignored."""
-    return lines.where(F.col("sku") == item_code).select(
-        F.col("order_number").alias("order_id"),
-        F.col("id").alias("order_line_id"),
-        (-F.col("sales_price_cents")).cast(CENTS).alias("amount_cents"),
-    )
-
-
 # ---------------------------------------------------------------------------- kit checks
 
 

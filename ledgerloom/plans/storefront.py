@@ -23,7 +23,6 @@ from ..functions.columns import (
     note_reference,
     split_tokens,
     sum_cents,
-    trimmed_long,
     zero,
 )
 from ..operators.rows import live_rows, not_true
@@ -549,9 +548,3 @@ def gift_card_sales(txn: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         "status",
         cents("amount").alias("gift_card_amount_cents"),
     )
-
-
-def customer_link(cust: DataFrame) -> DataFrame:
-    """Storefront customer id to the numeric legacy account id it records (NULL if not numeric)."""
-    c = customers(cust)
-    return c.select("customer_id", trimmed_long("brand_ambassador_id").alias("brand_ambassador_id"))

@@ -47,8 +47,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
-
-
-def warehouse_dir(spark: SparkSession) -> str:
-    """Folder for tables the library writes itself: ``spark.sql.warehouse.dir``."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
