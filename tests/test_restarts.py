@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from builders import header, money, table, utc
 from ledgerloom import jobs
 from ledgerloom.plans import refresh
 from ledgerloom.sources.schemas import SCHEMAS
+from ledgerloom.streaming import merge
 from ledgerloom.streaming import queries as sq
 
 
@@ -148,6 +152,23 @@ def test_legacy_merge_survives_restarts_and_writes_touched_sales_only(spark, scr
     assert sorted(r["ll_key"] for r in marks.collect()) == [1, 2]
 
 
+def test_keys_are_rebuilt_from_written_events(spark, scratch_dir):
+    root, target = f"{scratch_dir}/raw", f"{scratch_dir}/tables/newest"
+    _write_part(spark, root, "ordermaster", [header(i, total_invoice=money(10)) for i in (1, 2, 3)])
+    read = []
+
+    def rebuild(headers):
+        # Events that come from files no longer need the state of the stream.
+        read.extend(headers.inputFiles())
+        return headers.select("ll_key", "order_number")
+
+    stream = sq.read_stream(spark, root, "ordermaster")
+    merge.land_by_key(stream, F.col("order_number"), target, f"{scratch_dir}/ck", rebuild)
+    rows = merge.read_newest(spark, target, StructType([StructField("order_number", LongType())]))
+    assert sorted(r["order_number"] for r in rows.collect()) == [1, 2, 3]
+    assert read and [p.name for p in Path(f"{scratch_dir}/tables").iterdir()] == ["newest"]
+
+
 def test_validation_rejects_a_file_with_another_schema(spark, small_root, scratch_dir):
     from ledgerloom.sources import SchemaMismatch
     from ledgerloom.sources.validation import validate_sources
