@@ -70,6 +70,15 @@ def test_mart_checks_set_failing_rows_aside(spark, data_dir):
         assert spark.read.parquet(f"{folder}/{r['mart_name']}/{r['check_name']}").count() == r["rows_failed"]
 
 
+def test_mart_checks_read_published_bundle_purchases(spark, data_dir, monkeypatch):
+    checked = {}
+    monkeypatch.setattr(jobs.mart_checks, "check_marts", lambda tables, *_: checked.update(tables))
+    jobs.mart_quality_checks(spark, f"{data_dir}/sf0.001")
+    assert len(checked) == 8
+    for name, table in checked.items():
+        assert all(f"/ledgerloom/marts/{name}/" in file for file in table.inputFiles()), name
+
+
 def test_intermediate_results_can_be_read_in_sql(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     counts = {r["view_name"]: r["row_count"] for r in jobs.intermediate_result_views(spark, root).collect()}
