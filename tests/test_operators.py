@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import utc
@@ -100,13 +101,14 @@ def test_assign_bundle_headers_carries_last_header(spark):
     assert got[(1, 2)] == "K1" and got[(1, 4)] == "K2" and got[(2, 1)] is None and got[(1, 1)] is None
 
 
-def test_allocate_pro_rata_exact_and_zero_groups(spark):
+@pytest.mark.parametrize("small_groups", [False, True])
+def test_allocate_pro_rata_exact_and_zero_groups(spark, small_groups):
     df = spark.createDataFrame(
         [("g", Decimal("1500"), Decimal("2500")), ("g", Decimal("2000"), Decimal("2500")),
          ("z", Decimal("0"), Decimal("100")), ("z", None, Decimal("100"))],
         "grp string, w decimal(38,2), total decimal(38,2)",
     )
-    out = T.allocate_pro_rata(df, ["grp"], "w", {"alloc": "total"}, share="share")
+    out = T.allocate_pro_rata(df, ["grp"], "w", {"alloc": "total"}, share="share", small_groups=small_groups)
     got = sorted((r["grp"], r["alloc"], r["share"]) for r in out.collect())
     assert got == [
         ("g", Decimal("1071.43"), Decimal("0.43")),

@@ -59,6 +59,31 @@ def test_refresh_rerun_and_resume(spark, small_root, scratch_dir):
     assert _rows(written) == _rows(jobs.orders_mart(spark, small_root))
 
 
+def test_refresh_puts_bundle_purchases_together_from_the_published_lines(spark, small_root, scratch_dir):
+    read = {}
+
+    def noted(name, build):
+        def run(s, r, m):
+            made = build(s, r, m)
+            read[name] = {Path(f).parent.name for f in made.inputFiles()} | {Path(f).name for f in made.inputFiles()}
+            return made
+
+        return run
+
+    builders = {name: noted(name, build) for name, build in _builders().items()}
+    target = f"{scratch_dir}/lines"
+    refresh.refresh_marts(
+        spark, small_root, target, builders=builders, model_factory=jobs.Model,
+        names=("order_lines_mart", "bundle_purchases_mart"),
+    )
+    raw = {f"{t}.parquet" for t in SCHEMAS}
+    assert "order_lines_mart" in read["bundle_purchases_mart"] and not raw & read["bundle_purchases_mart"]
+    written = spark.read.parquet(f"{target}/marts/bundle_purchases_mart")
+    assert _rows(written.drop("component_skus")) == _rows(
+        jobs.bundle_purchases_mart(spark, small_root).drop("component_skus")
+    )
+
+
 def _write_part(spark, folder, name, rows):
     table(spark, name, rows).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
 
